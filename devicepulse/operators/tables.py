@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from devicepulse.operators.dedup import first_per_key
 from devicepulse.operators.quarantine import read_if_exists
+from devicepulse.session import shared_dir
 
 DAILY_SCHEMA = (
     "mid string, uid string, ar string, ch string, vc string, dt string, hour string, "
@@ -106,6 +107,7 @@ def append_new(
             return rows.limit(0)
         seen = stored.where(F.col(keys[0]).isin(days)).select(*keys)
         fresh = rows.join(seen, list(keys), "left_anti")
+    shared_dir(spark)
     fresh = fresh.checkpoint()
     fresh.write.mode("append").partitionBy(partition_by).parquet(path)
     return fresh

@@ -8,6 +8,7 @@ a machine-local temporary folder is never chosen here.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,18 +18,25 @@ def shared_dir(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder.
 
     Reads ``spark.checkpoint.dir`` (or the SparkContext's checkpoint folder).
-    Raises if neither is set: a job that writes state must not guess a path.
+    When neither is set, a local-mode session (one JVM, so a local folder is
+    shared by all its executors) gets a fresh scratch folder of its own; on a
+    cluster the call fails, because a job that writes state must not guess a
+    path.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
+    if path and not spark.sparkContext.getCheckpointDir():
+        # DataFrame.checkpoint() writes under the SparkContext's folder.
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
-        try:
-            path = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            path = None
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        path = tempfile.mkdtemp(prefix="devicepulse-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir() or path
     return path.rstrip("/")
 
 
