@@ -9,6 +9,10 @@ from pyspark.sql.utils import AnalysisException
 from devicepulse.functions.events import decode_log
 
 REJECT_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value", "reject_reason"]
+REJECT_SCHEMA = (
+    "partition int, offset bigint, timestamp timestamp, key string, value string, "
+    "reject_reason string, topic string"
+)
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
 
@@ -18,7 +22,9 @@ def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) ->
         reader = spark.read.schema(schema) if schema else spark.read
         return reader.parquet(path)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+        text = str(exc)
+        # A folder holding no data files yet reads as nothing written.
+        if "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
             return None
         raise
 
@@ -38,7 +44,7 @@ def write_rejects(log: DataFrame, path: str) -> None:
     """
     spark = log.sparkSession
     bad = rejects_of(log)
-    existing = read_if_exists(spark, path)
+    existing = read_if_exists(spark, path, REJECT_SCHEMA)
     if existing is not None:
         bad = bad.join(existing.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
     bad.write.mode("append").partitionBy("topic").parquet(path)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from devicepulse.functions.events import utc_day_of_timestamp
 from devicepulse.operators.offsets import COMMIT_COLUMNS, COMMIT_SCHEMA, load_offsets, log_end, start_offsets, offsets_map
 from devicepulse.operators.pipeline import DailyJobPaths, process_batch
+from devicepulse.operators.quarantine import read_if_exists
 from devicepulse.operators.tables import DAILY_COLUMNS, read_daily, upsert, write_daily
 from devicepulse.plans.reference_sql import with_events
 from devicepulse.session import read_table, run_dir, table_path
@@ -111,11 +112,19 @@ def dau_stream_job(
 ) -> None:
     """Stream app_start from the group's saved offsets into the daily table.
 
-    The start positions seed a new checkpoint; once the checkpoint exists,
-    a restart resumes from it.
+    The start positions are taken once, at the first start, and saved beside
+    the checkpoint; a restart reuses them and resumes where the checkpoint
+    says, so positions the job itself committed later do not move the start.
     """
-    commits = spark.read.schema(COMMIT_SCHEMA).parquet(paths.commits)
-    starts = resume_positions(spark, log, commits, "app_start", group_id)
+    saved_starts = f"{checkpoint}_starts"
+    stored = read_if_exists(spark, saved_starts, "partition int, start_offset bigint")
+    if stored is None:
+        commits = spark.read.schema(COMMIT_SCHEMA).parquet(paths.commits)
+        starts = resume_positions(spark, log, commits, "app_start", group_id)
+        rows = [(p, o) for p, o in sorted(starts.items())]
+        spark.createDataFrame(rows, "partition int, start_offset bigint").coalesce(1).write.parquet(saved_starts)
+    else:
+        starts = offsets_map(stored)
     stream = log.read_stream(spark, "app_start", starts, max_files_per_trigger, group_id)
     streams.dau_stream(stream, paths, group_id, checkpoint, trigger, fail)
 
