@@ -130,18 +130,16 @@ def utc_day_of_timestamp(ts: Column) -> Column:
 
 
 def decode_log(log: DataFrame, keep=("topic", "partition", "offset", "timestamp")) -> DataFrame:
-    """One row per log row: the kept coordinates plus decoded fields and reject_reason."""
-    d = F.col("_d")
-    return log.select(*keep, decode_value(F.col("value")).alias("_d")).select(
-        *keep,
-        d["mid"].alias("mid"),
-        d["uid"].alias("uid"),
-        d["ar"].alias("ar"),
-        d["ch"].alias("ch"),
-        d["vc"].alias("vc"),
-        d["ts"].alias("ts"),
-        d["reject_reason"].alias("reject_reason"),
-    )
+    """One row per log row: the kept coordinates plus decoded fields and reject_reason.
+
+    The struct is computed once in a projection, where the parse is shared
+    by all its fields, and then expanded with ``inline`` over a one-element
+    array. A generator's outputs cannot be filtered beneath it, so a later
+    filter on ``reject_reason`` stays above the parse instead of being
+    pushed into the scan as a second copy of it.
+    """
+    parsed = log.select(*keep, decode_value(F.col("value")).alias("_decoded"))
+    return parsed.select(*keep, F.inline(F.array(F.col("_decoded"))))
 
 
 def valid_events(
@@ -156,10 +154,13 @@ def valid_events(
     """
     if topic is not None:
         log = log.where(F.col("topic") == F.lit(topic))
-    decoded = decode_log(log, keep=keep).where(F.col("reject_reason").isNull())
-    return decoded.drop("reject_reason").withColumns(
-        {"dt": event_date(F.col("ts"), tz), "hour": event_hour(F.col("ts"), tz)}
-    )
+    return usable(decode_log(log, keep=keep), tz)
+
+
+def usable(decoded: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Rows of ``decode_log`` output without a reject reason, with dt and hour added."""
+    ok = decoded.where(F.col("reject_reason").isNull()).drop("reject_reason")
+    return ok.withColumns({"dt": event_date(F.col("ts"), tz), "hour": event_hour(F.col("ts"), tz)})
 
 
 def activity_record_columns(prefix: str | None = None) -> list[Column]:

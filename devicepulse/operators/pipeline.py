@@ -17,13 +17,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from devicepulse.functions.events import activity_record_columns, valid_events
+from devicepulse.functions.events import activity_record_columns, decode_log, usable
 from devicepulse.operators.dedup import ARRIVAL_ORDER, first_per_key
 from devicepulse.operators.offsets import commit_offsets, offset_ranges
-from devicepulse.operators.quarantine import write_rejects
+from devicepulse.operators.quarantine import append_rejects
 from devicepulse.operators.tables import DAILY_COLUMNS, append_new
 
 
@@ -38,7 +39,11 @@ class DailyJobPaths:
 
 def first_events(batch: DataFrame, topic: str = "app_start", tz: str = "UTC") -> DataFrame:
     """Activity records of the first-arriving event per (dt, mid), with ``index_dt`` = dt."""
-    ev = valid_events(batch, topic=topic, tz=tz)
+    return first_of_decoded(decode_log(batch.where(F.col("topic") == F.lit(topic))), tz)
+
+
+def first_of_decoded(decoded: DataFrame, tz: str = "UTC") -> DataFrame:
+    ev = usable(decoded, tz)
     first = first_per_key(ev, ["dt", "mid"], ARRIVAL_ORDER, ["uid", "ar", "ch", "vc", "hour", "ts"])
     return first.select(*activity_record_columns()).withColumn("index_dt", F.col("dt")).select(*DAILY_COLUMNS)
 
@@ -50,19 +55,31 @@ def process_batch(
     topic: str = "app_start",
     tz: str = "UTC",
     fail=None,
-) -> DataFrame:
-    """Run steps 1-5 on one batch of raw topic rows; return the rows appended.
+) -> None:
+    """Run steps 1-5 on one batch of raw topic rows.
+
+    The batch is decoded once into a narrow frame that keeps the raw key and
+    value only for rejected messages; the quarantine, the first events and
+    the offset ranges all read it. It is persisted for the duration of the
+    batch (lost blocks are recomputed from the batch, never skipped).
 
     ``fail`` is an optional hook called with a step name ('write' or
     'commit') before that step, used to test recovery.
     """
     batch = batch.where(F.col("topic") == F.lit(topic))
-    ranges = offset_ranges(batch)
-    write_rejects(batch, paths.rejects)
-    if fail:
-        fail("write")
-    appended = append_new(first_events(batch, topic, tz), paths.daily, ["dt", "mid"], "index_dt")
-    if fail:
-        fail("commit")
-    commit_offsets(ranges, paths.commits, group_id)
-    return appended
+    decoded = decode_log(batch, keep=("topic", "partition", "offset", "timestamp", "key", "value"))
+    rejected = F.col("reject_reason").isNotNull()
+    narrow = decoded.withColumns(
+        {"key": F.when(rejected, F.col("key")), "value": F.when(rejected, F.col("value"))}
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranges = offset_ranges(narrow)
+        append_rejects(narrow.where(rejected), paths.rejects)
+        if fail:
+            fail("write")
+        append_new(first_of_decoded(narrow.drop("key", "value"), tz), paths.daily, ["dt", "mid"], "index_dt")
+        if fail:
+            fail("commit")
+        commit_offsets(ranges, paths.commits, group_id)
+    finally:
+        narrow.unpersist()

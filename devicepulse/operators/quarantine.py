@@ -37,13 +37,18 @@ def rejects_of(log: DataFrame) -> DataFrame:
 
 
 def write_rejects(log: DataFrame, path: str) -> None:
-    """Append the log's rejected messages to the quarantine table at ``path``.
+    """Append the log's rejected messages to the quarantine table at ``path``."""
+    append_rejects(rejects_of(log), path)
+
+
+def append_rejects(bad: DataFrame, path: str) -> None:
+    """Append rejected rows (``REJECT_COLUMNS``) to the quarantine table at ``path``.
 
     Idempotent on (topic, partition, offset): messages already quarantined
     are not written again, so a replayed batch adds nothing.
     """
-    spark = log.sparkSession
-    bad = rejects_of(log)
+    spark = bad.sparkSession
+    bad = bad.select(*REJECT_COLUMNS).dropDuplicates(MESSAGE_KEY)
     existing = read_if_exists(spark, path, REJECT_SCHEMA)
     if existing is not None:
         bad = bad.join(existing.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")

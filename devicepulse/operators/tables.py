@@ -89,25 +89,24 @@ def append_new(
     keys: Sequence[str] = ("dt", "mid"),
     partition_by: str = "index_dt",
     schema: str = DAILY_SCHEMA,
-) -> DataFrame:
-    """Append the rows whose ``keys`` the table at ``path`` does not hold; return them.
-
-    The stored keys are read only for the days present in the batch, a
-    filter Parquet applies to the data column. The new rows are
-    checkpointed before the append, so the returned DataFrame is exactly
-    what was written and does not re-run the anti join against the grown
-    table.
+) -> None:
+    """Append the rows whose ``keys`` the table at ``path`` does not hold yet.
+
+    The batch's rows are checkpointed first (one row per key, so small
+    next to the events they came from); the day list and the anti join
+    both read the checkpoint instead of recomputing the batch. The stored
+    keys are read only for the days present in the batch, a filter Parquet
+    applies to the data column.
     """
     spark = rows.sparkSession
+    shared_dir(spark)
+    rows = rows.checkpoint()
     stored = read_if_exists(spark, path, schema)
     fresh = rows
     if stored is not None:
         days = batch_days(rows, keys[0])
         if not days:
-            return rows.limit(0)
+            return
         seen = stored.where(F.col(keys[0]).isin(days)).select(*keys)
         fresh = rows.join(seen, list(keys), "left_anti")
-    shared_dir(spark)
-    fresh = fresh.checkpoint()
     fresh.write.mode("append").partitionBy(partition_by).parquet(path)
-    return fresh

@@ -28,7 +28,7 @@ from devicepulse.operators.dedup import (
 )
 from devicepulse.operators.quarantine import write_rejects
 from devicepulse.plans.reference_sql import with_events
-from devicepulse.session import read_table, run_dir
+from devicepulse.session import read_log, read_table, run_dir
 
 FIRST_SEEN_COLUMNS = ["mid", "uid", "ar", "ch", "vc", "dt", "hour", "ts", "partition", "offset"]
 
@@ -45,7 +45,7 @@ def json_decode_job(log: DataFrame) -> DataFrame:
 
 def json_decode(spark: SparkSession, tables: str, quarantine_path: str | None = None) -> DataFrame:
     """Decode every message; rejected ones are also written to a quarantine table."""
-    log = read_table(spark, tables, "activity_log")
+    log = read_log(spark, tables)
     path = quarantine_path or run_dir(spark, "quarantine") + "/rejects"
     write_rejects(log, path)
     return json_decode_job(log)
@@ -85,7 +85,7 @@ def event_time_columns_job(log: DataFrame, tz: str = "UTC") -> DataFrame:
 
 def event_time_columns(spark: SparkSession, tables: str, tz: str = "UTC") -> DataFrame:
     """Event day and hour of every timed message, in zone ``tz``."""
-    return event_time_columns_job(read_table(spark, tables, "activity_log"), tz)
+    return event_time_columns_job(read_log(spark, tables), tz)
 
 
 EVENT_TIME_COLUMNS_SQL = with_events(
@@ -110,7 +110,7 @@ def json_enrich_job(log: DataFrame, tz: str = "UTC") -> DataFrame:
 
 def json_enrich(spark: SparkSession, tables: str, tz: str = "UTC") -> DataFrame:
     """Each timed event's JSON with top-level dt and hour set, all else intact."""
-    return json_enrich_job(read_table(spark, tables, "activity_log"), tz)
+    return json_enrich_job(read_log(spark, tables), tz)
 
 
 def activity_record_job(log: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -120,7 +120,7 @@ def activity_record_job(log: DataFrame, tz: str = "UTC") -> DataFrame:
 
 def activity_record(spark: SparkSession, tables: str) -> DataFrame:
     """The nine-field activity record of every usable event, both topics."""
-    return activity_record_job(read_table(spark, tables, "activity_log"))
+    return activity_record_job(read_log(spark, tables))
 
 
 ACTIVITY_RECORD_SQL = with_events(
@@ -144,7 +144,7 @@ def first_seen_daily_job(log: DataFrame, tz: str = "UTC") -> DataFrame:
 
 def first_seen_daily(spark: SparkSession, tables: str) -> DataFrame:
     """The first-arriving app_start event of each device and event day."""
-    return first_seen_daily_job(read_table(spark, tables, "activity_log"))
+    return first_seen_daily_job(read_log(spark, tables))
 
 
 FIRST_ARRIVAL_CTE = """
@@ -175,7 +175,7 @@ def first_seen_incremental_job(log: DataFrame, seen: DataFrame, tz: str = "UTC")
 def first_seen_incremental(spark: SparkSession, tables: str) -> DataFrame:
     """First-arriving events of device-days that the stored seen set does not hold."""
     return first_seen_incremental_job(
-        read_table(spark, tables, "activity_log"), read_table(spark, tables, "seen_devices")
+        read_log(spark, tables), read_table(spark, tables, "seen_devices")
     )
 
 
@@ -195,7 +195,7 @@ def daily_active_set_job(log: DataFrame, stored: DataFrame, tz: str = "UTC") ->
 def daily_active_set(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct (day, device) pairs of the log merged with the stored seen set."""
     return daily_active_set_job(
-        read_table(spark, tables, "activity_log"), read_table(spark, tables, "seen_devices")
+        read_log(spark, tables), read_table(spark, tables, "seen_devices")
     )
 
 
@@ -216,7 +216,7 @@ def first_seen_event_order_job(log: DataFrame, tz: str = "UTC") -> DataFrame:
 
 def first_seen_event_order(spark: SparkSession, tables: str) -> DataFrame:
     """Backfill variant: each device's earliest event per day by event time."""
-    return first_seen_event_order_job(read_table(spark, tables, "activity_log"))
+    return first_seen_event_order_job(read_log(spark, tables))
 
 
 FIRST_SEEN_EVENT_ORDER_SQL = with_events(
@@ -236,7 +236,7 @@ def dau_by_user_job(log: DataFrame, tz: str = "UTC") -> DataFrame:
 
 def dau_by_user(spark: SparkSession, tables: str) -> DataFrame:
     """Daily active users: the first-arriving event of each user id per day."""
-    return dau_by_user_job(read_table(spark, tables, "activity_log"))
+    return dau_by_user_job(read_log(spark, tables))
 
 
 DAU_BY_USER_SQL = with_events(

@@ -15,11 +15,11 @@ from devicepulse.operators.metrics import (
     rolling_distinct,
 )
 from devicepulse.plans.reference_sql import with_events
-from devicepulse.session import read_table
+from devicepulse.session import read_log, read_table
 
 
 def _log(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "activity_log")
+    return read_log(spark, tables)
 
 
 def _start_events(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,7 +10,7 @@ from devicepulse.operators.dedup import ARRIVAL_ORDER, first_per_key
 from devicepulse.operators.identity import identity_groups
 from devicepulse.operators.metrics import as_date
 from devicepulse.plans.reference_sql import with_events
-from devicepulse.session import read_table
+from devicepulse.session import read_log, read_table
 
 
 def _logged_in(events: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def device_identity_groups_job(events: DataFrame) -> DataFrame:
 
 def device_identity_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Devices grouped with the users they share into identities."""
-    return device_identity_groups_job(valid_events(read_table(spark, tables, "activity_log")))
+    return device_identity_groups_job(valid_events(read_log(spark, tables)))
 
 
 def whole_years(start, end):
@@ -50,7 +50,7 @@ def daily_users_profile_job(events: DataFrame, users: DataFrame) -> DataFrame:
 def daily_users_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Daily active users with gender, level and age from the user dimension."""
     return daily_users_profile_job(
-        valid_events(read_table(spark, tables, "activity_log")), read_table(spark, tables, "user_info")
+        valid_events(read_log(spark, tables)), read_table(spark, tables, "user_info")
     )
 
 

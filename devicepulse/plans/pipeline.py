@@ -18,7 +18,7 @@ from devicepulse.operators.pipeline import DailyJobPaths, process_batch
 from devicepulse.operators.quarantine import read_if_exists
 from devicepulse.operators.tables import DAILY_COLUMNS, read_daily, upsert, write_daily
 from devicepulse.plans.reference_sql import with_events
-from devicepulse.session import read_table, run_dir, table_path
+from devicepulse.session import read_log, read_table, run_dir, table_path
 from devicepulse.sources.topics import TopicLog
 from devicepulse.streaming import jobs as streams
 
@@ -47,7 +47,7 @@ def appended_rows(spark: SparkSession, tables: str, paths: DailyJobPaths) -> Dat
 def dau_backfill(spark: SparkSession, tables: str, group_id: str = "dau_live") -> DataFrame:
     """Backfill the daily table from the whole archived log in one pass; return the appended rows."""
     paths = new_job_tables(spark, tables, "dau-backfill")
-    log = read_table(spark, tables, "activity_log")
+    log = read_log(spark, tables)
     process_batch(log, paths, group_id=group_id)
     return appended_rows(spark, tables, paths)
 
@@ -86,7 +86,7 @@ def backfill_by_arrival_day(log: DataFrame, paths: DailyJobPaths, group_id: str
 def dau_backfill_batched(spark: SparkSession, tables: str, group_id: str = "dau_live") -> DataFrame:
     """Backfill one arrival day at a time; the appended rows equal a single pass."""
     paths = new_job_tables(spark, tables, "dau-backfill-daily")
-    backfill_by_arrival_day(read_table(spark, tables, "activity_log"), paths, group_id)
+    backfill_by_arrival_day(read_log(spark, tables), paths, group_id)
     return appended_rows(spark, tables, paths)
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from devicepulse.functions.events import MS_PER_DAY, decode_log, valid_events
 from devicepulse.plans.reference_sql import with_events
-from devicepulse.session import read_table
+from devicepulse.session import read_log, read_table
 
 
 def _log(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "activity_log")
+    return read_log(spark, tables)
 
 
 def reject_summary_job(log: DataFrame) -> DataFrame:

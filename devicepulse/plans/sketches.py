@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from devicepulse.functions.events import valid_events
 from devicepulse.operators.sketches import daily_sketches, estimate, window_estimates
-from devicepulse.session import read_table
+from devicepulse.session import read_log, read_table
 
 
 def _start_events(spark: SparkSession, tables: str) -> DataFrame:
-    return valid_events(read_table(spark, tables, "activity_log"))
+    return valid_events(read_log(spark, tables))
 
 
 def dau_approx_job(events: DataFrame) -> DataFrame:
@@ -52,4 +52,4 @@ def heavy_devices_job(log: DataFrame, share: float = 0.01) -> DataFrame:
 
 def heavy_devices_approx(spark: SparkSession, tables: str) -> DataFrame:
     """Devices carrying more than 1% of a day's events."""
-    return heavy_devices_job(read_table(spark, tables, "activity_log"))
+    return heavy_devices_job(read_log(spark, tables))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from devicepulse.functions.events import valid_events
 from devicepulse.operators.dedup import first_per_key
 from devicepulse.plans.reference_sql import with_events
-from devicepulse.session import read_table
+from devicepulse.session import read_log, read_table
 
 DAILY_COLUMNS = ["mid", "uid", "ar", "ch", "vc", "dt", "hour", "mi", "ts", "index_dt"]
 
@@ -98,7 +98,7 @@ def daily_table_reconcile_job(log_events: DataFrame, daily: DataFrame) -> DataFr
 def daily_table_reconcile(spark: SparkSession, tables: str) -> DataFrame:
     """Device-days the daily table misses or holds without a usable event, on shared days."""
     return daily_table_reconcile_job(
-        valid_events(read_table(spark, tables, "activity_log")), read_table(spark, tables, "daily_activity")
+        valid_events(read_log(spark, tables)), read_table(spark, tables, "daily_activity")
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from devicepulse.functions.jsonrows import row_json, rows_to_json
 from devicepulse.operators.offsets import load_offsets, log_end, offsets_map, start_offsets
-from devicepulse.session import read_table, run_dir, table_path
+from devicepulse.session import read_log, read_table, run_dir, table_path
 from devicepulse.sources.topics import SCAN_COLUMNS, TopicLog
 from devicepulse.streaming import jobs as streams
 
@@ -105,7 +105,7 @@ def read_published(spark: SparkSession, sink: TopicLog, topic: str) -> DataFrame
 def topic_publish(spark: SparkSession, tables: str) -> DataFrame:
     """Publish every app_start value, unkeyed, to app_start_copy; return the topic read back."""
     sink = TopicLog("parquet", run_dir(spark, "publish") + "/log")
-    values = read_table(spark, tables, "activity_log").where(F.col("topic") == "app_start").select("value")
+    values = read_log(spark, tables).where(F.col("topic") == "app_start").select("value")
     sink.publish(values, "app_start_copy")
     return read_published(spark, sink, "app_start_copy")
 
@@ -113,7 +113,7 @@ def topic_publish(spark: SparkSession, tables: str) -> DataFrame:
 def topic_publish_keyed(spark: SparkSession, tables: str, partitions: int = 8) -> DataFrame:
     """Publish every app_page (key, value) to app_page_copy with 8 partitions; read it back."""
     sink = TopicLog("parquet", run_dir(spark, "publish-keyed") + "/log")
-    rows = read_table(spark, tables, "activity_log").where(F.col("topic") == "app_page").select("key", "value")
+    rows = read_log(spark, tables).where(F.col("topic") == "app_page").select("key", "value")
     sink.publish(rows, "app_page_copy", partitions)
     return read_published(spark, sink, "app_page_copy")
 
