@@ -52,13 +52,16 @@ def is_json_object_text(value: Column) -> Column:
     return value.rlike(r"^[ \t\r\n]*\{")
 
 
-def decode_value(value: Column) -> Column:
+def decode_value(value: Column, extra: tuple[str, ...] = ()) -> Column:
     """Parse a message value into a struct of mid, uid, ar, ch, vc, ts and reject_reason.
 
     ``ts`` is a bigint (null unless valid); ``reject_reason`` is null for a
-    usable message.
+    usable message. ``extra`` names further top-level fields returned as
+    their raw JSON text (an object stays its JSON text), read in the same
+    parse; as text they cannot make a document unreadable.
     """
-    parsed = F.from_json(value, EVENT_SCHEMA, JSON_OPTIONS)
+    schema = EVENT_SCHEMA + "".join(f", `{name}` string" for name in extra)
+    parsed = F.from_json(value, schema, JSON_OPTIONS)
     corrupt = parsed["_corrupt_record"].isNotNull()
     flat = F.from_json(value, FLAT_SCHEMA, JSON_OPTIONS)
     # Evaluated only for rows flagged corrupt: the CASE keeps the second
@@ -88,6 +91,7 @@ def decode_value(value: Column) -> Column:
         F.when(~broken, common["vc"]).alias("vc"),
         F.when(~broken & ts_ok, ts_num).alias("ts"),
         reason.alias("reject_reason"),
+        *[F.when(~broken & ~corrupt, parsed[name]).alias(name) for name in extra],
     )
 
 
@@ -129,7 +133,9 @@ def utc_day_of_timestamp(ts: Column) -> Column:
     return event_date(F.unix_millis(ts))
 
 
-def decode_log(log: DataFrame, keep=("topic", "partition", "offset", "timestamp")) -> DataFrame:
+def decode_log(
+    log: DataFrame, keep=("topic", "partition", "offset", "timestamp"), extra: tuple[str, ...] = ()
+) -> DataFrame:
     """One row per log row: the kept coordinates plus decoded fields and reject_reason.
 
     The struct is computed once in a projection, where the parse is shared
@@ -138,7 +144,7 @@ def decode_log(log: DataFrame, keep=("topic", "partition", "offset", "timestamp"
     filter on ``reject_reason`` stays above the parse instead of being
     pushed into the scan as a second copy of it.
     """
-    parsed = log.select(*keep, decode_value(F.col("value")).alias("_decoded"))
+    parsed = log.select(*keep, decode_value(F.col("value"), tuple(extra)).alias("_decoded"))
     return parsed.select(*keep, F.inline(F.array(F.col("_decoded"))))
 
 
@@ -147,6 +153,7 @@ def valid_events(
     topic: str | None = "app_start",
     tz: str = "UTC",
     keep=("topic", "partition", "offset", "timestamp"),
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Usable events of one topic (or all topics when ``topic`` is None) with dt and hour.
 
@@ -154,7 +161,7 @@ def valid_events(
     """
     if topic is not None:
         log = log.where(F.col("topic") == F.lit(topic))
-    return usable(decode_log(log, keep=keep), tz)
+    return usable(decode_log(log, keep=keep, extra=extra), tz)
 
 
 def usable(decoded: DataFrame, tz: str = "UTC") -> DataFrame:

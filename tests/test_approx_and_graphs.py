@@ -69,6 +69,35 @@ SELECT strftime("timestamp", '%Y-%m-%d'), epoch_us("timestamp") // 1000 - ts FRO
             assert min(abs(r + 1 - target) for r in ranks) <= 0.01 * n + 1, (day, name)
 
 
+def test_loading_time_quantiles_rank_error(spark):
+    from devicepulse.plans.engagement import loading_time_quantiles
+
+    tables = data_dir("sf0.01")
+    got = {(r.dt, r.vc): r for r in loading_time_quantiles(spark, tables).collect()}
+    rows = _exact(
+        with_events(
+            """
+, m AS (SELECT DISTINCT v.topic, v."partition", v."offset", v.dt, v.vc,
+               TRY_CAST(json_extract_string(d.j, '$.start.loading_time') AS BIGINT) AS ms
+        FROM valid_start v JOIN raw_log d USING (topic, "partition", "offset"))
+SELECT dt, vc, ms FROM m WHERE ms IS NOT NULL
+"""
+        ),
+        tables,
+    )
+    groups = defaultdict(list)
+    for day, vc, ms in rows:
+        groups[(day, vc)].append(ms)
+    assert set(groups) == set(got)
+    for key, values in groups.items():
+        values.sort()
+        n = len(values)
+        assert got[key].n == n
+        for q, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            ranks = [i for i, x in enumerate(values) if x == getattr(got[key], name)]
+            assert ranks and min(abs(r + 1 - q * n) for r in ranks) <= 0.01 * n + 1
+
+
 def test_heavy_devices_bounds(spark):
     tables = data_dir("sf0.01")
     got = {(r.dt, r.mid): r.events_est for r in sketches.heavy_devices_approx(spark, tables).collect()}

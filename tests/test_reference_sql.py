@@ -60,6 +60,8 @@ JOBS = [
     ("topics", "topic_scan_from_offsets", "TOPIC_SCAN_FROM_OFFSETS_SQL"),
     ("topics", "topic_resume", "TOPIC_RESUME_SQL"),
     ("topics", "topic_archive", "TOPIC_ARCHIVE_SQL"),
+    ("engagement", "page_views_daily", "PAGE_VIEWS_DAILY_SQL"),
+    ("engagement", "start_entry_mix", "START_ENTRY_MIX_SQL"),
 ]
 
 # Jobs whose reference picks one row among rows tied on the ordering: compared
@@ -83,7 +85,7 @@ def test_matches_reference_sf001(spark, module, func, const):
     _run(spark, module, func, const, "sf0.01")
 
 
-ODD_JOBS = [j for j in JOBS if j[0] in ("activity", "metrics", "state", "offsets", "quality", "people")]
+ODD_JOBS = [j for j in JOBS if j[0] in ("activity", "metrics", "state", "offsets", "quality", "people", "engagement")]
 
 
 @pytest.mark.parametrize("module,func,const", ODD_JOBS, ids=[j[1] for j in ODD_JOBS])
