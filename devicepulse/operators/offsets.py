@@ -9,7 +9,9 @@ partition and group, so they are metadata-sized.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as _dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -117,36 +119,64 @@ def offset_gaps(log: DataFrame) -> DataFrame:
     return gaps.withColumn("missing", F.col("last_missing") - F.col("first_missing") + F.lit(1))
 
 
-def commit_rows(ranges: DataFrame, group_id: str, base_seq: int) -> DataFrame:
-    """Commit rows for a batch's ranges: next_offset = until_offset, commit_seq above base_seq.
+def commit_offsets(ranges, commit_log_path: str, group_id: str) -> None:
+    """Append one commit per partition of ``ranges`` to the commit log at ``commit_log_path``.
 
-    ``ranges`` has one row per topic partition of the batch, so numbering
-    them in one ordered window is metadata work.
+    ``ranges`` is a batch's ``offset_ranges`` DataFrame or the list from
+    ``collect_ranges``: one row per topic partition, so the commit rows are
+    built on the driver and written as one small file. Partitions absent
+    from the batch keep their saved offsets; nothing stops a rewind, as with
+    any consumer that commits explicitly. The highest commit_seq is kept in
+    a one-row head beside the log (``_seq``, hidden from readers of the
+    log), so a commit never scans the growing log; a log without a head is
+    scanned once.
     """
-    w = Window.orderBy("topic", "partition")
-    return ranges.select(
-        (F.lit(base_seq) + F.row_number().over(w)).cast("bigint").alias("commit_seq"),
-        "topic",
-        F.lit(group_id).alias("group_id"),
-        F.col("partition").cast("int").alias("partition"),
-        F.col("until_offset").cast("bigint").alias("next_offset"),
-        F.current_timestamp().alias("committed_at"),
+    if isinstance(ranges, DataFrame):
+        spark, ranges = ranges.sparkSession, collect_ranges(ranges)
+    else:
+        spark = SparkSession.getActiveSession()
+    if not ranges:
+        return
+    head_path = f"{commit_log_path.rstrip('/')}/_seq"
+    head = read_if_exists(spark, head_path, "commit_seq bigint")
+    if head is None:
+        head = read_if_exists(spark, commit_log_path, COMMIT_SCHEMA)
+    top = head.agg(F.max("commit_seq")).first()[0] if head is not None else None
+    base = int(top) if top is not None else 0
+    now = _dt.datetime.now(_dt.timezone.utc)
+    rows = [
+        (base + i + 1, topic, group_id, partition, until, now)
+        for i, (topic, partition, _lo, until) in enumerate(sorted(ranges))
+    ]
+    spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(commit_log_path)
+    spark.createDataFrame([(rows[-1][0],)], "commit_seq bigint").coalesce(1).write.mode("overwrite").parquet(
+        head_path
     )
 
 
-def commit_offsets(ranges: DataFrame, commit_log_path: str, group_id: str) -> None:
-    """Append one commit per partition of ``ranges`` to the commit log at ``commit_log_path``.
+def range_filter(ranges: list[tuple[str, int, int, int]]):
+    """A filter keeping rows inside a batch's offset ranges (topic, partition, from, until).
 
-    Partitions absent from the batch keep their saved offsets; nothing stops
-    a rewind, as with any consumer that commits explicitly.
+    One condition per topic partition of the batch: Parquet can skip row
+    groups whose offset statistics fall outside, so a replay check reads only
+    the part of a growing table the batch could have written.
     """
-    spark = ranges.sparkSession
-    existing = read_if_exists(spark, commit_log_path, COMMIT_SCHEMA)
-    base = 0
-    if existing is not None:
-        top = existing.agg(F.max("commit_seq")).first()[0]
-        base = int(top) if top is not None else 0
-    commit_rows(ranges, group_id, base).write.mode("append").parquet(commit_log_path)
+    cond = F.lit(False)
+    for topic, partition, lo, hi in ranges:
+        cond = cond | (
+            (F.col("topic") == F.lit(topic))
+            & (F.col("partition") == F.lit(partition))
+            & F.col("offset").between(F.lit(lo), F.lit(hi - 1))
+        )
+    return cond
+
+
+def collect_ranges(ranges: DataFrame) -> list[tuple[str, int, int, int]]:
+    """A batch's offset ranges on the driver: one row per topic partition."""
+    return [
+        (r["topic"], int(r["partition"]), int(r["from_offset"]), int(r["until_offset"]))
+        for r in ranges.collect()
+    ]
 
 
 def start_offsets(saved: DataFrame, ends: DataFrame, default: str = "latest") -> DataFrame:

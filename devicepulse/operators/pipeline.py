@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from devicepulse.functions.events import activity_record_columns, decode_log, usable
 from devicepulse.operators.dedup import ARRIVAL_ORDER, first_per_key
-from devicepulse.operators.offsets import commit_offsets, offset_ranges
+from devicepulse.operators.offsets import collect_ranges, commit_offsets, offset_ranges, range_filter
 from devicepulse.operators.quarantine import append_rejects
 from devicepulse.operators.tables import DAILY_COLUMNS, append_new
 
@@ -73,8 +73,9 @@ def process_batch(
         {"key": F.when(rejected, F.col("key")), "value": F.when(rejected, F.col("value"))}
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        ranges = offset_ranges(narrow)
-        append_rejects(narrow.where(rejected), paths.rejects)
+        ranges = collect_ranges(offset_ranges(narrow))
+        within = range_filter(ranges)
+        append_rejects(narrow.where(rejected), paths.rejects, within)
         if fail:
             fail("write")
         append_new(first_of_decoded(narrow.drop("key", "value"), tz), paths.daily, ["dt", "mid"], "index_dt")

@@ -41,15 +41,19 @@ def write_rejects(log: DataFrame, path: str) -> None:
     append_rejects(rejects_of(log), path)
 
 
-def append_rejects(bad: DataFrame, path: str) -> None:
+def append_rejects(bad: DataFrame, path: str, within=None) -> None:
     """Append rejected rows (``REJECT_COLUMNS``) to the quarantine table at ``path``.
 
     Idempotent on (topic, partition, offset): messages already quarantined
-    are not written again, so a replayed batch adds nothing.
+    are not written again, so a replayed batch adds nothing. ``within`` is
+    an optional filter on the stored table (the batch's offset ranges), so
+    the check reads only what the batch could have written before.
     """
     spark = bad.sparkSession
     bad = bad.select(*REJECT_COLUMNS).dropDuplicates(MESSAGE_KEY)
     existing = read_if_exists(spark, path, REJECT_SCHEMA)
     if existing is not None:
+        if within is not None:
+            existing = existing.where(within)
         bad = bad.join(existing.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
     bad.write.mode("append").partitionBy("topic").parquet(path)
