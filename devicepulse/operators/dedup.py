@@ -1,18 +1,18 @@
 """First-per-key, distinct sets and anti-filters.
 
-First-per-key is an aggregation, not a window: ``min`` over a struct whose
-leading fields are the ordering keys picks the whole first row. Spark runs it
-as a partial aggregate before the shuffle, so a hot key (one device holding a
-third of a day's rows) is collapsed to one row per map task before it is
-sent anywhere. Copies of a message have equal values, so any of them is the
-same answer.
+First-per-key is ``row_number() == 1`` over the key, which Spark plans with
+a partial ``WindowGroupLimit`` before the shuffle: each map task keeps only
+its first row per key, so a hot key (one device holding a third of a day's
+rows) is cut to one row per map task before it is sent anywhere, and the
+final window sees at most one row per key from each task. Copies of a
+message have equal values, so any of them is the same answer.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ARRIVAL_ORDER = ("timestamp", "partition", "offset")
@@ -33,14 +33,11 @@ def first_per_key(
     add a unique column to ``order_by`` otherwise.
     """
     keys = list(keys)
-    order_by = list(order_by)
     if columns is None:
         columns = [c for c in df.columns if c not in keys]
-    payload = order_by + [c for c in columns if c not in order_by]
-    agg = F.max if last else F.min
-    picked = agg(F.struct(*[F.col(c) for c in payload])).alias("_first")
-    out = df.groupBy(*keys).agg(picked)
-    return out.select(*keys, *[F.col("_first")[c].alias(c) for c in columns])
+    order = [F.col(c).desc_nulls_last() if last else F.col(c).asc_nulls_first() for c in order_by]
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn("_rank", rank).where(F.col("_rank") == 1).select(*keys, *columns)
 
 
 def drop_seen(df: DataFrame, seen: DataFrame, keys: Sequence[str] = ("dt", "mid")) -> DataFrame:

@@ -194,11 +194,15 @@ FROM activity_log WHERE topic = 'app_start' GROUP BY topic, "partition"
 # --- table sinks ----------------------------------------------------------
 
 
-def keyed_upsert_job(rows: DataFrame, path: str) -> DataFrame:
-    """Upsert rows day by day in ascending event-time order; return the table read back."""
-    days = sorted(r[0] for r in rows.select("dt").distinct().collect())
-    for day in days:
-        upsert(rows.where(F.col("dt") == F.lit(day)), path, ("index_dt", "mid"), ("ts",))
+def keyed_upsert_job(rows: DataFrame, path: str, batches: list[DataFrame] | None = None) -> DataFrame:
+    """Upsert ``rows`` (or the given batches, in order) keyed on (index_dt, mid); read the table back.
+
+    Batches may have any size; as long as they come in ascending event
+    time, the table ends with each key's latest row, as one batch of all
+    rows gives.
+    """
+    for batch in batches if batches is not None else [rows]:
+        upsert(batch, path, ("index_dt", "mid"), ("ts",))
     return read_daily(rows.sparkSession, path).select(*DAILY_COLUMNS)
 
 

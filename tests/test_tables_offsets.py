@@ -15,6 +15,7 @@ from devicepulse.operators.offsets import (
 )
 from devicepulse.operators.tables import DAILY_COLUMNS, read_daily, upsert, write_daily
 from devicepulse.sources.topics import TopicLog
+from support import data_dir
 
 ROW_SCHEMA = "mid string, uid string, ar string, ch string, vc string, dt string, hour string, mi string, ts bigint, index_dt string"
 
@@ -121,3 +122,19 @@ def test_publish_unkeyed_keeps_values(spark, scratch):
     assert sorted("~" if r.value is None else r.value for r in got) == ["", "a", "a", "~"]
     assert all(r.key is None for r in got)
     assert sink.read(spark, "plain").where(F.col("offset").isNull()).count() == 0
+
+
+def test_upsert_in_batches_equals_one_batch(spark, scratch):
+    from devicepulse.plans.pipeline import keyed_upsert_job
+
+    rows = spark.read.parquet(f"{data_dir('odd')}/daily_activity.parquet").select(*DAILY_COLUMNS)
+    days = sorted(r[0] for r in rows.select("dt").distinct().collect())
+    batches = [rows.where(F.col("dt") == d) for d in days] + [rows.where(F.col("dt") == days[-1])]
+    batches.append(rows.limit(0))
+    one = keyed_upsert_job(rows, os.path.join(scratch, "one"))
+    many = keyed_upsert_job(rows, os.path.join(scratch, "many"), batches)
+    def keyed(df):
+        return sorted((r.index_dt, r.mid, r.ts) for r in df.collect())
+
+    assert keyed(one) == keyed(many)
+    assert len(keyed(one)) == rows.select("index_dt", "mid").distinct().count()
