@@ -31,6 +31,9 @@ LOG_SCHEMA = (
 )
 LOG_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 SCAN_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
+# One-row head per topic: the publish that last moved it, where that publish
+# started, and the first offset after it.
+ENDS_SCHEMA = "batch_key string, base bigint, next_offset bigint"
 LATEST = -1
 EARLIEST = -2
 
@@ -122,13 +125,10 @@ class TopicLog:
             rows.withColumn("topic", F.lit(topic)).write.format("kafka").options(**self.options).save()
             return
         spark = messages.sparkSession
-        existing = read_if_exists(spark, self.path, LOG_SCHEMA)
-        base = 0
-        if existing is not None:
-            if batch_key is not None and "publish_batch" in existing.columns:
-                existing = existing.where(F.col("publish_batch") != F.lit(batch_key))
-            top = existing.where(F.col("topic") == F.lit(topic)).agg(F.max("offset")).first()[0]
-            base = int(top) + 1 if top is not None else 0
+        key_text = batch_key or uuid.uuid4().hex
+        root = self.path.rstrip("/")
+        target = f"{root}/publish_batch={key_text}"
+        base = self._next_offset(spark, topic, key_text)
         seq = F.monotonically_increasing_id()
         by_key = F.pmod(F.xxhash64(F.col("key")), F.lit(partitions))
         spread = F.pmod(seq, F.lit(partitions))
@@ -141,8 +141,33 @@ class TopicLog:
             F.current_timestamp().alias("timestamp"),
             F.lit(0).alias("timestampType"),
         )
-        key_text = batch_key or uuid.uuid4().hex
-        out.write.mode("overwrite").parquet(f"{self.path.rstrip('/')}/publish_batch={key_text}")
+        out.write.mode("overwrite").parquet(target)
+        # Move the topic's end past this publish, reading only what it wrote.
+        top = spark.read.schema(LOG_SCHEMA).parquet(target).agg(F.max("offset")).first()[0]
+        if top is not None:
+            head = spark.createDataFrame([(key_text, base, int(top) + 1)], ENDS_SCHEMA)
+            head.coalesce(1).write.mode("overwrite").parquet(f"{root}/_ends/topic={topic}")
+
+    def _next_offset(self, spark: SparkSession, topic: str, batch_key: str) -> int:
+        """First free offset of ``topic``, from its one-row head.
+
+        A publish replayed under the same key starts where it started the
+        first time. Without a head (an archive written by another tool) the
+        topic is scanned once.
+        """
+        root = self.path.rstrip("/")
+        head = read_if_exists(spark, f"{root}/_ends/topic={topic}", ENDS_SCHEMA)
+        if head is not None:
+            row = head.first()
+            if row is not None:
+                return int(row["base"]) if row["batch_key"] == batch_key else int(row["next_offset"])
+        existing = read_if_exists(spark, self.path, LOG_SCHEMA)
+        if existing is None:
+            return 0
+        if "publish_batch" in existing.columns:
+            existing = existing.where(F.col("publish_batch") != F.lit(batch_key))
+        top = existing.where(F.col("topic") == F.lit(topic)).agg(F.max("offset")).first()[0]
+        return int(top) + 1 if top is not None else 0
 
 
 def _kafka_rows(df: DataFrame) -> DataFrame:
