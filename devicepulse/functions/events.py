@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 # Declared schema of the fields the jobs read from an event. Unknown fields
 # are skipped by the parser; text leaves keep numbers as their literal text.
-COMMON_FIELDS = ("mid", "uid", "ar", "ch", "vc")
 EVENT_SCHEMA = (
     "common struct<mid:string,uid:string,ar:string,ch:string,vc:string>, "
     "ts string, _corrupt_record string"
@@ -44,8 +43,6 @@ BAD_JSON = "bad_json"
 BAD_TS = "bad_ts"
 NO_MID = "no_mid"
 
-RECORD_FIELDS = ("mid", "uid", "ar", "ch", "vc", "dt", "hour", "mi", "ts")
-
 
 def is_json_object_text(value: Column) -> Column:
     """True when the text starts (after JSON whitespace) with an object."""
@@ -119,15 +116,6 @@ def _wall_clock(ts: Column, tz: str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), ntz).cast("string")
 
 
-def epoch_ms(ts: Column) -> Column:
-    """Epoch milliseconds of a timestamp column (truncating sub-millisecond digits)."""
-    return F.unix_millis(ts)
-
-
-def millis_to_timestamp(ms: Column) -> Column:
-    return F.timestamp_millis(ms)
-
-
 def utc_day_of_timestamp(ts: Column) -> Column:
     """'yyyy-MM-dd' of a timestamp in UTC, independent of the session zone."""
     return event_date(F.unix_millis(ts))

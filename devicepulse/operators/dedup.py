@@ -50,11 +50,6 @@ def drop_seen(df: DataFrame, seen: DataFrame, keys: Sequence[str] = ("dt", "mid"
     return df.join(seen.select(*keys), on=keys, how="left_anti")
 
 
-def distinct_pairs(df: DataFrame, keys: Sequence[str] = ("dt", "mid")) -> DataFrame:
-    """Distinct ``keys`` rows; the distinct runs partially before the shuffle."""
-    return df.select(*keys).distinct()
-
-
 def active_set(
     events: DataFrame, stored: DataFrame | None = None, keys: Sequence[str] = ("dt", "mid")
 ) -> DataFrame:

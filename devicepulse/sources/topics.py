@@ -34,6 +34,7 @@ SCAN_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 # One-row head per topic: the publish that last moved it, where that publish
 # started, and the first offset after it.
 ENDS_SCHEMA = "batch_key string, base bigint, next_offset bigint"
+# Kafka's startingOffsets codes for a partition without a saved offset.
 LATEST = -1
 EARLIEST = -2
 
