@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from devicepulse.session import materialize
+
 
 def as_date(dt: Column) -> Column:
     """'yyyy-MM-dd' text to a date; malformed text becomes null instead of failing."""
@@ -56,7 +58,8 @@ def rolling_distinct(pairs: DataFrame, widths: dict[str, int]) -> DataFrame:
     """
     days = pairs.select(as_date(F.col("dt")).alias("d"), "mid").where(F.col("d").isNotNull()).distinct()
     nxt = F.lead("d").over(Window.partitionBy("mid").orderBy("d"))
-    runs = days.withColumn("next_d", nxt)
+    # Every width and the calendar read the runs: build them once.
+    runs = materialize(days.withColumn("next_d", nxt))
     deltas = []
     for name, width in widths.items():
         end = F.date_add("d", width)  # exclusive end of the window reach
@@ -76,7 +79,7 @@ def rolling_distinct(pairs: DataFrame, widths: dict[str, int]) -> DataFrame:
     for extra in deltas[1:]:
         allin = allin.unionByName(extra)
     per_day = allin.groupBy("day").pivot("metric", list(widths)).agg(F.sum("delta"))
-    cal = calendar(pairs).select(as_date(F.col("dt")).alias("day"))
+    cal = calendar(runs.select(date_text(F.col("d")).alias("dt"))).select(as_date(F.col("dt")).alias("day"))
     joined = cal.join(per_day, "day", "left")
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return joined.select(

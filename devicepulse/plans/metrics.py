@@ -15,7 +15,7 @@ from devicepulse.operators.metrics import (
     rolling_distinct,
 )
 from devicepulse.plans.reference_sql import with_events
-from devicepulse.session import read_log, read_table
+from devicepulse.session import materialize, read_log, read_table
 
 
 def _log(spark: SparkSession, tables: str) -> DataFrame:
@@ -221,7 +221,8 @@ FROM r
 
 
 def _all_pairs(events: DataFrame, seen: DataFrame, daily: DataFrame) -> DataFrame:
-    return (
+    """Distinct (dt, mid) of the log and both state tables, materialized once for reuse."""
+    return materialize(
         events.select("dt", "mid")
         .unionByName(seen.select("dt", "mid"))
         .unionByName(daily.select("dt", "mid"))

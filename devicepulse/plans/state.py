@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from devicepulse.functions.events import valid_events
 from devicepulse.operators.dedup import first_per_key
 from devicepulse.plans.reference_sql import with_events
-from devicepulse.session import read_log, read_table
+from devicepulse.session import materialize, read_log, read_table
 
 DAILY_COLUMNS = ["mid", "uid", "ar", "ch", "vc", "dt", "hour", "mi", "ts", "index_dt"]
 
@@ -84,8 +84,9 @@ def daily_table_dedup(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def daily_table_reconcile_job(log_events: DataFrame, daily: DataFrame) -> DataFrame:
-    log_pairs = log_events.select("dt", "mid").distinct()
-    table_pairs = daily.select("dt", "mid").distinct()
+    # Both pair sets are read twice (for the shared days and the comparison).
+    log_pairs = materialize(log_events.select("dt", "mid").distinct())
+    table_pairs = materialize(daily.select("dt", "mid").distinct())
     both_days = log_pairs.select("dt").distinct().join(table_pairs.select("dt").distinct(), "dt")
     lp = log_pairs.join(both_days, "dt", "left_semi").withColumn("in_log", F.lit(True))
     tp = table_pairs.join(both_days, "dt", "left_semi").withColumn("in_table", F.lit(True))

@@ -73,3 +73,14 @@ def spread_scan(df, keys=("partition", "offset")):
 def read_log(spark: SparkSession, sf_dir: str, name: str = "activity_log"):
     """The topic log table of a folder, spread for parsing when its scan is narrow."""
     return spread_scan(read_table(spark, sf_dir, name))
+
+
+def materialize(df):
+    """Checkpoint ``df`` to the shared folder and return the checkpointed frame.
+
+    Used for intermediates that several branches of a job read (such as the
+    distinct day/device pairs), so the scan and parse under them run once
+    and the lineage is cut; a lost executor re-reads the checkpoint.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
