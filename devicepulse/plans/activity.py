@@ -26,9 +26,9 @@ from devicepulse.operators.dedup import (
     drop_seen,
     first_per_key,
 )
-from devicepulse.operators.quarantine import write_rejects
+from devicepulse.operators.quarantine import append_rejects
 from devicepulse.plans.reference_sql import with_events
-from devicepulse.session import read_log, read_table, run_dir
+from devicepulse.session import materialize, read_log, read_table, run_dir
 
 FIRST_SEEN_COLUMNS = ["mid", "uid", "ar", "ch", "vc", "dt", "hour", "ts", "partition", "offset"]
 
@@ -44,11 +44,21 @@ def json_decode_job(log: DataFrame) -> DataFrame:
 
 
 def json_decode(spark: SparkSession, tables: str, quarantine_path: str | None = None) -> DataFrame:
-    """Decode every message; rejected ones are also written to a quarantine table."""
+    """Decode every message; rejected ones are also written to a quarantine table.
+
+    The log is parsed once: the decoded rows (raw key and value kept only for
+    rejects) are checkpointed, and both the quarantine and the result read
+    the checkpoint.
+    """
     log = read_log(spark, tables)
     path = quarantine_path or run_dir(spark, "quarantine") + "/rejects"
-    write_rejects(log, path)
-    return json_decode_job(log)
+    decoded = decode_log(log, keep=("topic", "partition", "offset", "timestamp", "key", "value"))
+    rejected = F.col("reject_reason").isNotNull()
+    narrow = materialize(
+        decoded.withColumns({"key": F.when(rejected, F.col("key")), "value": F.when(rejected, F.col("value"))})
+    )
+    append_rejects(narrow.where(rejected), path)
+    return narrow.select("topic", "partition", "offset", "mid", "uid", "ar", "ch", "vc", "ts", "reject_reason")
 
 
 JSON_DECODE_SQL = with_events(

@@ -85,7 +85,7 @@ def test_matches_reference_sf001(spark, module, func, const):
     _run(spark, module, func, const, "sf0.01")
 
 
-ODD_JOBS = [j for j in JOBS if j[0] in ("activity", "metrics", "state", "offsets", "quality", "people", "engagement")]
+ODD_JOBS = JOBS
 
 
 @pytest.mark.parametrize("module,func,const", ODD_JOBS, ids=[j[1] for j in ODD_JOBS])

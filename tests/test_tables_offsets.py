@@ -138,3 +138,22 @@ def test_upsert_in_batches_equals_one_batch(spark, scratch):
 
     assert keyed(one) == keyed(many)
     assert len(keyed(one)) == rows.select("index_dt", "mid").distinct().count()
+
+
+def test_quarantine_holds_each_reject_once_and_replays_add_nothing(spark, scratch):
+    from devicepulse.operators.quarantine import REJECT_SCHEMA
+    from devicepulse.plans.activity import JSON_DECODE_SQL, json_decode
+    from support import duckdb_rows
+
+    tables = data_dir("odd")
+    path = os.path.join(scratch, "rejects")
+    json_decode(spark, tables, quarantine_path=path)
+    json_decode(spark, tables, quarantine_path=path)
+    stored = spark.read.schema(REJECT_SCHEMA).parquet(path)
+    got = sorted((r.topic, r.partition, r.offset, r.reject_reason) for r in stored.collect())
+    _, expected = duckdb_rows(
+        f'SELECT DISTINCT topic, "partition", "offset", reject_reason FROM ({JSON_DECODE_SQL}) '
+        "WHERE reject_reason IS NOT NULL",
+        tables,
+    )
+    assert got == sorted(expected)
