@@ -16,6 +16,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from devicepulse.operators.quarantine import read_if_exists
+from devicepulse.session import materialize
 
 COMMIT_SCHEMA = (
     "commit_seq bigint, topic string, group_id string, partition int, "
@@ -83,39 +84,42 @@ def consumer_lag(commits: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def offset_gaps(log: DataFrame) -> DataFrame:
+def offset_gaps(log: DataFrame, bucket_bits: int = 20) -> DataFrame:
     """Maximal runs of missing offsets between the smallest and largest stored offset.
 
-    A gap starts after a stored offset whose successor is missing and ends
-    before the next stored offset. Both boundaries come from anti joins of
-    the distinct offsets against themselves shifted by one, which partition
-    by offset; only the boundaries, as many as there are gaps, are then
-    ordered within a topic partition to pair them up.
+    Offsets are cut into buckets of ``2 ** bucket_bits`` per topic partition,
+    so every window holds at most one bucket: ``lead``/``lag`` within a
+    bucket find the gaps inside it, and a second window over only the
+    bucket edges (two rows per bucket) finds the gaps that cross buckets.
+    One shuffle of the three columns, no partition-sized task. Copies need
+    no distinct: a copy's neighbour is the same offset, which is no gap.
     """
-    offs = log.select("topic", "partition", "offset").distinct()
-    key = ["topic", "partition", "offset"]
-    succ = offs.select("topic", "partition", (F.col("offset") - F.lit(1)).alias("offset"))
-    pred = offs.select("topic", "partition", (F.col("offset") + F.lit(1)).alias("offset"))
-    bounds = log.groupBy("topic", "partition").agg(F.max("offset").alias("hi"), F.min("offset").alias("lo"))
-    # o stored, o + 1 missing, o below the maximum: a gap starts at o + 1.
-    starts = (
-        offs.join(succ, key, "left_anti")
-        .join(bounds, ["topic", "partition"])
-        .where(F.col("offset") < F.col("hi"))
-        .select("topic", "partition", (F.col("offset") + F.lit(1)).alias("at"), F.lit(0).alias("kind"))
+    bucket = F.shiftright(F.col("offset"), bucket_bits).alias("bucket")
+    rows = log.select("topic", "partition", "offset", bucket)
+    w = Window.partitionBy("topic", "partition", "bucket").orderBy("offset")
+    marked = rows.select(
+        "topic", "partition", "offset",
+        F.lead("offset").over(w).alias("nxt"), F.lag("offset").over(w).alias("prv"),
     )
-    # o stored, o - 1 missing, o above the minimum: a gap ends at o - 1.
-    ends = (
-        offs.join(pred, key, "left_anti")
-        .join(bounds, ["topic", "partition"])
-        .where(F.col("offset") > F.col("lo"))
-        .select("topic", "partition", (F.col("offset") - F.lit(1)).alias("at"), F.lit(1).alias("kind"))
+    after_gap = F.col("nxt") > F.col("offset") + F.lit(1)
+    # Gap starts and bucket edges only: as many rows as gaps plus two per bucket.
+    interesting = materialize(marked.where(after_gap | F.col("nxt").isNull() | F.col("prv").isNull()))
+    inner = interesting.where(after_gap).select(
+        "topic", "partition",
+        (F.col("offset") + F.lit(1)).alias("first_missing"), (F.col("nxt") - F.lit(1)).alias("last_missing"),
     )
-    w = Window.partitionBy("topic", "partition").orderBy("at", "kind")
-    edges = starts.unionByName(ends).withColumn("end_at", F.lead("at").over(w))
-    gaps = edges.where(F.col("kind") == 0).select(
-        "topic", "partition", F.col("at").alias("first_missing"), F.col("end_at").alias("last_missing")
+    # A bucket's last row sorts after its other edge rows at the same offset.
+    w_edges = Window.partitionBy("topic", "partition").orderBy("offset", F.col("nxt").isNull())
+    edges = interesting.where(F.col("nxt").isNull() | F.col("prv").isNull()).select(
+        "topic", "partition", "offset", "nxt", F.lead("offset").over(w_edges).alias("after")
     )
+    cross = edges.where(
+        F.col("nxt").isNull() & (F.col("after") > F.col("offset") + F.lit(1))
+    ).select(
+        "topic", "partition",
+        (F.col("offset") + F.lit(1)).alias("first_missing"), (F.col("after") - F.lit(1)).alias("last_missing"),
+    )
+    gaps = inner.unionByName(cross)
     return gaps.withColumn("missing", F.col("last_missing") - F.col("first_missing") + F.lit(1))
 
 

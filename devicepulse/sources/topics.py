@@ -71,7 +71,11 @@ class TopicLog:
 
         ``starting`` is 'earliest', 'latest' or a map from partition to
         offset. For Kafka a map must name every partition; use ``LATEST`` or
-        ``EARLIEST`` for partitions without a saved offset.
+        ``EARLIEST`` for partitions without a saved offset. On the Parquet
+        backend 'latest' is the end at the time of the call: a job that is
+        restarted from its checkpoint must pass the map it took at its first
+        start (``plans.pipeline.dau_stream_job`` saves it beside the
+        checkpoint), or rows stored while it was stopped would be skipped.
         """
         if self.backend == "kafka":
             reader = spark.readStream.format("kafka").options(**self.options)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from devicepulse.operators.offsets import (
@@ -87,11 +88,12 @@ def test_from_offsets_is_inclusive_and_defaults_to_earliest(spark):
     assert from_offsets(log, {0: 3}, default_start=None).count() == 3
 
 
-def test_offset_gaps_runs(spark):
-    offsets = [0, 1, 2, 5, 6, 9, 9, 10, 14]
-    log = spark.createDataFrame([("t", 0, o) for o in offsets] + [("t", 1, 3)], "topic string, partition int, offset bigint")
-    got = sorted(tuple(r) for r in offset_gaps(log).collect())
-    assert got == [("t", 0, 3, 4, 2), ("t", 0, 7, 8, 2), ("t", 0, 11, 13, 3)]
+@pytest.mark.parametrize("bits", [0, 1, 2, 3, 20])
+def test_offset_gaps_runs(spark, bits):
+    offsets = [0, 1, 2, 5, 6, 9, 9, 10, 14, 16, 16, 17]
+    log = spark.createDataFrame([("t", 0, o) for o in offsets] + [("t", 1, 3), ("t", 1, 3)], "topic string, partition int, offset bigint")
+    got = sorted(tuple(r) for r in offset_gaps(log, bucket_bits=bits).collect())
+    assert got == [("t", 0, 3, 4, 2), ("t", 0, 7, 8, 2), ("t", 0, 11, 13, 3), ("t", 0, 15, 15, 1)]
 
 
 def test_publish_keyed_laws(spark, scratch):
