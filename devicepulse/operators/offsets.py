@@ -123,7 +123,7 @@ def offset_gaps(log: DataFrame, bucket_bits: int = 20) -> DataFrame:
     return gaps.withColumn("missing", F.col("last_missing") - F.col("first_missing") + F.lit(1))
 
 
-def commit_offsets(ranges, commit_log_path: str, group_id: str) -> None:
+def commit_offsets(ranges, commit_log_path: str, group_id: str, last_seq: int | None = None) -> int | None:
     """Append one commit per partition of ``ranges`` to the commit log at ``commit_log_path``.
 
     ``ranges`` is a batch's ``offset_ranges`` DataFrame or the list from
@@ -133,20 +133,24 @@ def commit_offsets(ranges, commit_log_path: str, group_id: str) -> None:
     any consumer that commits explicitly. The highest commit_seq is kept in
     a one-row head beside the log (``_seq``, hidden from readers of the
     log), so a commit never scans the growing log; a log without a head is
-    scanned once.
+    scanned once. A caller committing batch after batch may pass the
+    ``last_seq`` this function returned, which skips reading the head.
+    Returns the highest commit_seq after the commit.
     """
     if isinstance(ranges, DataFrame):
         spark, ranges = ranges.sparkSession, collect_ranges(ranges)
     else:
         spark = SparkSession.getActiveSession()
     if not ranges:
-        return
+        return last_seq
     head_path = f"{commit_log_path.rstrip('/')}/_seq"
-    head = read_if_exists(spark, head_path, "commit_seq bigint")
-    if head is None:
-        head = read_if_exists(spark, commit_log_path, COMMIT_SCHEMA)
-    top = head.agg(F.max("commit_seq")).first()[0] if head is not None else None
-    base = int(top) if top is not None else 0
+    if last_seq is None:
+        head = read_if_exists(spark, head_path, "commit_seq bigint")
+        if head is None:
+            head = read_if_exists(spark, commit_log_path, COMMIT_SCHEMA)
+        top = head.agg(F.max("commit_seq")).first()[0] if head is not None else None
+        last_seq = int(top) if top is not None else 0
+    base = last_seq
     now = _dt.datetime.now(_dt.timezone.utc)
     rows = [
         (base + i + 1, topic, group_id, partition, until, now)
@@ -156,6 +160,7 @@ def commit_offsets(ranges, commit_log_path: str, group_id: str) -> None:
     spark.createDataFrame([(rows[-1][0],)], "commit_seq bigint").coalesce(1).write.mode("overwrite").parquet(
         head_path
     )
+    return rows[-1][0]
 
 
 def range_filter(ranges: list[tuple[str, int, int, int]]):

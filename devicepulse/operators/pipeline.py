@@ -21,9 +21,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from devicepulse.functions.events import activity_record_columns, decode_log, usable
+from devicepulse.functions.events import activity_record_columns, decode_log, event_date, usable
 from devicepulse.operators.dedup import ARRIVAL_ORDER, first_per_key
-from devicepulse.operators.offsets import collect_ranges, commit_offsets, offset_ranges, range_filter
+from devicepulse.operators.offsets import commit_offsets, range_filter
 from devicepulse.operators.quarantine import append_rejects
 from devicepulse.operators.tables import DAILY_COLUMNS, append_new
 
@@ -55,13 +55,16 @@ def process_batch(
     topic: str = "app_start",
     tz: str = "UTC",
     fail=None,
-) -> None:
-    """Run steps 1-5 on one batch of raw topic rows.
+    last_seq: int | None = None,
+) -> int | None:
+    """Run steps 1-5 on one batch of raw topic rows; return the last commit_seq written.
 
     The batch is decoded once into a narrow frame that keeps the raw key and
     value only for rejected messages; the quarantine, the first events and
-    the offset ranges all read it. It is persisted for the duration of the
-    batch (lost blocks are recomputed from the batch, never skipped).
+    one small aggregate (offset ranges and event days per partition) all
+    read it. It is persisted for the duration of the batch (lost blocks are
+    recomputed from the batch, never skipped). ``last_seq`` is the value a
+    previous call returned, when batches run back to back.
 
     ``fail`` is an optional hook called with a step name ('write' or
     'commit') before that step, used to test recovery.
@@ -73,14 +76,25 @@ def process_batch(
         {"key": F.when(rejected, F.col("key")), "value": F.when(rejected, F.col("value"))}
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        ranges = collect_ranges(offset_ranges(narrow))
-        within = range_filter(ranges)
-        append_rejects(narrow.where(rejected), paths.rejects, within)
+        usable_day = F.when(~rejected, event_date(F.col("ts"), tz))
+        summary = (
+            narrow.groupBy("topic", "partition")
+            .agg(
+                F.min("offset").alias("from_offset"),
+                (F.max("offset") + F.lit(1)).alias("until_offset"),
+                F.collect_set(usable_day).alias("days"),
+            )
+            .collect()
+        )
+        ranges = [(r["topic"], int(r["partition"]), int(r["from_offset"]), int(r["until_offset"])) for r in summary]
+        days = sorted({d for r in summary for d in r["days"]})
+        append_rejects(narrow.where(rejected), paths.rejects, range_filter(ranges))
         if fail:
             fail("write")
-        append_new(first_of_decoded(narrow.drop("key", "value"), tz), paths.daily, ["dt", "mid"], "index_dt")
+        firsts = first_of_decoded(narrow.drop("key", "value"), tz)
+        append_new(firsts, paths.daily, ["dt", "mid"], "index_dt", days=days)
         if fail:
             fail("commit")
-        commit_offsets(ranges, paths.commits, group_id)
+        return commit_offsets(ranges, paths.commits, group_id, last_seq)
     finally:
         narrow.unpersist()

@@ -89,22 +89,25 @@ def append_new(
     keys: Sequence[str] = ("dt", "mid"),
     partition_by: str = "index_dt",
     schema: str = DAILY_SCHEMA,
+    days: list[str] | None = None,
 ) -> None:
     """Append the rows whose ``keys`` the table at ``path`` does not hold yet.
 
-    The batch's rows are checkpointed first (one row per key, so small
-    next to the events they came from); the day list and the anti join
-    both read the checkpoint instead of recomputing the batch. The stored
-    keys are read only for the days present in the batch, a filter Parquet
-    applies to the data column.
+    The stored keys are read only for the days present in the batch
+    (``days``, the values of ``keys[0]``), a filter Parquet applies to the
+    data column. When the caller does not know the days, the rows are
+    checkpointed first (one row per key, small next to the events they came
+    from) and the days are read from the checkpoint, so the batch is not
+    computed twice.
     """
     spark = rows.sparkSession
-    shared_dir(spark)
-    rows = rows.checkpoint()
     stored = read_if_exists(spark, path, schema)
     fresh = rows
     if stored is not None:
-        days = batch_days(rows, keys[0])
+        if days is None:
+            shared_dir(spark)
+            rows = rows.checkpoint()
+            days = batch_days(rows, keys[0])
         if not days:
             return
         seen = stored.where(F.col(keys[0]).isin(days)).select(*keys)

@@ -75,12 +75,13 @@ def backfill_by_arrival_day(log: DataFrame, paths: DailyJobPaths, group_id: str
     days = sorted(
         r[0] for r in app.select(utc_day_of_timestamp(F.col("timestamp")).alias("d")).distinct().collect()
     )
+    last_seq = None
     for day in days:
         lo = _dt.datetime.fromisoformat(day).replace(tzinfo=_dt.timezone.utc)
         hi = lo + _dt.timedelta(days=1)
         # A range on the stored timestamp, which reaches the Parquet scan.
         run = app.where((F.col("timestamp") >= F.lit(lo)) & (F.col("timestamp") < F.lit(hi)))
-        process_batch(run, paths, group_id=group_id)
+        last_seq = process_batch(run, paths, group_id=group_id, last_seq=last_seq)
 
 
 def dau_backfill_batched(spark: SparkSession, tables: str, group_id: str = "dau_live") -> DataFrame:
