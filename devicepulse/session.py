@@ -24,19 +24,26 @@ def shared_dir(spark: SparkSession) -> str:
     path.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if path and not spark.sparkContext.getCheckpointDir():
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A Spark Connect session has no SparkContext; the server's setting rules.
+        if not path:
+            raise RuntimeError("spark.checkpoint.dir is not set on the server")
+        return path.rstrip("/")
+    if path and not sc.getCheckpointDir():
         # DataFrame.checkpoint() writes under the SparkContext's folder.
-        spark.sparkContext.setCheckpointDir(path)
+        sc.setCheckpointDir(path)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        path = sc.getCheckpointDir()
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
             )
         path = tempfile.mkdtemp(prefix="devicepulse-")
-        spark.sparkContext.setCheckpointDir(path)
-        path = spark.sparkContext.getCheckpointDir() or path
+        sc.setCheckpointDir(path)
+        path = sc.getCheckpointDir() or path
     return path.rstrip("/")
 
 
@@ -64,8 +71,13 @@ def spread_scan(df, keys=("partition", "offset")):
     deterministic, so a retried task sees the same rows without the sort a
     round-robin spread needs.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Without the RDD view (Spark Connect) the scan is left as it is.
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, *keys)
 
