@@ -160,7 +160,8 @@ FROM valid_start GROUP BY GROUPING SETS ((dt, ar, ch, vc), (dt, ar, ch), (dt, ar
 
 
 def dau_day_over_day_job(events: DataFrame) -> DataFrame:
-    daily = daily_counts(events.select("dt", "mid")).withColumn("d", as_date(F.col("dt")))
+    # One row per day, read three times: built once.
+    daily = materialize(daily_counts(events.select("dt", "mid")).withColumn("d", as_date(F.col("dt"))))
     prev = daily.select(F.date_add("d", 1).alias("d"), F.col("dau").alias("prev_dau"))
     week = daily.select(F.date_add("d", 7).alias("d"), F.col("dau").alias("week_dau"))
     out = daily.join(prev, "d", "left").join(week, "d", "left")

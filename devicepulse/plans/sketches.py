@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from devicepulse.functions.events import valid_events
 from devicepulse.operators.sketches import daily_sketches, estimate, window_estimates
-from devicepulse.session import read_log, read_table
+from devicepulse.session import materialize, read_log
 
 
 def _start_events(spark: SparkSession, tables: str) -> DataFrame:
@@ -41,7 +41,8 @@ def heavy_devices_job(log: DataFrame, share: float = 0.01) -> DataFrame:
     """
     ev = valid_events(log, topic=None)
     msgs = ev.groupBy("topic", "partition", "offset").agg(F.first("dt").alias("dt"), F.first("mid").alias("mid"))
-    counts = msgs.groupBy("dt", "mid").agg(F.count("*").alias("events_est"))
+    # Counts are read twice (totals and the filter): built once.
+    counts = materialize(msgs.groupBy("dt", "mid").agg(F.count("*").alias("events_est")))
     totals = counts.groupBy("dt").agg(F.sum("events_est").alias("n"))
     return (
         counts.join(totals, "dt")
