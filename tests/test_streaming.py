@@ -154,3 +154,29 @@ def test_group_scans_advance_independently(spark, tmp_path):
     assert as_multiset([(r.value,) for r in run1.union(run2).collect()]) == as_multiset(
         [(r.value,) for r in other.collect()]
     )
+
+
+def test_first_seen_publish_replay_publishes_once(spark, split_log, tmp_path):
+    import json
+
+    log = TopicLog("parquet", split_log)
+    sink = TopicLog("parquet", str(tmp_path / "out"))
+    failures = [FailOnce("commit", 1), FailOnce("commit", 2)]
+
+    def fail(step, batch_id):
+        for f in failures:
+            f(step, batch_id)
+
+    _run_with_restarts(
+        lambda: streams.first_seen_publish(
+            log.read_stream(spark, "app_start", "earliest", 1), sink, "firsts", str(tmp_path / "ck"), ONE_FILE, fail
+        )
+    )
+    assert all(f.fired for f in failures)
+    got = sink.read(spark, "firsts").collect()
+    pairs = [(r.key, json.loads(r.value)["dt"]) for r in got]
+    assert len(pairs) == len(set(pairs))
+    expected = {(r.mid, r.dt) for r in valid_events(log.read(spark)).select("mid", "dt").distinct().collect()}
+    assert set(pairs) == expected
+    coords = [(r.partition, r.offset) for r in got]
+    assert len(coords) == len(set(coords))
