@@ -50,19 +50,34 @@ def load_offsets(commits: DataFrame, topic: str, group_id: str) -> DataFrame:
     return latest_commits(mine).select("topic", "group_id", "partition", "next_offset")
 
 
-def rewinds(commits: DataFrame) -> DataFrame:
+def rewinds(commits: DataFrame, bucket_bits: int = 16) -> DataFrame:
     """Commits whose next_offset is below the previous commit of the same partition and group.
 
-    The window is per (topic, group, partition) over commit rows, which are
-    one per batch and partition: metadata, compacted by ``latest_commits``.
+    Commits are cut into buckets of ``2 ** bucket_bits`` commit_seq values,
+    so no window holds a partition's whole history: ``lag`` within a bucket
+    gives the previous commit of all but each bucket's first row, and a
+    second window over only the bucket edges (two rows per bucket) gives it
+    for those.
     """
-    w = Window.partitionBy("topic", "group_id", "partition").orderBy("commit_seq")
-    prev = commits.select(
-        "topic", "group_id", "partition", "commit_seq", "next_offset",
+    group = ["topic", "group_id", "partition"]
+    bucket = F.shiftright(F.col("commit_seq"), bucket_bits).alias("bucket")
+    w = Window.partitionBy(*group, "bucket").orderBy("commit_seq")
+    marked = commits.select(*group, "commit_seq", "next_offset", bucket).select(
+        *group, "commit_seq", "next_offset",
         F.lag("next_offset").over(w).alias("prev_offset"),
+        F.lag("commit_seq").over(w).alias("prev_seq"),
+        F.lead("commit_seq").over(w).alias("next_seq"),
     )
-    return prev.where(F.col("next_offset") < F.col("prev_offset")).select(
-        "topic", "group_id", "partition", "commit_seq", "prev_offset", "next_offset",
+    inside = marked.where(F.col("prev_seq").isNotNull()).select(*group, "commit_seq", "prev_offset", "next_offset")
+    edges = materialize(marked.where(F.col("prev_seq").isNull() | F.col("next_seq").isNull()))
+    w_edges = Window.partitionBy(*group).orderBy("commit_seq")
+    firsts = edges.select(
+        *group, "commit_seq", "next_offset", "prev_seq",
+        F.lag("next_offset").over(w_edges).alias("prev_offset"),
+    ).where(F.col("prev_seq").isNull())
+    both = inside.unionByName(firsts.select(*group, "commit_seq", "prev_offset", "next_offset"))
+    return both.where(F.col("next_offset") < F.col("prev_offset")).select(
+        *group, "commit_seq", "prev_offset", "next_offset",
         (F.col("prev_offset") - F.col("next_offset")).alias("replayed"),
     )
 

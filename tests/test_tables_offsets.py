@@ -159,3 +159,17 @@ def test_quarantine_holds_each_reject_once_and_replays_add_nothing(spark, scratc
         tables,
     )
     assert got == sorted(expected)
+
+
+@pytest.mark.parametrize("bits", [0, 1, 2, 16])
+def test_rewinds_across_buckets(spark, bits):
+    from devicepulse.operators.offsets import rewinds
+
+    # Made-up commit log: group g rewinds partition 0 at seq 3 and 6, partition 1 never.
+    rows = [
+        (1, "t", "g", 0, 10), (2, "t", "g", 1, 5), (3, "t", "g", 0, 4), (4, "t", "g", 0, 12),
+        (5, "t", "g", 1, 9), (6, "t", "g", 0, 11), (7, "t", "h", 0, 1), (9, "t", "g", 0, 30),
+    ]
+    df = spark.createDataFrame(rows, "commit_seq bigint, topic string, group_id string, partition int, next_offset bigint")
+    got = sorted(tuple(r) for r in rewinds(df, bucket_bits=bits).collect())
+    assert got == [("t", "g", 0, 3, 10, 4, 6), ("t", "g", 0, 6, 12, 11, 1)]
