@@ -144,9 +144,10 @@ def forest(codes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
             queue.extend(fresh.tolist())
             seen += len(fresh) + 1
             if 2 * seen > len(place):
-                rest = np.flatnonzero(root < 0)
-                index = GrayIndex(codes[rest])
-                place, seen = rest[index.order], 0
+                place, seen = np.flatnonzero(root < 0), 0
+                if len(place):
+                    index = GrayIndex(codes[place])
+                    place = place[index.order]
     child = np.flatnonzero(root != np.arange(len(root)))
     return child, root[child]
 
