@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devicepulse.llm.textblocks import BYTE_VALUE, LOWER, flat, map_slices, span_hashes, spans, with_key
+from devicepulse.session import shared_dir
 
 #: Bits of the table of the items' grams; at most so many numbers reach the Spark driver.
 TABLE_BITS = 22
@@ -154,6 +155,7 @@ def benchmark_hits(
     words. Items without words never occur, and equal items each count. Rows that repeat
     both key and text are one document; null keys are a key of their own. Other columns are not read.
     """
+    shared_dir(docs.sparkSession)  # where checkpoints go
     tests = items.select(F.col(item_key).cast("string").alias("item"), F.col(text).alias("text"))
     tests = tests.where(F.col("item").isNotNull() & F.col("text").isNotNull())
     shorter = kept_grams(tests, "text", gram, window, list(range(1, window)), None, True)

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devicepulse.llm.textblocks import BYTE_VALUE, LOWER, SPACE, flat, slices, span_hashes, spans
+from devicepulse.session import shared_dir
 
 UNITS, HEAD, CLASS_WORDS, RARE = 24, 1024, 32, 64
 WINDOW = 32
@@ -291,6 +292,7 @@ def score_texts(
     rows each count; null keys are kept. Other columns are not read.
     """
     parts = parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1
+    shared_dir(docs.sparkSession)  # where checkpoints go
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held"))
     dealt = rows.withColumn("part", F.pmod(F.coalesce("id", F.lit(0)), F.lit(parts)).cast("int")).groupBy("part")
     asked = dealt.applyInArrow(lambda g: count_words(g, parts), "to int, part int, words binary, counts binary")

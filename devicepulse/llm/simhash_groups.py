@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from devicepulse.llm.textblocks import map_slices, with_key
 from devicepulse.operators.identity import connected
+from devicepulse.session import shared_dir
 
 #: Largest number of fingerprints searched in one piece; larger files are cut into tiles.
 TILE = 200_000
@@ -177,6 +178,8 @@ def near_groups(codes: DataFrame, bits: int = 4, key: str = "doc_id") -> DataFra
     key in reach. Equal codes always link. A document with a null key keeps its row; its component
     is the smallest key that is not null, or null if there is none.
     """
+    shared_dir(codes.sparkSession)
+    codes = codes.select(key, "code").checkpoint()  # the texts are read once
     distinct = codes.groupBy("code").agg(F.min(key).alias("first")).checkpoint()
     filed = distinct.where(F.col("first").isNotNull()).select(
         "code",
