@@ -25,7 +25,9 @@ from devicepulse.llm.textblocks import flat, map_slices, mix, powers, span_hashe
 
 GRAM = 16
 #: Bytes of stretches whose suffixes are sorted together.
-SHARD_BYTES = 1 << 18
+SHARD_BYTES = 1 << 16
+#: Bytes of stretches whose shards are merged together; stretches under one gram are never parted.
+MERGE_BYTES = 1 << 18
 _A, _B = np.uint64(0x9FB21C651E98DF25), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -147,26 +149,21 @@ def stretches(texts: pa.Table, runs: pa.Table, width: int, parts: int) -> pa.Tab
 def suffix_order(data: np.ndarray, left: np.ndarray) -> np.ndarray:
     """Order of all suffixes of a shard; ``left`` is the bytes from each place to its stretch's end.
 
-    Doubles the compared length: 8 bytes, 16, 32 and so on. A stretch that ends comes first,
-    and of equal suffixes the one in front.
+    Compares 7 bytes first, then doubles the compared length. A stretch that ends comes first.
     """
-    n, length = len(data), 8
-    word = eights(data, n).byteswap()
-    cut = np.minimum(left, 8)
-    word = word >> (8 * (8 - cut)).astype(np.uint64) << (8 * (8 - cut)).astype(np.uint64)
-    order = np.lexsort((cut, word))
+    n, length = len(data), 7
+    room = np.minimum(left, 7).astype(np.uint64)
+    shift = np.uint64(8) * (np.uint64(8) - room)
+    word = eights(data, n).byteswap() >> shift << shift | room
     while True:
-        ahead = order + length
-        new = np.concatenate([[True], (word[order][1:] != word[order][:-1]) | (cut[order][1:] != cut[order][:-1])])
-        rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(new)
+        order = np.argsort(word)
+        new = np.concatenate([[True], word[order][1:] != word[order][:-1]])
         if new.all() or length >= left.max():
             return order
-        ahead = np.arange(n) + length
-        later = np.where(left > length, rank[np.minimum(ahead, n - 1)], 0)
-        word = (rank << 32 | later).view(np.uint64)
-        cut = np.zeros(n, np.int64)
-        order = np.argsort(word, kind="stable")
+        rank = np.empty(n, np.int64)
+        rank[order] = np.cumsum(new)
+        later = np.where(left > length, rank[np.minimum(np.arange(n) + length, n - 1)], 0)
+        word = rank << 32 | later
         length *= 2
 
 
@@ -180,23 +177,26 @@ def merged_intervals(pieces: list[bytes], width: int) -> tuple[np.ndarray, np.nd
     cuts = np.flatnonzero(np.diff(shard, prepend=-1, append=-1))
     # Each shard's suffixes in order, one shard after the other; row: where a suffix stands there.
     suffix = np.concatenate([suffix_order(data[a:b], left[a:b]) + a for a, b in zip(cuts, cuts[1:], strict=False)])
-    row = np.empty(len(data), np.int64)
+    row = np.empty(len(data), np.int32)
     row[suffix] = np.arange(len(data))
     opens = left[suffix] == np.repeat(size, size)[suffix]
     before = np.where(opens, 0, data[suffix - 1])  # the transform
     behind = np.where(opens, -1, row[suffix - 1])  # the row of the suffix one byte longer
     # One interval holds all suffixes by their first 0 bytes; each round puts one more byte in front.
-    byte, held, block = data[suffix], np.arange(len(data)), np.zeros(len(data), np.int64)
+    byte, held, block = data[suffix], np.arange(len(data), dtype=np.int32), np.zeros(len(data), np.int32)
     for _ in range(width):
         order = np.argsort(byte, kind="stable")
         byte, held, block = byte[order], held[order], block[order]
-        new = np.concatenate([[True], (byte[1:] != byte[:-1]) | (block[1:] != block[:-1])])[: len(held)]
-        block = np.cumsum(new)
-        more = np.bincount(block, minlength=1)[block] > 1
-        held, block = held[more], block[more]
+        new = np.ones(len(held) + 1, bool)
+        new[1:-1] = (byte[1:] != byte[:-1]) | (block[1:] != block[:-1])
+        block = np.cumsum(new[:-1], dtype=np.int32)
+        alone = new[:-1] & new[1:]
+        if alone.any():
+            held, block = held[~alone], block[~alone]
         found = held, block
-        on = behind[held] >= 0
-        byte, held, block = before[held[on]], behind[held[on]], block[on]
+        longer = behind[held]
+        on = longer >= 0
+        byte, held, block = before[held[on]], longer[on], block[on]
     held, block = found
     return suffix[held], block
 
@@ -215,15 +215,20 @@ def settle_stretches(group: pa.Table, width: int, parts: int) -> pa.Table:
         out.append((ids[copy], start[copy], size[copy] - width + 1))
         # Of different stretches, those under one gram can still share windows.
         k = np.flatnonzero(~copy)
-        k = k[several(gram[k], k)] if len(k) else k
-        if len(k):
-            at, block = merged_intervals(group["bytes"].take(pa.array(k)).to_pylist(), width)
-            ends = np.cumsum(size[k])
-            piece = np.searchsorted(ends, at, "right")
-            begin = start[k][piece] + at - (ends[piece] - size[k][piece])
+        k = k[several(gram[k], k)]
+        k = k[np.argsort(gram[k], kind="stable")]
+        filed = np.concatenate([[0], np.cumsum(gram[k][1:] != gram[k][:-1])])[: len(k)]
+        begun = np.concatenate([[0], np.cumsum(size[k])])[np.searchsorted(filed, filed)]
+        cuts = np.flatnonzero(np.diff(begun // MERGE_BYTES, prepend=-1, append=-1)) if len(k) else k
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            m = k[a:b]
+            at, block = merged_intervals(group["bytes"].take(pa.array(m)).to_pylist(), width)
             if len(at):
-                later = repeats(block, (place[k][piece] >> 32) << 32 | begin)
-                out.append((ids[k][piece][later], begin[later], np.ones(later.sum(), np.int64)))
+                ends = np.cumsum(size[m])
+                piece = np.searchsorted(ends, at, "right")
+                begin = start[m][piece] + at - (ends[piece] - size[m][piece])
+                later = repeats(block, (place[m][piece] >> 32) << 32 | begin)
+                out.append((ids[m][piece][later], begin[later], np.ones(later.sum(), np.int64)))
     return packed_runs(*(np.concatenate(c).astype(np.int64) for c in zip(*out, strict=True)), parts)
 
 
