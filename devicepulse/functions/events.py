@@ -31,7 +31,12 @@ EVENT_SCHEMA = (
 # Second, flat reading used only for rows the first one flags as corrupt:
 # it tells a broken document from one whose ``common`` is not an object.
 FLAT_SCHEMA = "ts string, _corrupt_record string"
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 # Epoch milliseconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59.999Z.
 MIN_EPOCH_MS = -62135596800000
@@ -49,6 +54,17 @@ def is_json_object_text(value: Column) -> Column:
     return value.rlike(r"^[ \t\r\n]*\{")
 
 
+def has_trailing_text(value: Column) -> Column:
+    """True when something follows the object that the text starts with.
+
+    A parser stops at the object's end. So where a closing brace is followed by anything but the signs that
+    go on within a document, or the text does not end in a brace, the text is read once more as part of an array.
+    """
+    suspect = value.rlike(r"\}[ \t\r\n]*[^ \t\r\n,\]}]") | ~value.rlike(r"\}[ \t\r\n]*\z")
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]"))) == 2
+    return F.when(suspect, ~F.coalesce(alone, F.lit(False))).otherwise(F.lit(False))
+
+
 def decode_value(value: Column, extra: tuple[str, ...] = ()) -> Column:
     """Parse a message value into a struct of mid, uid, ar, ch, vc, ts and reject_reason.
 
@@ -67,10 +83,11 @@ def decode_value(value: Column, extra: tuple[str, ...] = ()) -> Column:
         value.isNull()
         | parsed.isNull()
         | ~is_json_object_text(value)
+        | has_trailing_text(value)
         | F.when(corrupt, flat["_corrupt_record"].isNotNull()).otherwise(F.lit(False))
     )
     ts_text = F.when(corrupt, flat["ts"]).otherwise(parsed["ts"])
-    ts_num = F.when(ts_text.rlike(r"^-?[0-9]+$"), ts_text.try_cast("bigint"))
+    ts_num = F.when(ts_text.rlike(r"^-?[0-9]+\z"), ts_text.try_cast("bigint"))
     ts_ok = ts_num.isNotNull() & ts_num.between(MIN_EPOCH_MS, MAX_EPOCH_MS)
     # A corrupt flag on a well-formed object means ``common`` is not an object.
     common = F.when(corrupt, F.lit(None)).otherwise(parsed["common"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # ISO-8601 with an explicit offset; rendered in UTC so the text names the
 # instant whatever the session zone is.
-ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
+ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 JSON_WRITE_OPTIONS = {
     "ignoreNullFields": "false",
     "timestampFormat": ISO_TIMESTAMP,

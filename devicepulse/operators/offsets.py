@@ -145,12 +145,12 @@ def commit_offsets(ranges, commit_log_path: str, group_id: str, last_seq: int |
     ``collect_ranges``: one row per topic partition, so the commit rows are
     built on the driver and written as one small file. Partitions absent
     from the batch keep their saved offsets; nothing stops a rewind, as with
-    any consumer that commits explicitly. The highest commit_seq is kept in
-    a one-row head beside the log (``_seq``, hidden from readers of the
-    log), so a commit never scans the growing log; a log without a head is
-    scanned once. A caller committing batch after batch may pass the
-    ``last_seq`` this function returned, which skips reading the head.
-    Returns the highest commit_seq after the commit.
+    any consumer that commits explicitly. A one-row head beside the log
+    (``_seq``, hidden from readers of the log) or ``last_seq``, as this function
+    returned it before, gives a lower bound of the highest commit_seq. Rows of
+    the log at or above it are read as well, since other writers may have
+    committed, or a crash may have kept the head from being written; file
+    statistics skip the rest. Returns the highest commit_seq after the commit.
     """
     if isinstance(ranges, DataFrame):
         spark, ranges = ranges.sparkSession, collect_ranges(ranges)
@@ -161,10 +161,10 @@ def commit_offsets(ranges, commit_log_path: str, group_id: str, last_seq: int |
     head_path = f"{commit_log_path.rstrip('/')}/_seq"
     if last_seq is None:
         head = read_if_exists(spark, head_path, "commit_seq bigint")
-        if head is None:
-            head = read_if_exists(spark, commit_log_path, COMMIT_SCHEMA)
-        top = head.agg(F.max("commit_seq")).first()[0] if head is not None else None
-        last_seq = int(top) if top is not None else 0
+        last_seq = (head.agg(F.max("commit_seq")).first()[0] if head is not None else None) or 0
+    log = read_if_exists(spark, commit_log_path, COMMIT_SCHEMA)
+    if log is not None:
+        last_seq = max(last_seq, log.where(F.col("commit_seq") >= last_seq).agg(F.max("commit_seq")).first()[0] or 0)
     base = last_seq
     now = _dt.datetime.now(_dt.timezone.utc)
     rows = [
@@ -179,20 +179,14 @@ def commit_offsets(ranges, commit_log_path: str, group_id: str, last_seq: int |
 
 
 def range_filter(ranges: list[tuple[str, int, int, int]]):
-    """A filter keeping rows inside a batch's offset ranges (topic, partition, from, until).
+    """A filter that keeps every row a batch's ranges (topic, partition, from, until) could hold.
 
-    One condition per topic partition of the batch: Parquet can skip row
-    groups whose offset statistics fall outside, so a replay check reads only
-    the part of a growing table the batch could have written.
+    Two comparisons whatever the number of partitions: Parquet skips row groups whose offsets lie
+    outside. It also lets rows of other partitions through, so an exact check must follow.
     """
-    cond = F.lit(False)
-    for topic, partition, lo, hi in ranges:
-        cond = cond | (
-            (F.col("topic") == F.lit(topic))
-            & (F.col("partition") == F.lit(partition))
-            & F.col("offset").between(F.lit(lo), F.lit(hi - 1))
-        )
-    return cond
+    if not ranges:
+        return F.lit(False)
+    return F.col("offset").between(F.lit(min(r[2] for r in ranges)), F.lit(max(r[3] for r in ranges) - 1))
 
 
 def collect_ranges(ranges: DataFrame) -> list[tuple[str, int, int, int]]:

@@ -18,8 +18,8 @@ LG_K = 14
 
 
 def daily_sketches(pairs: DataFrame, lg_k: int = LG_K) -> DataFrame:
-    """One HLL sketch of distinct ``mid`` per ``dt``."""
-    return pairs.groupBy("dt").agg(F.hll_sketch_agg("mid", lg_k).alias("sketch"))
+    """One HLL sketch of distinct ``mid`` per ``dt``. Hashed, since a sketch leaves out empty strings."""
+    return pairs.groupBy("dt").agg(F.hll_sketch_agg(F.xxhash64("mid"), lg_k).alias("sketch"))
 
 
 def estimate(sketch_col: str = "sketch"):

@@ -46,10 +46,12 @@ def upsert(
     partition_by: str = "index_dt",
     schema: str = DAILY_SCHEMA,
 ) -> None:
-    """Write ``batch`` so that each key keeps one whole row: the batch's last by ``order_by``.
+    """Write ``batch`` so that each key keeps one whole row: the last by ``order_by``, stored or new.
+
+    A new row wins a tie with the stored one.
 
     Stored rows of other keys stay; days not in the batch are not rewritten.
-    Writing the same batch again, or an empty batch, changes nothing.
+    Writing any earlier batch again, or an empty batch, changes nothing.
     """
     keys = list(keys)
     columns = batch.columns
@@ -64,7 +66,9 @@ def upsert(
         merged = latest
     else:
         touched = stored.where(F.col(partition_by).isin(days))
-        merged = touched.join(latest.select(*keys), keys, "left_anti").unionByName(latest)
+        both = touched.withColumn("_new", F.lit(0)).unionByName(latest.withColumn("_new", F.lit(1)))
+        rest = [c for c in columns if c not in keys]
+        merged = first_per_key(both, keys, [*order_by, "_new"], rest, last=True).select(*columns)
     # Rows stay spread over the tasks of the merge, so a large day is
     # written in parallel rather than by one task.
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(

@@ -143,13 +143,12 @@ FROM l GROUP BY arrival_dt
 
 def late_events_job(log: DataFrame, lateness_hours: int = 48) -> DataFrame:
     ev = valid_events(log)
-    msgs = ev.groupBy("partition", "offset").agg(
-        *[F.first(c).alias(c) for c in ("mid", "dt", "ts", "timestamp")]
-    )
+    # Copies are equal in every column.
+    msgs = ev.select("partition", "offset", "mid", "dt", "ts", "timestamp").distinct()
     day_end_ms = (F.floor(F.col("ts") / F.lit(MS_PER_DAY)) + F.lit(1)) * F.lit(MS_PER_DAY)
     deadline = day_end_ms + F.lit(lateness_hours * 3600000)
     late_by = F.unix_millis("timestamp") - deadline
-    return msgs.where(late_by > 0).select(
+    return msgs.where(F.unix_micros("timestamp") > deadline * F.lit(1000)).select(
         "partition", "offset", "mid", "dt", "ts", F.col("timestamp").alias("arrival"),
         late_by.cast("bigint").alias("late_by_ms"),
     )

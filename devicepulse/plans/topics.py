@@ -201,7 +201,7 @@ def stream_dau_running_count(spark: SparkSession, tables: str) -> DataFrame:
     base = run_dir(spark, "dau-running")
     stream = archived_log(tables).read_stream(spark, "app_start", "earliest")
     streams.dau_running_count(stream, f"{base}/counts", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/counts/totals").select("dt", F.col("dau").cast("bigint"))
+    return streams.running_count(spark, f"{base}/counts")
 
 
 def stream_event_counts_hourly(spark: SparkSession, tables: str) -> DataFrame:

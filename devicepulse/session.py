@@ -61,30 +61,9 @@ def read_table(spark: SparkSession, sf_dir: str, name: str):
     return spark.read.parquet(table_path(sf_dir, name))
 
 
-def spread_scan(df, keys=("partition", "offset")):
-    """Hash-spread a scan that yields fewer splits than the session has cores.
-
-    Parsing JSON is CPU work per row; a table stored as a few large row
-    groups would otherwise be parsed by a few tasks. A large input already
-    has many splits and is returned unchanged, so no shuffle is added where
-    the scan is parallel on its own. Hashing on the message coordinates is
-    deterministic, so a retried task sees the same rows without the sort a
-    round-robin spread needs.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Without the RDD view (Spark Connect) the scan is left as it is.
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(cores, *keys)
-
-
 def read_log(spark: SparkSession, sf_dir: str, name: str = "activity_log"):
-    """The topic log table of a folder, spread for parsing when its scan is narrow."""
-    return spread_scan(read_table(spark, sf_dir, name))
+    """The topic log table of a folder."""
+    return read_table(spark, sf_dir, name)
 
 
 def materialize(df):

@@ -116,7 +116,7 @@ def test_running_count_equals_batch_count(spark, split_log, tmp_path):
     log = TopicLog("parquet", split_log)
     out, ck = str(tmp_path / "counts"), str(tmp_path / "ck")
     streams.dau_running_count(log.read_stream(spark, "app_start", "earliest", 1), out, ck, ONE_FILE)
-    got = {r.dt: r.dau for r in spark.read.parquet(f"{out}/totals").collect()}
+    got = {r.dt: r.dau for r in streams.running_count(spark, out).collect()}
     exact = valid_events(log.read(spark)).groupBy("dt").agg(F.count_distinct("mid").alias("n")).collect()
     assert got == {r.dt: r.n for r in exact}
 
