@@ -27,6 +27,8 @@ from devicepulse.session import shared_dir
 
 UNITS, HEAD, CLASS_WORDS, RARE = 24, 1024, 32, 64
 WINDOW = 32
+#: In training, a longer text is learned as several side by side.
+STREAM = 1024
 CLASSES = HEAD // CLASS_WORDS + RARE
 #: The token after each text's last word.
 END = np.uint64(0x454E44 << 8)
@@ -143,6 +145,8 @@ class Network:
 
     def learn(self, ids: np.ndarray, first: np.ndarray, pace: float, memory: dict) -> None:
         """Train on texts side by side, window by window."""
+        within = np.arange(len(ids)) - np.repeat(first[:-1], np.diff(first))
+        first = np.append(np.flatnonzero(within % STREAM == 0), len(ids))
         size = np.diff(first)
         order = np.argsort(-size, kind="stable")
         begin, size = first[:-1][order], size[order]
@@ -238,7 +242,7 @@ def train(rows: DataFrame, network: Network, share: int, rounds: int, pace: floa
     return network
 
 
-COUNTS = "part int, word long, count long, distinct long, words binary, counts binary"
+COUNTS = "part int, words binary, counts binary"
 
 
 def count_words(group: pa.Table, parts: int) -> pa.Table:
@@ -267,15 +271,30 @@ def total_words(group: pa.Table) -> pa.Table:
     names, count = tally(word, np.frombuffer(b"".join(group["counts"].to_pylist()), np.int32))
     rows = []
     for part, w in zip(group["part"].to_pylist(), asked, strict=True):
-        rows.append((part, None, None, None, w, count[np.searchsorted(names, np.frombuffer(w, np.uint64))].tobytes()))
-    for k in np.argsort(-count, kind="stable")[:HEAD].tolist():
-        rows.append((-1, int(names[k : k + 1].view(np.int64)[0]), int(count[k]), None, None, None))
+        rows.append((part, w, count[np.searchsorted(names, np.frombuffer(w, np.uint64))].tobytes()))
+    top = np.lexsort((names, -count))[:HEAD]
+    rows.append((-1, names[top].tobytes(), count[top].tobytes()))
     group_of = (names & np.uint64(RARE - 1)).astype(np.int64)
     tokens_of, words_of = np.bincount(group_of, count, RARE), np.bincount(group_of, count > 0, RARE)
-    rows += [(-2, g, int(tokens_of[g]), int(words_of[g]), None, None) for g in range(RARE)]
-    kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
-    columns = zip(*rows, strict=True)
-    return pa.table({n.split()[0]: pa.array(c, k) for n, c, k in zip(COUNTS.split(", "), columns, kinds, strict=True)})
+    rows.append((-2, None, np.concatenate([tokens_of, words_of]).astype(np.int64).tobytes()))
+    kinds = [pa.int32(), pa.binary(), pa.binary()]
+    return pa.table({n: pa.array(c, k) for n, c, k in zip(["part", "words", "counts"], zip(*rows, strict=True), kinds, strict=True)})
+
+
+def most_frequent(group: pa.Table) -> pa.Table:
+    """The HEAD most frequent words of several ranges, and the sums by class over them."""
+    part, words, counts = (group[c].to_pylist() for c in ("part", "words", "counts"))
+    read = lambda column, kind, of: np.frombuffer(b"".join([x for x, p in zip(column, part, strict=True) if p == of]), kind)
+    names, count = read(words, np.uint64, -1), read(counts, np.int64, -1)
+    top = np.lexsort((names, -count))[:HEAD]
+    sums = read(counts, np.int64, -2).reshape(-1, 2 * RARE).sum(0)
+    return pa.table(
+        {
+            "words": pa.array([names[top].tobytes()], pa.binary()),
+            "counts": pa.array([count[top].tobytes()], pa.binary()),
+            "sums": pa.array([sums.tobytes()], pa.binary()),
+        }
+    )
 
 
 def score_texts(
@@ -297,14 +316,21 @@ def score_texts(
     dealt = rows.withColumn("part", F.pmod(F.coalesce("id", F.lit(0)), F.lit(parts)).cast("int")).groupBy("part")
     asked = dealt.applyInArrow(lambda g: count_words(g, parts), "to int, part int, words binary, counts binary")
     counts = asked.groupBy("to").applyInArrow(total_words, COUNTS).checkpoint()
-    top = counts.where("part = -1 AND count > 0").orderBy(F.desc("count"), "word").limit(HEAD).select("word", "count").collect()
-    sums = counts.where("part = -2").groupBy("word").agg(F.sum("count").alias("n"), F.sum("distinct").alias("v")).collect()
-    rare_tokens, rare_words = np.zeros(RARE), np.zeros(RARE)
-    for r in sums:
-        rare_tokens[r.word], rare_words[r.word] = r.n, r.v
+    # Ranges are merged in 16 piles, so that the Spark driver gets 16 rows whatever their number.
+    piles = (
+        counts.where("part < 0")
+        .groupBy(F.pmod(F.spark_partition_id(), F.lit(16)).alias("pile"))
+        .applyInArrow(most_frequent, "words binary, counts binary, sums binary")
+        .collect()
+    )
+    words = np.frombuffer(b"".join(p.words for p in piles), np.uint64)
+    frequent = np.frombuffer(b"".join(p["counts"] for p in piles), np.int64)
+    best = np.lexsort((words, -frequent))[:HEAD]
+    best = best[frequent[best] > 0]
+    words, frequent = words[best], frequent[best]
+    sums = sum((np.frombuffer(p["sums"], np.int64) for p in piles), np.zeros(2 * RARE, np.int64))
+    rare_tokens, rare_words = sums[:RARE].astype(float), sums[RARE:].astype(float)
     n, v = int(rare_tokens.sum()), int(rare_words.sum())
-    words = np.array([r.word for r in top], np.int64).view(np.uint64)
-    frequent = np.array([r["count"] for r in top], np.int64)
     group_of = (words & np.uint64(RARE - 1)).astype(np.int64)
     rare_tokens -= np.bincount(group_of, frequent, RARE)
     rare_words -= np.bincount(group_of, minlength=RARE)

@@ -85,10 +85,10 @@ def edited_likeness(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     cuts = F.array(*[F.lit(c) for c in sorted(set(cuts or []))]).cast("array<bigint>")
     place = F.when(F.col("id").isNull(), -1).otherwise(F.size(F.filter(cuts, lambda c: c <= F.col("id"))))
     rows = rows.withColumn("range", place)
-    # One row for each range.
+    # One row for each range: few enough to broadcast, whatever the number of texts.
     firsts = rows.groupBy("range").agg(F.max("id").alias("first")).withColumnRenamed("range", "of")
     tops = (
-        rows.join(firsts, (F.col("range") == F.col("of")) & F.col("id").eqNullSafe(F.col("first")))
+        rows.join(F.broadcast(firsts), (F.col("range") == F.col("of")) & F.col("id").eqNullSafe(F.col("first")))
         .groupBy("range")
         .agg(F.max("text").alias("top"))
     )
