@@ -58,9 +58,14 @@ def has_trailing_text(value: Column) -> Column:
     """True when something follows the object that the text starts with.
 
     A parser stops at the object's end. So where a closing brace is followed by anything but the signs that
-    go on within a document, or the text does not end in a brace, the text is read once more as part of an array.
+    go on within a document, the text does not end in a brace, or opening and closing braces differ in
+    number, the text is read once more as part of an array.
     """
-    suspect = value.rlike(r"\}[ \t\r\n]*[^ \t\r\n,\]}]") | ~value.rlike(r"\}[ \t\r\n]*\z")
+    suspect = (
+        value.rlike(r"\}[ \t\r\n]*[^ \t\r\n,\]}]")
+        | ~value.rlike(r"\}[ \t\r\n]*\z")
+        | (F.length(F.translate(value, "{", "")) != F.length(F.translate(value, "}", "")))
+    )
     alone = F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]"))) == 2
     return F.when(suspect, ~F.coalesce(alone, F.lit(False))).otherwise(F.lit(False))
 

@@ -56,6 +56,8 @@ def process_batch(
     tz: str = "UTC",
     fail=None,
     last_seq: int | None = None,
+    strict: bool = False,
+    processing_date: str | None = None,
 ) -> int | None:
     """Run steps 1-5 on one batch of raw topic rows; return the last commit_seq written.
 
@@ -66,6 +68,10 @@ def process_batch(
     recomputed from the batch, never skipped). ``last_seq`` is the value a
     previous call returned, when batches run back to back.
 
+    With ``strict``, a batch that holds a message which cannot be used fails
+    before anything is written. ``processing_date`` files the batch's rows
+    under that day instead of their event days.
+
     ``fail`` is an optional hook called with a step name ('write' or
     'commit') before that step, used to test recovery.
     """
@@ -83,15 +89,20 @@ def process_batch(
                 F.min("offset").alias("from_offset"),
                 (F.max("offset") + F.lit(1)).alias("until_offset"),
                 F.collect_set(usable_day).alias("days"),
+                F.count_if(rejected).alias("rejects"),
             )
             .collect()
         )
         ranges = [(r["topic"], int(r["partition"]), int(r["from_offset"]), int(r["until_offset"])) for r in summary]
         days = sorted({d for r in summary for d in r["days"]})
+        if strict and (bad := sum(r["rejects"] for r in summary)):
+            raise ValueError(f"{bad} messages of {topic} cannot be used")
         append_rejects(narrow.where(rejected), paths.rejects, range_filter(ranges))
         if fail:
             fail("write")
         firsts = first_of_decoded(narrow.drop("key", "value"), tz)
+        if processing_date:
+            firsts = firsts.withColumn("index_dt", F.lit(processing_date))
         append_new(firsts, paths.daily, ["dt", "mid"], "index_dt", days=days)
         if fail:
             fail("commit")

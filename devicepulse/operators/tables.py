@@ -3,6 +3,7 @@
 * ``upsert``       -- a repeated key replaces the whole stored row; last write wins.
 * ``write_daily``  -- route activity records to one folder per day.
 * ``append_new``   -- append only rows whose key the table does not hold yet.
+* ``keep_earliest`` -- repair days in which a key stands more than once.
 
 Only the days present in a batch are read and rewritten (dynamic partition
 overwrite); other days' files are never touched, and an empty batch writes
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devicepulse.operators.dedup import first_per_key
@@ -76,6 +77,32 @@ def upsert(
     ).parquet(path)
 
 
+def keep_earliest(
+    spark: SparkSession,
+    path: str,
+    keys: Sequence[str] = ("index_dt", "mid"),
+    order_by: Sequence[str] = ("ts",),
+    partition_by: str = "index_dt",
+    schema: str = DAILY_SCHEMA,
+) -> list[str]:
+    """Repair a daily table in place: keep the first whole row of each key; return the days rewritten.
+
+    Only days that hold a repeated key are rewritten.
+    """
+    keys = list(keys)
+    stored = spark.read.schema(schema).parquet(path)
+    repeated = stored.groupBy(*keys).count().where("count > 1")
+    days = [r[0] for r in repeated.select(partition_by).distinct().collect()]
+    if days:
+        day = F.col(partition_by)
+        touched = stored.where(day.isin([d for d in days if d is not None]) | (day.isNull() & F.lit(None in days)))
+        first = first_per_key(touched, keys, order_by, [c for c in stored.columns if c not in keys])
+        first.select(*stored.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            partition_by
+        ).parquet(path)
+    return days
+
+
 def route_daily(records: DataFrame, processing_date: str | None = None) -> DataFrame:
     """Add ``index_dt``: the record's event day, or one given processing date for all."""
     index = F.col("dt") if processing_date is None else F.lit(processing_date)

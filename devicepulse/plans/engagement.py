@@ -21,7 +21,8 @@ def _messages(log: DataFrame, topic: str, payload: str, fields: dict[str, str])
     ev = valid_events(log, topic=topic, keep=("topic", "partition", "offset", "timestamp"), extra=(payload,))
     cols = {name: F.get_json_object(F.col(payload), f"$.{path}") for name, path in fields.items()}
     picked = ev.select(*MESSAGE, "dt", "mid", "vc", *[c.alias(n) for n, c in cols.items()])
-    return picked.dropDuplicates(MESSAGE)
+    # Copies of a message are equal in every column.
+    return picked.distinct()
 
 
 def page_views_daily_job(log: DataFrame) -> DataFrame:

@@ -326,8 +326,7 @@ FROM c GROUP BY dt
 
 def _distinct_messages(events: DataFrame, columns: list[str], key=("partition", "offset")) -> DataFrame:
     """One row per stored message: copies share every value, so any copy is the message."""
-    key = list(key)
-    return events.groupBy(*key).agg(*[F.first(c).alias(c) for c in columns])
+    return events.select(*key, *columns).distinct()
 
 
 def device_activity_summary_job(events: DataFrame) -> DataFrame:

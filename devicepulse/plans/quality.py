@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from devicepulse.functions.events import MS_PER_DAY, decode_log, valid_events
+from devicepulse.functions.events import (
+    JSON_OPTIONS,
+    MS_PER_DAY,
+    decode_log,
+    has_trailing_text,
+    is_json_object_text,
+    valid_events,
+)
+from devicepulse.functions.jsonrows import object_fields
 from devicepulse.plans.reference_sql import with_events
 from devicepulse.session import read_log
 
@@ -83,21 +91,22 @@ FROM activity_log GROUP BY ALL
 
 
 def json_field_profile_job(log: DataFrame) -> DataFrame:
-    # A variant keeps each field's JSON type, so a JSON null is told apart
-    # from an absent field; only documents that are objects are profiled.
-    as_map = "map<string,variant>"
-    doc = F.try_variant_get(F.try_parse_json(F.col("value")), "$", as_map)
-    objects = log.where(F.col("value").rlike(r"^[ \t\r\n]*\{")).select("topic", doc.alias("doc"))
-    top = objects.select("topic", F.explode("doc").alias("key", "val"))
-    fields = top.select("topic", F.col("key").alias("path"), F.is_variant_null("val").alias("is_null"))
-    common = top.where(F.col("key") == F.lit("common")).select(
-        "topic", F.explode(F.try_variant_get("val", "$", as_map)).alias("key", "val")
-    )
-    inner = common.select(
-        "topic", F.concat(F.lit("common."), F.col("key")).alias("path"), F.is_variant_null("val").alias("is_null")
+    # Read as a map of texts, a JSON null is null and any other value is not.
+    value, as_map = F.col("value"), "map<string,string>"
+    whole = is_json_object_text(value) & ~has_trailing_text(value)
+    top = F.from_json(value, as_map, JSON_OPTIONS)
+    # Null where ``common`` is not an object.
+    common = F.from_json(value, f"common {as_map}", JSON_OPTIONS)["common"]
+    docs = log.where(whole).select("topic", top.alias("top"), common.alias("common")).where(F.col("top").isNotNull())
+    inner = F.transform(
+        object_fields(F.col("common")),
+        lambda e: F.struct(F.concat(F.lit("common."), e["key"]).alias("key"), e["value"].alias("value")),
     )
-    return fields.unionByName(inner).groupBy("topic", "path").agg(
-        F.count("*").alias("rows"), F.count(F.when(F.col("is_null"), 1)).alias("nulls")
+    fields = F.concat(object_fields(F.col("top")), F.coalesce(inner, F.array()))
+    return (
+        docs.select("topic", F.inline(fields).alias("path", "value"))
+        .groupBy("topic", "path")
+        .agg(F.count("*").alias("rows"), F.count(F.when(F.col("value").isNull(), 1)).alias("nulls"))
     )
 
 

@@ -40,7 +40,7 @@ def heavy_devices_job(log: DataFrame, share: float = 0.01) -> DataFrame:
     exact; the day totals are one row per day.
     """
     ev = valid_events(log, topic=None)
-    msgs = ev.groupBy("topic", "partition", "offset").agg(F.first("dt").alias("dt"), F.first("mid").alias("mid"))
+    msgs = ev.select("topic", "partition", "offset", "dt", "mid").distinct()
     # Counts are read twice (totals and the filter): built once.
     counts = materialize(msgs.groupBy("dt", "mid").agg(F.count("*").alias("events_est")))
     totals = counts.groupBy("dt").agg(F.sum("events_est").alias("n"))

@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devicepulse.functions.events import valid_events
-from devicepulse.operators.dedup import first_per_key
+from devicepulse.operators.tables import DAILY_COLUMNS, keep_earliest, read_daily
 from devicepulse.plans.reference_sql import with_events
-from devicepulse.session import materialize, read_log, read_table
-
-DAILY_COLUMNS = ["mid", "uid", "ar", "ch", "vc", "dt", "hour", "mi", "ts", "index_dt"]
+from devicepulse.session import materialize, read_log, read_table, run_dir
 
 
 def seen_state_rebuild_job(daily: DataFrame) -> DataFrame:
@@ -72,15 +70,12 @@ WHERE f.first_at + INTERVAL 24 HOUR > TIMESTAMPTZ '2024-03-03 12:00:00+00'
 """
 
 
-def daily_table_dedup_job(daily: DataFrame) -> DataFrame:
-    cols = [c for c in DAILY_COLUMNS if c not in ("index_dt", "mid")]
-    first = first_per_key(daily, ["index_dt", "mid"], ["ts"], cols)
-    return first.select(*DAILY_COLUMNS)
-
-
 def daily_table_dedup(spark: SparkSession, tables: str) -> DataFrame:
-    """The daily table with one row per (index_dt, mid), keeping the earliest event."""
-    return daily_table_dedup_job(read_table(spark, tables, "daily_activity"))
+    """Repair a copy of the daily table: one row per (index_dt, mid), the earliest event; return the table."""
+    path = run_dir(spark, "daily-dedup") + "/daily_activity"
+    read_table(spark, tables, "daily_activity").select(*DAILY_COLUMNS).write.partitionBy("index_dt").parquet(path)
+    keep_earliest(spark, path)
+    return read_daily(spark, path).select(*DAILY_COLUMNS)
 
 
 def daily_table_reconcile_job(log_events: DataFrame, daily: DataFrame) -> DataFrame:

@@ -19,11 +19,12 @@ import json
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from devicepulse.operators.offsets import from_offsets, log_end
 from devicepulse.operators.quarantine import read_if_exists
+from devicepulse.session import materialize
 
 LOG_SCHEMA = (
     "key string, value string, topic string, partition int, offset bigint, "
@@ -31,9 +32,11 @@ LOG_SCHEMA = (
 )
 LOG_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 SCAN_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
-# One-row head per topic: the publish that last moved it, where that publish
-# started, and the first offset after it.
-ENDS_SCHEMA = "batch_key string, base bigint, next_offset bigint"
+# Head of a topic, one row per partition: the publish that last moved the topic,
+# where that publish started, and the first offset after it.
+ENDS_SCHEMA = "batch_key string, partition int, base bigint, next_offset bigint"
+# Rows of one task are numbered in runs of 2^RUN_BITS, so that no window holds a whole task's rows.
+RUN_BITS = 20
 # Kafka's startingOffsets codes for a partition without a saved offset.
 LATEST = -1
 EARLIEST = -2
@@ -115,9 +118,9 @@ class TopicLog:
         Kafka assigns partitions and offsets itself. On the Parquet backend a
         keyed message goes to ``pmod(xxhash64(key), partitions)``, so equal
         keys share a partition; unkeyed messages are spread round-robin.
-        Offsets continue after the partition's current end and are unique
-        within it; they are increasing but not dense, because every task
-        numbers its own rows without coordinating with the others.
+        Offsets continue after the partition's current end without gaps: the
+        rows are counted in short runs first, and each run is numbered from
+        the sum of those before it.
 
         Each publish lands in its own folder ``publish_batch=<batch_key>``
         (a fresh key by default); publishing again under the same key
@@ -133,28 +136,45 @@ class TopicLog:
         key_text = batch_key or uuid.uuid4().hex
         root = self.path.rstrip("/")
         target = f"{root}/publish_batch={key_text}"
-        base = self._next_offset(spark, topic, key_text)
         seq = F.monotonically_increasing_id()
         by_key = F.pmod(F.xxhash64(F.col("key")), F.lit(partitions))
-        spread = F.pmod(seq, F.lit(partitions))
-        out = rows.select(
+        spread = F.pmod(F.col("seq"), F.lit(partitions))
+        # Stored, so that a repeated task finds the numbers that were counted.
+        placed = materialize(
+            rows.withColumn("seq", seq).withColumns(
+                {
+                    "partition": F.when(F.col("key").isNotNull(), by_key).otherwise(spread).cast("int"),
+                    "run": F.shiftright("seq", RUN_BITS),
+                }
+            )
+        )
+        counts = placed.groupBy("partition", "run").count()
+        added = {r["partition"]: r["n"] for r in counts.groupBy("partition").agg(F.sum("count").alias("n")).collect()}
+        base = self._next_offsets(spark, topic, key_text)
+        heads = [(key_text, p, base.get(p, 0), base.get(p, 0) + added.get(p, 0)) for p in sorted({*base, *added})]
+        earlier = Window.partitionBy("partition").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+        starts = counts.withColumn("start", F.coalesce(F.sum("count").over(earlier), F.lit(0))).drop("count")
+        if heads:
+            # The end moves first: a publish that fails after this leaves a gap, never an offset used twice.
+            head = spark.createDataFrame(heads, ENDS_SCHEMA)
+            head.coalesce(1).write.mode("overwrite").parquet(f"{root}/_ends/topic={topic}")
+            starts = starts.join(head.select("partition", "base"), "partition")
+        else:
+            starts = starts.withColumn("base", F.lit(0))
+        in_run = F.row_number().over(Window.partitionBy("partition", "run").orderBy("seq"))
+        out = placed.withColumn("in_run", in_run).join(starts, ["partition", "run"]).select(
             "key",
             "value",
             F.lit(topic).alias("topic"),
-            F.when(F.col("key").isNotNull(), by_key).otherwise(spread).cast("int").alias("partition"),
-            (F.lit(base) + seq).cast("bigint").alias("offset"),
+            "partition",
+            (F.col("base") + F.col("start") + F.col("in_run") - 1).cast("bigint").alias("offset"),
             F.current_timestamp().alias("timestamp"),
             F.lit(0).alias("timestampType"),
         )
         out.write.mode("overwrite").parquet(target)
-        # Move the topic's end past this publish, reading only what it wrote.
-        top = spark.read.schema(LOG_SCHEMA).parquet(target).agg(F.max("offset")).first()[0]
-        if top is not None:
-            head = spark.createDataFrame([(key_text, base, int(top) + 1)], ENDS_SCHEMA)
-            head.coalesce(1).write.mode("overwrite").parquet(f"{root}/_ends/topic={topic}")
 
-    def _next_offset(self, spark: SparkSession, topic: str, batch_key: str) -> int:
-        """First free offset of ``topic``, from its one-row head.
+    def _next_offsets(self, spark: SparkSession, topic: str, batch_key: str) -> dict[int, int]:
+        """First free offset of each partition of ``topic``, from its head.
 
         A publish replayed under the same key starts where it started the
         first time. Without a head (an archive written by another tool) the
@@ -162,17 +182,16 @@ class TopicLog:
         """
         root = self.path.rstrip("/")
         head = read_if_exists(spark, f"{root}/_ends/topic={topic}", ENDS_SCHEMA)
-        if head is not None:
-            row = head.first()
-            if row is not None:
-                return int(row["base"]) if row["batch_key"] == batch_key else int(row["next_offset"])
+        rows = head.collect() if head is not None else []
+        if rows:
+            return {r["partition"]: r["base"] if r["batch_key"] == batch_key else r["next_offset"] for r in rows}
         existing = read_if_exists(spark, self.path, LOG_SCHEMA)
         if existing is None:
-            return 0
+            return {}
         if "publish_batch" in existing.columns:
             existing = existing.where(F.col("publish_batch") != F.lit(batch_key))
-        top = existing.where(F.col("topic") == F.lit(topic)).agg(F.max("offset")).first()[0]
-        return int(top) + 1 if top is not None else 0
+        ends = log_end(existing.where(F.col("topic") == F.lit(topic))).collect()
+        return {r["partition"]: r["log_end"] for r in ends}
 
 
 def _kafka_rows(df: DataFrame) -> DataFrame:
