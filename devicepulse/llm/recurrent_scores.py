@@ -245,11 +245,20 @@ def train(rows: DataFrame, network: Network, share: int, rounds: int, pace: floa
 COUNTS = "part int, words binary, counts binary"
 
 
+def group_slices(group: pa.Table) -> Iterator[pa.RecordBatch]:
+    """A group in slices of bounded text, as numpy needs many times the memory of the text it reads."""
+    for batch in group.to_batches():
+        yield from slices(batch)
+
+
 def count_words(group: pa.Table, parts: int) -> pa.Table:
     """Distinct words of one part of the texts, with their counts in texts to learn from, packed by word."""
-    word, first = tokens(*flat(group["text"]))
-    open_ = ~group["held"].to_numpy(zero_copy_only=False)
-    word, count = tally(word, np.repeat(open_, np.diff(first)))
+    found = []
+    for texts in group_slices(group):
+        word, first = tokens(*flat(texts["text"]))
+        open_ = ~texts["held"].to_numpy(zero_copy_only=False)
+        found.append(tally(word, np.repeat(open_, np.diff(first))))
+    word, count = tally(*(np.concatenate(c) for c in zip(*found, strict=True)))
     to = (word >> np.uint64(20)) % np.uint64(parts)
     order = np.argsort(to, kind="stable")
     cuts = np.flatnonzero(np.diff(to[order].astype(np.int64), prepend=-1, append=parts))
@@ -337,15 +346,18 @@ def score_texts(
     network = train(rows.where(~F.col("held")), Network(words, frequent, rare_tokens, rare_words), share, rounds)
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        word, first = tokens(*flat(texts["text"]))
         known = np.frombuffer(b"".join(answers["words"].to_pylist()), np.uint64)
-        count = np.frombuffer(b"".join(answers["counts"].to_pylist()), np.int64)
+        counts = np.frombuffer(b"".join(answers["counts"].to_pylist()), np.int64)
         order = np.argsort(known)
-        count = count[order][np.searchsorted(known[order], word)] if len(word) else np.zeros(0, np.int64)
+        return pa.concat_tables([score_slice(part, known[order], counts[order]) for part in group_slices(texts)])
+
+    def score_slice(texts: pa.RecordBatch, known: np.ndarray, counts: np.ndarray) -> pa.Table:
+        word, first = tokens(*flat(texts["text"]))
+        count = counts[np.searchsorted(known, word)]
         ids = network.ids(word)
         own = np.log10(count + 0.5)
         within = np.where(ids >= HEAD, own - np.log10(network.rare_size)[np.maximum(ids - HEAD, 0)], 0)
-        add = lambda x: np.add.reduceat(x, first[:-1]) if len(texts) else x
+        add = lambda x: np.add.reduceat(x, first[:-1])
         size = np.diff(first)
         return pa.table(
             {
