@@ -87,6 +87,17 @@ def log_end(log: DataFrame) -> DataFrame:
     return log.groupBy("topic", "partition").agg((F.max("offset") + F.lit(1)).alias("log_end"))
 
 
+def offsets_at(log: DataFrame, time: _dt.datetime) -> DataFrame:
+    """Per (topic, partition), the range to skip so that reading starts at the first message stored at ``time`` or later.
+
+    Where all messages are older, that is the end of the log.
+    """
+    later = F.min(F.when(F.col("timestamp") >= F.lit(time), F.col("offset")))
+    return log.groupBy("topic", "partition").agg(
+        F.min("offset").alias("from_offset"), F.coalesce(later, F.max("offset") + F.lit(1)).alias("until_offset")
+    )
+
+
 def consumer_lag(commits: DataFrame, log: DataFrame) -> DataFrame:
     """Saved offset, log end and their distance for every committed group partition."""
     latest = latest_commits(commits).select(

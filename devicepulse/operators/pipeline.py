@@ -15,17 +15,25 @@ row survives.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from devicepulse.functions.events import activity_record_columns, decode_log, event_date, usable
-from devicepulse.operators.dedup import ARRIVAL_ORDER, first_per_key
+from devicepulse.functions.events import (
+    activity_record_columns,
+    decode_log,
+    event_date,
+    usable,
+    utc_day_of_timestamp,
+)
+from devicepulse.operators.dedup import ARRIVAL_ORDER, drop_seen, first_per_key
 from devicepulse.operators.offsets import commit_offsets, range_filter
-from devicepulse.operators.quarantine import append_rejects
-from devicepulse.operators.tables import DAILY_COLUMNS, append_new
+from devicepulse.operators.quarantine import append_rejects, read_if_exists
+from devicepulse.operators.tables import DAILY_COLUMNS, append_new, upsert
+from devicepulse.session import materialize
 
 
 @dataclass
@@ -48,6 +56,24 @@ def first_of_decoded(decoded: DataFrame, tz: str = "UTC") -> DataFrame:
     return first.select(*activity_record_columns()).withColumn("index_dt", F.col("dt")).select(*DAILY_COLUMNS)
 
 
+def file_by_arrival_day(decoded: DataFrame, daily: str, seen: str, days: list[str]) -> None:
+    """File the first event of each new (dt, mid) under the UTC day it arrived.
+
+    There a device has one record, which a later one replaces. So the table cannot tell which pairs were
+    written; they are kept in a table of their own at ``seen``, partitioned by ``dt``, which is written
+    last: a batch repeated after a failure in between files the same records again.
+    """
+    keep = ["uid", "ar", "ch", "vc", "hour", "ts", *ARRIVAL_ORDER]
+    first = first_per_key(usable(decoded), ["dt", "mid"], ARRIVAL_ORDER, keep)
+    known = read_if_exists(decoded.sparkSession, seen, "mid string, dt string")
+    if known is not None:
+        first = drop_seen(first, known.where(F.col("dt").isin(days)))
+    new = materialize(first.withColumn("index_dt", utc_day_of_timestamp(F.col("timestamp"))))
+    last = first_per_key(new, ["index_dt", "mid"], ARRIVAL_ORDER, last=True)
+    upsert(last.select(*activity_record_columns(), "index_dt"), daily, order_by=())
+    new.select("mid", "dt").write.mode("append").partitionBy("dt").parquet(seen)
+
+
 def process_batch(
     batch: DataFrame,
     paths: DailyJobPaths,
@@ -58,6 +84,7 @@ def process_batch(
     last_seq: int | None = None,
     strict: bool = False,
     processing_date: str | None = None,
+    store: Callable[[DataFrame, list[str]], None] | None = None,
 ) -> int | None:
     """Run steps 1-5 on one batch of raw topic rows; return the last commit_seq written.
 
@@ -70,7 +97,8 @@ def process_batch(
 
     With ``strict``, a batch that holds a message which cannot be used fails
     before anything is written. ``processing_date`` files the batch's rows
-    under that day instead of their event days.
+    under that day instead of their event days. ``store``, given the decoded
+    batch and its event days, takes the place of steps 3 and 4.
 
     ``fail`` is an optional hook called with a step name ('write' or
     'commit') before that step, used to test recovery.
@@ -100,10 +128,13 @@ def process_batch(
         append_rejects(narrow.where(rejected), paths.rejects, range_filter(ranges))
         if fail:
             fail("write")
-        firsts = first_of_decoded(narrow.drop("key", "value"), tz)
-        if processing_date:
-            firsts = firsts.withColumn("index_dt", F.lit(processing_date))
-        append_new(firsts, paths.daily, ["dt", "mid"], "index_dt", days=days)
+        if store:
+            store(narrow.drop("key", "value"), days)
+        else:
+            firsts = first_of_decoded(narrow.drop("key", "value"), tz)
+            if processing_date:
+                firsts = firsts.withColumn("index_dt", F.lit(processing_date))
+            append_new(firsts, paths.daily, ["dt", "mid"], "index_dt", days=days)
         if fail:
             fail("commit")
         return commit_offsets(ranges, paths.commits, group_id, last_seq)

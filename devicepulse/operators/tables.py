@@ -4,6 +4,8 @@
 * ``write_daily``  -- route activity records to one folder per day.
 * ``append_new``   -- append only rows whose key the table does not hold yet.
 * ``keep_earliest`` -- repair days in which a key stands more than once.
+* ``replace_event_days`` -- put new rows in the place of all rows of some event days.
+* ``compact_days`` -- write a table anew with few files for each day.
 
 Only the days present in a batch are read and rewritten (dynamic partition
 overwrite); other days' files are never touched, and an empty batch writes
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from devicepulse.operators.dedup import first_per_key
 from devicepulse.operators.quarantine import read_if_exists
-from devicepulse.session import shared_dir
+from devicepulse.session import materialize, shared_dir
 
 DAILY_SCHEMA = (
     "mid string, uid string, ar string, ch string, vc string, dt string, hour string, "
@@ -49,14 +51,17 @@ def upsert(
 ) -> None:
     """Write ``batch`` so that each key keeps one whole row: the last by ``order_by``, stored or new.
 
-    A new row wins a tie with the stored one.
+    A new row wins a tie with the stored one. Without ``order_by``, the batch has one row for each
+    key, and it always replaces the stored one.
 
     Stored rows of other keys stay; days not in the batch are not rewritten.
     Writing any earlier batch again, or an empty batch, changes nothing.
     """
     keys = list(keys)
     columns = batch.columns
-    latest = first_per_key(batch, keys, order_by, [c for c in columns if c not in keys], last=True)
+    latest = batch
+    if order_by:
+        latest = first_per_key(batch, keys, order_by, [c for c in columns if c not in keys], last=True)
     latest = latest.select(*columns)
     days = batch_days(latest, partition_by)
     if not days:
@@ -103,6 +108,40 @@ def keep_earliest(
     return days
 
 
+def replace_event_days(
+    rows: DataFrame, path: str, first_dt: str, last_dt: str, partition_by: str = "index_dt", schema: str = DAILY_SCHEMA
+) -> None:
+    """Replace every stored row whose ``dt`` lies in the range by ``rows``, whatever folder it is filed in.
+
+    Only folders that hold such rows, or get new ones, are rewritten; their rows of other event days stay.
+    An interrupted repair is mended by running it again from the log.
+    """
+    spark = rows.sparkSession
+    stored = spark.read.schema(schema).parquet(path)
+    inside = F.coalesce(F.col("dt").between(first_dt, last_dt), F.lit(False))
+    rows = materialize(rows.select(*stored.columns))
+    days = batch_days(stored.where(inside).select(partition_by).union(rows.select(partition_by)), partition_by)
+    # Read before the folders are overwritten.
+    after = materialize(stored.where(F.col(partition_by).isin(days) & ~inside).unionByName(rows))
+    after.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
+    # A folder that gets no row is not overwritten by that.
+    for day in sorted(set(days) - set(batch_days(after, partition_by))):
+        after.limit(0).drop(partition_by).write.mode("overwrite").parquet(f"{path}/{partition_by}={day}")
+
+
+def compact_days(
+    spark: SparkSession, path: str, out: str, partition_by: str = "index_dt", schema: str = DAILY_SCHEMA
+) -> None:
+    """Write every row of the table at ``path`` to the new folder ``out``, with few files for each day.
+
+    Small days share a task; a day above the advisory partition size is split over several. The old files are
+    left alone, so an interrupted run loses nothing: start it again with another folder, and let readers and
+    writers change to ``out`` once it is complete.
+    """
+    rows = spark.read.schema(schema).parquet(path)
+    rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(out)
+
+
 def route_daily(records: DataFrame, processing_date: str | None = None) -> DataFrame:
     """Add ``index_dt``: the record's event day, or one given processing date for all."""
     index = F.col("dt") if processing_date is None else F.lit(processing_date)

@@ -1,4 +1,4 @@
-"""Engagement jobs over the event payloads: page views, start entries, start latency.
+"""Engagement jobs over the event payloads: page views, sessions, the purchase funnel, start entries, start latency.
 
 Each stored message counts once (copies collapse on (topic, partition,
 offset)); payload fields are read as text in the same parse as the event.
@@ -6,12 +6,12 @@ offset)); payload fields are read as text in the same parse as the event.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from devicepulse.functions.events import valid_events
 from devicepulse.plans.reference_sql import with_events
-from devicepulse.session import read_log
+from devicepulse.session import materialize, read_log
 
 MESSAGE = ["topic", "partition", "offset"]
 
@@ -48,6 +48,89 @@ SELECT dt, page_id, count(*) AS views, count(DISTINCT mid) AS devices FROM m GRO
 )
 
 
+def session_lengths_job(log: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
+    """Sessions of page events per device and day, split where more than ``gap_ms`` pass without one.
+
+    Events are first counted in spans of ``gap_ms``, within which nothing splits, so the windows hold a few dozen
+    rows for a device and day however many events it sent.
+    """
+    events = valid_events(log, topic="app_page", keep=("partition", "offset")).select(
+        "partition", "offset", "dt", "mid", "ts"
+    )
+    span = F.floor(F.col("ts") / F.lit(gap_ms)).alias("span")
+    spans = events.distinct().groupBy("dt", "mid", span).agg(
+        F.min("ts").alias("lo"), F.max("ts").alias("hi"), F.count("*").alias("n")
+    )
+    by_time = Window.partitionBy("dt", "mid").orderBy("lo")
+    starts = F.coalesce(F.col("lo") - F.lag("hi").over(by_time) > F.lit(gap_ms), F.lit(True))
+    numbered = spans.withColumn("starts", starts.cast("int")).withColumn("session", F.sum("starts").over(by_time).cast("int"))
+    return numbered.groupBy("dt", "mid", "session").agg(
+        F.min("lo").alias("start_ts"), F.sum("n").alias("events"), (F.max("hi") - F.min("lo")).alias("duration_ms")
+    )
+
+
+def session_lengths(spark: SparkSession, tables: str) -> DataFrame:
+    """Sessions of each device and day, ended by 30 minutes without a page event, with event counts and durations."""
+    return session_lengths_job(read_log(spark, tables))
+
+
+SESSION_LENGTHS_SQL = with_events(
+    """
+, m AS (SELECT DISTINCT "partition", "offset", dt, mid, ts FROM valid_all WHERE topic = 'app_page'),
+g AS (SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY dt, mid ORDER BY ts) > 1800000, true)::INT AS s FROM m),
+n AS (SELECT *, CAST(sum(s) OVER (PARTITION BY dt, mid ORDER BY ts) AS INT) AS session FROM g)
+SELECT dt, mid, session, min(ts) AS start_ts, count(*) AS events, max(ts) - min(ts) AS duration_ms
+FROM n GROUP BY dt, mid, session
+"""
+)
+
+FUNNEL = ("good_detail", "cart", "trade", "payment")
+
+
+def purchase_funnel_job(log: DataFrame, pages: tuple[str, ...] = FUNNEL) -> DataFrame:
+    """Devices per day that saw each of ``pages`` later than the one before it."""
+    views = valid_events(log, topic="app_page", keep=(), extra=("page",))
+    step = F.array_position(F.lit(list(pages)), F.get_json_object("page", "$.page_id")).cast("int")
+    views = views.select("dt", "mid", "ts", F.when(step > 0, step).alias("step"))
+    # Views of other pages are kept as one row a day, which says that the day has events.
+    listed = F.col("step").isNotNull()
+    views = materialize(
+        views.select("dt", "step", F.when(listed, F.col("mid")).alias("mid"), F.when(listed, F.col("ts")).alias("ts")).distinct()
+    )
+    reached = views.where("step = 1").groupBy("dt", "mid").agg(F.min("ts").alias("at"))
+    counts = reached.groupBy("dt").agg(F.count("*").alias("n")).withColumn("step", F.lit(1))
+    for number in range(2, len(pages) + 1):
+        later = views.where(F.col("step") == number).join(reached, ["dt", "mid"]).where("ts > at")
+        reached = later.groupBy("dt", "mid").agg(F.min("ts").alias("at"))
+        counts = counts.unionByName(reached.groupBy("dt").agg(F.count("*").alias("n")).withColumn("step", F.lit(number)))
+    steps = F.posexplode(F.lit(list(pages))).alias("place", "page_id")
+    grid = views.select("dt").distinct().select("dt", steps).withColumn("step", F.col("place") + 1)
+    return grid.join(counts, ["dt", "step"], "left").select(
+        "dt", "step", "page_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("devices")
+    )
+
+
+def purchase_funnel(spark: SparkSession, tables: str) -> DataFrame:
+    """Devices per day that went from a product page through cart and checkout to payment."""
+    return purchase_funnel_job(read_log(spark, tables))
+
+
+PURCHASE_FUNNEL_SQL = with_events(
+    """
+, m AS (SELECT v.dt, v.mid, v.ts, json_extract_string(d.j, '$.page.page_id') AS page_id
+        FROM valid_all v JOIN raw_log d USING (topic, "partition", "offset") WHERE v.topic = 'app_page'),
+s1 AS (SELECT dt, mid, min(ts) AS at FROM m WHERE page_id = 'good_detail' GROUP BY dt, mid),
+s2 AS (SELECT dt, mid, min(ts) AS at FROM m JOIN s1 USING (dt, mid) WHERE page_id = 'cart' AND ts > s1.at GROUP BY dt, mid),
+s3 AS (SELECT dt, mid, min(ts) AS at FROM m JOIN s2 USING (dt, mid) WHERE page_id = 'trade' AND ts > s2.at GROUP BY dt, mid),
+s4 AS (SELECT dt, mid, min(ts) AS at FROM m JOIN s3 USING (dt, mid) WHERE page_id = 'payment' AND ts > s3.at GROUP BY dt, mid),
+r AS (SELECT 1 AS step, * FROM s1 UNION ALL SELECT 2, * FROM s2 UNION ALL SELECT 3, * FROM s3 UNION ALL SELECT 4, * FROM s4),
+p AS (SELECT * FROM (VALUES (1, 'good_detail'), (2, 'cart'), (3, 'trade'), (4, 'payment')) t(step, page_id))
+SELECT d.dt, p.step, p.page_id, (SELECT count(*) FROM r WHERE r.dt = d.dt AND r.step = p.step) AS devices
+FROM (SELECT DISTINCT dt FROM m) d, p
+"""
+)
+
+
 def start_entry_mix_job(log: DataFrame) -> DataFrame:
     starts = _messages(log, "app_start", "start", {"entry": "entry"})
     return starts.groupBy("dt", "entry").agg(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from devicepulse.functions.events import valid_events
+from devicepulse.functions.events import utc_day_of_timestamp, valid_events
 from devicepulse.operators.dedup import ARRIVAL_ORDER, first_per_key
 from devicepulse.operators.metrics import (
     as_date,
@@ -60,15 +60,16 @@ SELECT dt, "hour", count(*) AS devices FROM f GROUP BY dt, "hour"
 )
 
 
-def dau_hourly_cumulative_job(events: DataFrame) -> DataFrame:
-    first_hour = events.groupBy("dt", "mid").agg(F.min("hour").alias("hour"))
-    per_hour = first_hour.groupBy("dt", "hour").agg(F.count("*").alias("n"))
+def dau_hourly_cumulative_job(events: DataFrame, who: str = "mid", name: str = "devices") -> DataFrame:
+    """Running count of distinct ``who`` for each of a day's 24 hours; events with a null there only name the day."""
+    first_hour = events.groupBy("dt", who).agg(F.min("hour").alias("hour"))
+    per_hour = first_hour.groupBy("dt", "hour").agg(F.count(who).alias("n"))
     hours = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: F.lpad(h.cast("string"), 2, "0"))
     grid = per_hour.select("dt").distinct().select("dt", F.explode(hours).alias("hour"))
     filled = grid.join(per_hour, ["dt", "hour"], "left")
     running = Window.partitionBy("dt").orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return filled.select(
-        "dt", "hour", F.sum(F.coalesce("n", F.lit(0))).over(running).cast("bigint").alias("devices")
+        "dt", "hour", F.sum(F.coalesce("n", F.lit(0))).over(running).cast("bigint").alias(name)
     )
 
 
@@ -88,6 +89,45 @@ FROM days d, hours h
 )
 
 
+def dau_by_hour_cumulative_users(spark: SparkSession, tables: str) -> DataFrame:
+    """Running count of a day's logged-in users by event hour (24 rows per day); an empty uid is no user."""
+    events = _start_events(spark, tables).withColumn("uid", F.nullif("uid", F.lit("")))
+    return dau_hourly_cumulative_job(events, "uid", "users")
+
+
+DAU_BY_HOUR_CUMULATIVE_USERS_SQL = with_events(
+    """
+, fh AS (SELECT dt, uid, min("hour") AS h FROM valid_start WHERE uid <> '' GROUP BY dt, uid),
+hours AS (SELECT lpad(CAST(range AS VARCHAR), 2, '0') AS "hour" FROM range(24)),
+days AS (SELECT DISTINCT dt FROM valid_start)
+SELECT d.dt, h."hour", (SELECT count(*) FROM fh WHERE fh.dt = d.dt AND fh.h <= h."hour") AS users
+FROM days d, hours h
+"""
+)
+
+
+def dau_restatements_job(events: DataFrame) -> DataFrame:
+    known = events.groupBy("dt", "mid").agg(F.min("timestamp").alias("at"))
+    added = known.groupBy("dt", utc_day_of_timestamp(F.col("at")).alias("arrival_dt")).agg(F.count("*").alias("added"))
+    # One row for each arrival day of an event day.
+    so_far = Window.partitionBy("dt").orderBy("arrival_dt").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return added.withColumn("dau", F.sum("added").over(so_far))
+
+
+def dau_restatements(spark: SparkSession, tables: str) -> DataFrame:
+    """How each day's active devices grow as late events arrive: devices added per arrival day, and the count so far."""
+    return dau_restatements_job(_start_events(spark, tables))
+
+
+DAU_RESTATEMENTS_SQL = with_events(
+    """
+, k AS (SELECT dt, mid, strftime(min("timestamp"), '%Y-%m-%d') AS arrival_dt FROM valid_start GROUP BY dt, mid),
+a AS (SELECT dt, arrival_dt, count(*) AS added FROM k GROUP BY dt, arrival_dt)
+SELECT dt, arrival_dt, added, CAST(sum(added) OVER (PARTITION BY dt ORDER BY arrival_dt) AS BIGINT) AS dau FROM a
+"""
+)
+
+
 def _by_dimension(spark: SparkSession, tables: str, dim: str) -> DataFrame:
     return distinct_by_dimension(_start_events(spark, tables), dim)
 

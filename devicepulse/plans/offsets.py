@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,3 +132,32 @@ UNION ALL
 SELECT topic, 'dau_live', "partition", next_offset FROM s
 WHERE NOT EXISTS (SELECT 1 FROM b WHERE b."partition" = s."partition")
 """
+
+
+DEFAULT_RESET = _dt.datetime(2024, 3, 15, tzinfo=_dt.timezone.utc)
+
+
+def offsets_reset_to_time(
+    spark: SparkSession,
+    tables: str,
+    topic: str = "app_start",
+    group_id: str = "dau_live",
+    time: _dt.datetime = DEFAULT_RESET,
+) -> DataFrame:
+    """Move a group to a point in time, back or ahead; return the offsets that it would now load."""
+    path = run_dir(spark, "reset") + "/offset_commits"
+    read_table(spark, tables, "offset_commits").select(*ops.COMMIT_COLUMNS).write.parquet(path)
+    log = read_table(spark, tables, "activity_log").where(F.col("topic") == topic)
+    ops.commit_offsets(ops.offsets_at(log, time), path, group_id)
+    return ops.load_offsets(spark.read.schema(ops.COMMIT_SCHEMA).parquet(path), topic, group_id)
+
+
+OFFSETS_RESET_TO_TIME_SQL = """
+WITH b AS (SELECT "partition", coalesce(min("offset") FILTER ("timestamp" >= TIMESTAMPTZ '2024-03-15 00:00:00+00'),
+                                        max("offset") + 1) AS next_offset
+           FROM activity_log WHERE topic = 'app_start' GROUP BY "partition"),
+s AS (SELECT "partition", arg_max(next_offset, commit_seq) AS next_offset FROM offset_commits
+      WHERE topic = 'app_start' AND group_id = 'dau_live' GROUP BY "partition")
+SELECT 'app_start' AS topic, 'dau_live' AS group_id, "partition", coalesce(b.next_offset, s.next_offset) AS next_offset
+FROM b FULL JOIN s USING ("partition")
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from devicepulse.functions.events import utc_day_of_timestamp
 from devicepulse.operators.offsets import COMMIT_COLUMNS, COMMIT_SCHEMA, load_offsets, log_end, start_offsets, offsets_map
-from devicepulse.operators.pipeline import DailyJobPaths, process_batch
+from devicepulse.operators.pipeline import DailyJobPaths, file_by_arrival_day, process_batch
 from devicepulse.operators.quarantine import read_if_exists
 from devicepulse.operators.tables import DAILY_COLUMNS, read_daily, upsert, write_daily
 from devicepulse.plans.reference_sql import with_events
@@ -91,6 +91,43 @@ def dau_backfill_batched(spark: SparkSession, tables: str, group_id: str = "dau_
     return appended_rows(spark, tables, paths)
 
 
+def file_by_write_date(
+    batches: list[DataFrame], paths: DailyJobPaths, group_id: str = "dau_live", strict: bool = False
+) -> None:
+    """Run batches of the log, in order of arrival, into a daily table that files records by the day they arrived."""
+    seen = paths.daily.rsplit("/", 1)[0] + "/seen"
+
+    def store(decoded: DataFrame, days: list[str]) -> None:
+        file_by_arrival_day(decoded, paths.daily, seen, days)
+
+    for batch in batches:
+        spark = batch.sparkSession
+        if read_if_exists(spark, seen, "mid string, dt string") is None:
+            read_daily(spark, paths.daily).select("mid", "dt").distinct().write.partitionBy("dt").parquet(seen)
+        process_batch(batch, paths, group_id=group_id, strict=strict, store=store)
+
+
+def dau_filed_by_write_date(
+    spark: SparkSession, tables: str, group_id: str = "dau_live", strict: bool = False
+) -> DataFrame:
+    """Backfill with first events filed under the day they arrived, where a later record of the device replaces it."""
+    paths = new_job_tables(spark, tables, "dau-write-date")
+    file_by_write_date([read_log(spark, tables)], paths, group_id, strict)
+    return appended_rows(spark, tables, paths)
+
+
+DAU_FILED_BY_WRITE_DATE_SQL = with_events(
+    """
+, f AS (SELECT *, strftime("timestamp", '%Y-%m-%d') AS index_dt FROM valid_start
+        QUALIFY row_number() OVER (PARTITION BY dt, mid ORDER BY "timestamp", "partition", "offset") = 1),
+n AS (SELECT * FROM f WHERE NOT EXISTS (SELECT 1 FROM daily_activity d WHERE d.dt = f.dt AND d.mid = f.mid))
+SELECT mid, uid, ar, ch, vc, dt, "hour", '00' AS mi, ts, index_dt FROM n
+QUALIFY row_number() OVER (PARTITION BY index_dt, mid
+                           ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
+"""
+)
+
+
 # --- streams --------------------------------------------------------------
 
 

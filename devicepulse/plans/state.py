@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devicepulse.functions.events import valid_events
-from devicepulse.operators.tables import DAILY_COLUMNS, keep_earliest, read_daily
+from devicepulse.operators.pipeline import first_events
+from devicepulse.operators.tables import DAILY_COLUMNS, keep_earliest, read_daily, replace_event_days
 from devicepulse.plans.reference_sql import with_events
 from devicepulse.session import materialize, read_log, read_table, run_dir
 
@@ -78,6 +79,29 @@ def daily_table_dedup(spark: SparkSession, tables: str) -> DataFrame:
     return read_daily(spark, path).select(*DAILY_COLUMNS)
 
 
+def daily_table_rebuild(
+    spark: SparkSession, tables: str, first_dt: str = "2024-03-01", last_dt: str = "2024-03-04"
+) -> DataFrame:
+    """Rebuild some event days of a copy of the daily table from the log; return the whole table."""
+    path = run_dir(spark, "daily-rebuild") + "/daily_activity"
+    read_table(spark, tables, "daily_activity").select(*DAILY_COLUMNS).write.partitionBy("index_dt").parquet(path)
+    firsts = first_events(read_log(spark, tables)).where(F.col("dt").between(first_dt, last_dt))
+    replace_event_days(firsts, path, first_dt, last_dt)
+    return read_daily(spark, path).select(*DAILY_COLUMNS)
+
+
+DAILY_TABLE_REBUILD_SQL = with_events(
+    """
+, f AS (SELECT * FROM valid_start WHERE dt BETWEEN '2024-03-01' AND '2024-03-04'
+        QUALIFY row_number() OVER (PARTITION BY dt, mid ORDER BY "timestamp", "partition", "offset") = 1)
+SELECT mid, uid, ar, ch, vc, dt, "hour", '00' AS mi, ts, dt AS index_dt FROM f
+UNION ALL
+SELECT mid, uid, ar, ch, vc, dt, "hour", mi, ts, index_dt FROM daily_activity
+WHERE dt NOT BETWEEN '2024-03-01' AND '2024-03-04'
+"""
+)
+
+
 def daily_table_reconcile_job(log_events: DataFrame, daily: DataFrame) -> DataFrame:
     # Both pair sets are read twice (for the shared days and the comparison).
     log_pairs = materialize(log_events.select("dt", "mid").distinct())

@@ -8,12 +8,14 @@ location. Streams run to the end of the archive and stop.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devicepulse.functions.jsonrows import row_json, rows_to_json
 from devicepulse.operators.offsets import load_offsets, log_end, offsets_map, start_offsets
+from devicepulse.plans.reference_sql import with_events
 from devicepulse.session import read_log, read_table, run_dir, table_path
 from devicepulse.sources.topics import SCAN_COLUMNS, TopicLog
 from devicepulse.streaming import jobs as streams
@@ -171,6 +173,45 @@ FROM activity_log
 """
 
 
+def event_log_split(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream both topics into tables of starts, pages, errors and actions; return the rows of all four."""
+    base = run_dir(spark, "event-split")
+    streams.split_events(archived_log(tables).read_stream(spark, None, "earliest"), f"{base}/events", f"{base}/checkpoint")
+    return read_split_events(spark, f"{base}/events")
+
+
+def read_split_events(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the four event tables under ``path``, with their kind."""
+    kinds = [
+        spark.read.schema(streams.EVENT_ROW_SCHEMA).parquet(f"{path}/{kind}").withColumn("kind", F.lit(kind))
+        for kind in streams.EVENT_KINDS
+    ]
+    return reduce(DataFrame.unionByName, kinds).select(
+        "kind", "topic", "partition", "offset", "seq", "mid", "dt", "ts", "code", "item"
+    )
+
+
+EVENT_LOG_SPLIT_SQL = with_events(
+    """
+, m AS (SELECT DISTINCT v.topic, v."partition", v."offset", v.mid, v.dt, v.ts, d.j
+        FROM valid_all v JOIN raw_log d USING (topic, "partition", "offset")),
+a AS (SELECT *, unnest(range(json_array_length(j, '$.actions')::BIGINT))::INT AS seq FROM m WHERE json_type(j, '$.actions') = 'ARRAY'),
+e AS (SELECT *, json_extract(j, '$.actions[' || seq || ']') AS x FROM a)
+SELECT 'start' AS kind, topic, "partition", "offset", 0 AS seq, mid, dt, ts,
+       json_extract_string(j, '$.start.entry') AS code, NULL AS item FROM m WHERE json_type(j, '$.start') = 'OBJECT'
+UNION ALL
+SELECT 'page', topic, "partition", "offset", 0, mid, dt, ts, json_extract_string(j, '$.page.page_id'),
+       json_extract_string(j, '$.page.item') FROM m WHERE json_type(j, '$.page') = 'OBJECT'
+UNION ALL
+SELECT 'error', topic, "partition", "offset", 0, mid, dt, ts, json_extract_string(j, '$.err.error_code'), NULL
+FROM m WHERE json_type(j, '$.err') = 'OBJECT'
+UNION ALL
+SELECT 'action', topic, "partition", "offset", seq, mid, dt, ts, json_extract_string(x, '$.action_id'),
+       json_extract_string(x, '$.item') FROM e WHERE json_type(x) = 'OBJECT'
+"""
+)
+
+
 def stream_first_seen_publish(spark: SparkSession, tables: str) -> DataFrame:
     """Stream each (dt, mid)'s first event to dau_first_seen as a keyed JSON record; read it back."""
     base = run_dir(spark, "first-seen-publish")

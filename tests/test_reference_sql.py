@@ -62,6 +62,14 @@ JOBS = [
     ("topics", "topic_archive", "TOPIC_ARCHIVE_SQL"),
     ("engagement", "page_views_daily", "PAGE_VIEWS_DAILY_SQL"),
     ("engagement", "start_entry_mix", "START_ENTRY_MIX_SQL"),
+    ("engagement", "session_lengths", "SESSION_LENGTHS_SQL"),
+    ("engagement", "purchase_funnel", "PURCHASE_FUNNEL_SQL"),
+    ("metrics", "dau_by_hour_cumulative_users", "DAU_BY_HOUR_CUMULATIVE_USERS_SQL"),
+    ("metrics", "dau_restatements", "DAU_RESTATEMENTS_SQL"),
+    ("offsets", "offsets_reset_to_time", "OFFSETS_RESET_TO_TIME_SQL"),
+    ("state", "daily_table_rebuild", "DAILY_TABLE_REBUILD_SQL"),
+    ("pipeline", "dau_filed_by_write_date", "DAU_FILED_BY_WRITE_DATE_SQL"),
+    ("topics", "event_log_split", "EVENT_LOG_SPLIT_SQL"),
 ]
 
 # Jobs whose reference picks one row among rows tied on the ordering: compared

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from devicepulse.functions.events import valid_events
-from devicepulse.plans import pipeline
+from devicepulse.plans import pipeline, topics
 from devicepulse.sources.topics import LOG_COLUMNS, TopicLog
 from devicepulse.streaming import jobs as streams
 from support import as_multiset, assert_same_rows, data_dir, duckdb_rows
@@ -180,3 +180,27 @@ def test_first_seen_publish_replay_publishes_once(spark, split_log, tmp_path):
     assert set(pairs) == expected
     coords = [(r.partition, r.offset) for r in got]
     assert len(coords) == len(set(coords))
+
+
+def test_event_split_survives_failures(spark, split_log, tmp_path):
+    failures = [FailOnce("page", 0), FailOnce("action", 2)]
+
+    def start():
+        stream = TopicLog("parquet", split_log).read_stream(spark, None, "earliest", 1)
+        streams.split_events(
+            stream, str(tmp_path / "events"), str(tmp_path / "checkpoint"), ONE_FILE, lambda *at: [f(*at) for f in failures]
+        )
+
+    _run_with_restarts(start)
+    assert all(f.fired for f in failures)
+    assert_same_rows(topics.read_split_events(spark, str(tmp_path / "events")), topics.EVENT_LOG_SPLIT_SQL, data_dir("sf0.001"))
+
+
+def test_filing_by_write_date_ignores_batch_boundaries(spark):
+    tables = data_dir("sf0.001")
+    paths = pipeline.new_job_tables(spark, tables, "test-write-date")
+    log = spark.read.parquet(os.path.join(tables, "activity_log.parquet"))
+    cut = F.col("timestamp") < F.lit("2024-03-12 07:00:00").cast("timestamp")
+    # The first batch comes twice, as after a failure.
+    pipeline.file_by_write_date([log.where(cut), log.where(~cut), log.where(cut)], paths)
+    assert_same_rows(pipeline.appended_rows(spark, tables, paths), pipeline.DAU_FILED_BY_WRITE_DATE_SQL, tables)

@@ -14,7 +14,14 @@ from devicepulse.operators.offsets import (
     load_offsets,
     offset_gaps,
 )
-from devicepulse.operators.tables import DAILY_COLUMNS, read_daily, upsert, write_daily
+from devicepulse.operators.tables import (
+    DAILY_COLUMNS,
+    DAILY_SCHEMA,
+    read_daily,
+    replace_event_days,
+    upsert,
+    write_daily,
+)
 from devicepulse.sources.topics import TopicLog
 from support import data_dir
 
@@ -173,3 +180,17 @@ def test_rewinds_across_buckets(spark, bits):
     df = spark.createDataFrame(rows, "commit_seq bigint, topic string, group_id string, partition int, next_offset bigint")
     got = sorted(tuple(r) for r in rewinds(df, bucket_bits=bits).collect())
     assert got == [("t", "g", 0, 3, 10, 4, 6), ("t", "g", 0, 6, 12, 11, 1)]
+
+
+def test_replaced_event_days_leave_no_old_row_and_keep_the_others(spark, scratch):
+    def row(mid, dt, index_dt, uid="u"):
+        return (mid, uid, None, None, None, dt, "00", "00", 1, index_dt)
+
+    path = f"{scratch}/daily"
+    # Made-up rows: the folder of the 3rd holds nothing but a late row of the 2nd.
+    old = [row("a", "2024-01-01", "2024-01-01"), row("b", "2024-01-01", "2024-01-02"), row("c", "2024-01-02", "2024-01-02"), row("d", "2024-01-02", "2024-01-03")]
+    spark.createDataFrame(old, DAILY_SCHEMA).write.partitionBy("index_dt").parquet(path)
+    new = [row("d", "2024-01-02", "2024-01-02", "new")]
+    for _ in range(2):
+        replace_event_days(spark.createDataFrame(new, DAILY_SCHEMA), path, "2024-01-02", "2024-01-02")
+        assert sorted(tuple(r) for r in read_daily(spark, path).select(*DAILY_COLUMNS).collect()) == sorted(old[:2] + new)
