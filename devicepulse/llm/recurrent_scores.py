@@ -8,9 +8,9 @@ within it. The most frequent words form classes of their own, in order of freque
 words are classed by their first and last byte, and within such a class follow
 their counts. Before training the model equals those counts, so training starts from them.
 
-Tasks train copies of the network over every ``share``-th text, by truncated
-backpropagation with the state carried from window to window. After each round the
-copies are averaged, weighted by the tokens they saw.
+Tasks train copies of the network, by truncated backpropagation with the state carried
+from window to window. After each round the copies are averaged, weighted by the tokens
+they saw. Together the rounds cover every text that may be learned from.
 """
 
 from __future__ import annotations
@@ -83,8 +83,11 @@ class Network:
 
     def step(self, x: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         """One token further: keep gate, reset gate, candidate, its recurrent part, and the new state."""
+        return self.advance(self.w["input"][x], state)
+
+    def advance(self, x: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+        """``step`` from the input weights of the tokens."""
         turned = state @ self.w["turn"]
-        x = self.w["input"][x]
         gates = 1 / (1 + np.exp(-(x[:, : 2 * UNITS] + turned[:, : 2 * UNITS])))
         keep, reset = gates[:, :UNITS], gates[:, UNITS:]
         inner = turned[:, 2 * UNITS :]
@@ -101,18 +104,25 @@ class Network:
             grad["class"] += state.T @ near
             grad["class_bias"] += near.sum(0)
             back = near @ self.w["class"].T
+        # Rows in order of their class, so that each class is one product and all share one softmax.
         order = np.argsort(group, kind="stable")
-        cuts = np.searchsorted(group[order], np.arange(HEAD // CLASS_WORDS + 1))
-        for g, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
-            if a == b:
-                continue
-            k = order[a:b]
-            own, near = log_softmax(state[k] @ self.w["word"][g] + self.w["word_bias"][g], target[k] % CLASS_WORDS)
-            score[k] += own
-            if grad is not None:
-                grad["word"][g] += state[k].T @ near
-                grad["word_bias"][g] += near.sum(0)
-                back[k] += near @ self.w["word"][g].T
+        cuts = np.searchsorted(group[order], np.arange(HEAD // CLASS_WORDS + 1)).tolist()
+        order = order[: cuts[-1]]
+        held = state[order]
+        inner = np.empty((len(order), CLASS_WORDS), np.float32)
+        some = [(g, slice(a, b)) for g, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
+        for g, k in some:
+            np.matmul(held[k], self.w["word"][g], out=inner[k])
+            inner[k] += self.w["word_bias"][g]
+        own, near = log_softmax(inner, target[order] % CLASS_WORDS)
+        score[order] += own
+        if grad is not None:
+            pulled = np.empty_like(held)
+            for g, k in some:
+                grad["word"][g] += held[k].T @ near[k]
+                grad["word_bias"][g] += near[k].sum(0)
+                np.matmul(near[k], self.w["word"][g].T, out=pulled[k])
+            back[order] += pulled
         return score, back
 
     def score(self, ids: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -160,28 +170,36 @@ class Network:
             x = ids[np.where(inside, at, begin[:, None])].T
             inside = inside.T
             before, parts = [], []
+            given = self.w["input"][x]
             for t in range(steps):
                 before.append(state)
-                *gates, state = self.step(x[t], state)
+                *gates, state = self.advance(given[t], state)
                 parts.append(gates)
             grad = {k: np.zeros_like(v) for k, v in self.w.items()}
+            before = np.stack(before)
             used = np.flatnonzero(inside.ravel())
-            _, back = self.output(np.concatenate(before)[used], x.ravel()[used], grad)
+            _, back = self.output(before.reshape(-1, UNITS)[used], x.ravel()[used], grad)
             ahead = np.zeros((steps * n, UNITS), np.float32)
             ahead[used] = back
             ahead = ahead.reshape(steps, n, UNITS)
+            # What a step passes back is linear in the gradient of its new state; the factors of all steps are taken at once.
+            keep, reset, new, inner = (np.stack(p) for p in zip(*parts, strict=True))
+            of_new = (1 - keep) * (1 - new * new) * inside[:, :, None]
+            of_keep = (before - new) * keep * (1 - keep) * inside[:, :, None]
+            of_reset = of_new * inner * reset * (1 - reset)
+            factor = np.stack([of_keep, of_reset, of_new * reset], 2)
+            keep = keep * inside[:, :, None]
             moved = np.zeros((n, UNITS), np.float32)
-            into = np.empty((steps, n, 3 * UNITS), np.float32)
+            arrived = np.empty((steps, n, UNITS), np.float32)
+            turned = np.empty((steps, n, 3 * UNITS), np.float32)
+            back_turn = np.ascontiguousarray(self.w["turn"].T)
             for t in range(steps - 1, -1, -1):
-                keep, reset, new, inner = parts[t]
-                moved *= inside[t][:, None]
-                d_new = moved * (1 - keep) * (1 - new * new)
-                d_keep = moved * (before[t] - new) * keep * (1 - keep)
-                d_reset = d_new * inner * reset * (1 - reset)
-                turned = np.concatenate([d_keep, d_reset, d_new * reset], 1)
-                into[t] = np.concatenate([d_keep, d_reset, d_new], 1)
-                grad["turn"] += before[t].T @ turned
-                moved = moved * keep + turned @ self.w["turn"].T + ahead[t]
+                arrived[t] = moved
+                np.multiply(factor[t], moved[:, None], out=turned[t].reshape(n, 3, UNITS))
+                moved = moved * keep[t] + turned[t] @ back_turn + ahead[t]
+            grad["turn"] += before.reshape(-1, UNITS).T @ turned.reshape(-1, 3 * UNITS)
+            turned[:, :, 2 * UNITS :] = arrived * of_new
+            into = turned
             flat_x, flat_into = x.ravel(), into.reshape(-1, 3 * UNITS)
             by = np.argsort(flat_x, kind="stable")
             heads = np.flatnonzero(np.diff(flat_x[by], prepend=-1))
@@ -307,11 +325,12 @@ def most_frequent(group: pa.Table) -> pa.Table:
 
 
 def score_texts(
-    docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text", share: int = 8, rounds: int = 3, parts: int | None = None
+    docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text", share: int = 1, rounds: int = 3, parts: int | None = None
 ) -> DataFrame:
     """Log probability (base 10) of every text by word counts alone and by the recurrent model.
 
-    Learns from the texts for which ``held_out`` is not true. Tokens are words between ASCII white space,
+    Learns from the texts for which ``held_out`` is not true; with a ``share`` above 1 the network
+    (not the counts) takes only every ``share``-th of them. Tokens are words between ASCII white space,
     A-Z in lower case, and an end after each text. The counts give a token with count c the
     probability (c + 0.5) / (N + 0.5 (V + 1)), with N tokens and V distinct ones learned from.
 

@@ -79,6 +79,15 @@ def test_language_model_counts_and_gain(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_the_network_learns_from_small_corpora(spark):
+    """Whichever text is the only one to learn from, it reaches the network."""
+    text = "tick tock " * 4000
+    for key in range(1, 5):
+        rows = table(spark, [(key, text), (100, text)], 1)
+        held = score_texts(rows, F.col("doc_id") == 100).where("held_out").first()
+        assert held.score > 0.9 * held.base_score
+
+
 def test_archives_round_trip(spark):
     same = "<p>same</p>" * 100
     pages = [(1, "http://www.b.example/x?b=2&a=1", same), (2, "http://a.example", None), (3, None, same), (4, "http://a.example:81/", "WARC/1.1\r\n\r\n"), (9, "http://b.example/X?a=1&b=2", same), (10, "[", "é")]
