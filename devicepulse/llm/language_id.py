@@ -3,6 +3,9 @@
 A dictionary is raw content: excerpts of labelled texts of one language. A text
 belongs to the language whose dictionary leaves the fewest bytes. Where the best
 two leave nearly the same, the text is rejected as undecided.
+
+What a dictionary saves is bounded, so texts are compressed in blocks, each with the
+dictionary: the share that it saves then does not fall with a text's length.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ from pyspark.sql import functions as F
 from devicepulse.llm.textblocks import map_slices, with_key
 
 UNDETERMINED = "und"
+#: Bytes of a text that are compressed at once.
+BLOCK = 8 << 10
 #: Everything in ASCII but letters becomes a space.
 LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -67,7 +72,8 @@ class Dictionaries:
         words = plain_words(text) if text else b""
         if not self.by or not words or not any(map(str.isalpha, words.decode())):
             return UNDETERMINED, 0.0
-        size = sorted((len(c.compress(words)), name) for name, c in self.by)
+        blocks = [words[at : at + BLOCK] for at in range(0, len(words), BLOCK)]
+        size = sorted((sum(len(c.compress(b)) for b in blocks), name) for name, c in self.by)
         return size[0][1], 1 - size[0][0] / size[1][0] if len(size) > 1 else 1.0
 
 

@@ -60,6 +60,15 @@ def test_languages(spark):
     assert {r.lang_pred for r in identify(docs, {}).collect()} == {"und"}
 
 
+def test_long_texts_keep_their_language(spark):
+    rnd = random.Random(5)
+    own = {"en": "the house with green doors stands there".split(), "de": "das grüne haus steht schön zwischen bäumen".split()}
+    rows = [(i, " ".join(rnd.choices(own[k], k=n)), k) for i, (k, n) in enumerate([("en", 12), ("de", 12)] * 50 + [("en", 900_000), ("de", 900_000)])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = identify(docs, learn_dictionaries(docs.where("doc_id < 100"))).where("doc_id >= 100").collect()
+    assert {(r.doc_id, r.lang_pred, r.rejected) for r in got} == {(100, "en", False), (101, "de", False)}
+
+
 def test_language_model_counts_and_gain(spark):
     rnd = random.Random(7)
     rows = [(0, None), (1, "")]
