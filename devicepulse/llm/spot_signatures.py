@@ -4,43 +4,61 @@ A spot is a content word that follows a common word, or that opens the text. Wit
 next two content words it forms a chain; a text's fingerprint is the set of its
 chains. Navigation, lists and other text without common words leave few spots, so the
 running prose decides. Everything is built from SQL functions.
+
+The common words are those that stand in most texts of the corpus, whatever its languages.
+A text that has hardly any of them, such as one in a rare language, has a spot at every word.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Common words of English, German, French and Spanish.
-COMMON = """
-a an and are as at be been but by for from had has have he her his i in is it its not of on or she so that the their
-there they this to was we were which who will with would you
-aber als am auch auf aus bei bin bis da das dass dem den der des die du ein eine einem einen einer eines er es für hat
-ich ihr im ist kann mit nach nicht noch nur oder sein sich sie sind so um und uns vom von vor war was wie wir zu zum zur
-au aux avec ce ces cette dans de des du elle en est et il ils je la le les leur lui mais ne nous on ou où par pas plus
-pour qu que qui sa se ses son sont sur un une vous
-al como con del el ella ellos es esta este la las lo los más muy no o para pero por que se ser si sin sobre son su sus
-también un una uno y ya
-""".split()
-
+#: So many words count as common.
+COMMON_WORDS = 200
+#: A text with less than one common word in so many has a spot at every word.
+SPARSE = 20
 SPOT = "\x01"
 #: Comparisons are left out where the sizes of two sets already keep their likeness under this.
 FLOOR = 0.05
 
 
-def spot_chains(text: Column, chain: int = 3, common: list[str] = COMMON) -> Column:
+def words_of(text: Column) -> Column:
+    """Runs of letters and digits in lower case; a text without any has one empty word."""
+    return F.split(F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " ")), " ")
+
+
+def common_words(texts: DataFrame, text: str = "text", limit: int = COMMON_WORDS) -> list[str]:
+    """The words that stand in most texts; of equally frequent ones the first in order."""
+    words = texts.select(F.explode(F.array_distinct(words_of(F.col(text)))).alias("word")).where("word != ''")
+    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(limit)
+    return sorted(r.word for r in top.collect())
+
+
+def spot_chains(text: Column, common: list[str], chain: int = 3) -> Column:
     """The set of a text's chains, as sorted 64-bit hashes. A text without words has one empty chain."""
-    plain = F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "))
-    marked = F.transform(F.split(plain, " "), lambda w: F.when(w.isin(sorted(set(common))), SPOT).otherwise(w))
-    # Each common word becomes a mark on the next content word.
-    content = F.split(F.concat(F.lit(SPOT), F.replace(F.array_join(marked, " "), F.lit(SPOT + " "), F.lit(SPOT))), " ")
-    return F.array_sort(F.array_distinct(chains_of(content, chain)))
+
+    def marked(words: Column) -> Column:
+        # Each common word becomes a mark on the next content word.
+        marks = F.transform(words, lambda w: F.when(w.isin(common), SPOT).otherwise(w)) if common else words
+        content = F.split(F.concat(F.lit(SPOT), F.replace(F.array_join(marks, " "), F.lit(SPOT + " "), F.lit(SPOT))), " ")
+        every = F.transform(words, lambda w: F.concat(F.lit(SPOT), w))
+        return once(content, lambda c: F.when((F.size(words) - F.size(c)) * SPARSE < F.size(words), every).otherwise(c))
+
+    return F.array_sort(F.array_distinct(chains_of(once(words_of(text), marked), chain)))
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is evaluated once, however often it is named."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
 def chains_of(content: Column, chain: int) -> Column:
     """Hashes of the chains that start at marked words; ``content`` is evaluated once."""
-    hashed = F.transform(
-        F.array(content),
+    return once(
+        content,
         lambda words: F.array_compact(
             F.transform(
                 words,
@@ -50,7 +68,6 @@ def chains_of(content: Column, chain: int) -> Column:
             )
         ),
     )
-    return F.element_at(hashed, 1)
 
 
 def likeness(a: Column, b: Column, floor: float = FLOOR) -> Column:
@@ -79,6 +96,7 @@ def edited_likeness(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     that repeat a key each has the next as neighbour; null keys come last. Other columns are not read.
     """
     rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    common = common_words(rows)
     # Neighbours meet in ranges of keys; the first text of a range follows the last one of the range above.
     parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = rows.select(F.percentile_approx("id", [i / parts for i in range(1, parts)], 10 * parts)).first()[0]
@@ -97,12 +115,12 @@ def edited_likeness(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
         "range", F.coalesce(F.lead("range").over(order), F.max("range").over(everything)).alias("below")
     )
     edges = follows.join(tops.withColumnRenamed("range", "below"), "below").select(
-        "range", "top", spot_chains(F.col("top")).alias("top_chains")
+        "range", "top", spot_chains(F.col("top"), common).alias("top_chains")
     )
     down = Window.partitionBy("range").orderBy(F.desc_nulls_last("id"))
     paired = (
         rows.repartition("range")
-        .withColumn("chains", spot_chains(F.col("text")))
+        .withColumn("chains", spot_chains(F.col("text"), common))
         .withColumns({"next": F.lead("text").over(down), "next_chains": F.lead("chains").over(down)})
         .join(edges, "range", "left")
     )
@@ -111,7 +129,7 @@ def edited_likeness(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     edited = F.concat(F.left("text", n - F.floor(n / share)), F.left(following, F.floor(n / share).cast("int")))
     made = paired.select(
         "id", n.cast("long").alias("n_chars"), edited.alias("edited"), "chains", F.coalesce("next_chains", "top_chains").alias("next_chains")
-    ).withColumn("edited_chains", spot_chains(F.col("edited")))
+    ).withColumn("edited_chains", spot_chains(F.col("edited"), common))
     return made.select(
         F.col("id").alias(key),
         "n_chars",

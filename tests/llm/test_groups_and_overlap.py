@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 import re
 from collections import defaultdict
 
@@ -86,6 +87,17 @@ def test_edited_texts_stay_alike(spark):
             assert got[key].near_edited == 1 and got[key].fingerprint == got[key].edited_fingerprint
 
 
+def test_texts_in_any_language_are_fingerprinted_whole(spark):
+    """Made-up words stand for languages; one text alone has its own, and all open alike."""
+    rnd = random.Random(3)
+    prose = lambda name: " ".join(f"{name}{rnd.randrange(5 if k % 2 else 2000)}" for k in range(120))
+    rows = [(i, f"same three words {prose('ka')}") for i in range(300)] + [(i, f"same three words {prose(f'zu{i}x')}") for i in (300, 301)]
+    got = {r.doc_id: r for r in edited_likeness(table(spark, rows)).collect()}
+    assert min(len(r.fingerprint.split(",")) for r in got.values()) > 30
+    assert got[301].near_next < 0.1 and got[299].near_next < 0.1
+    assert 0.3 < got[301].near_edited < 1 and 0.3 < got[299].near_edited < 1
+
+
 def test_empty_tables(spark):
     empty = table(spark, [])
     assert near_groups(fingerprints(empty)).count() == 0
