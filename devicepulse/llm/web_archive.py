@@ -17,6 +17,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from datetime import datetime
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -50,14 +51,17 @@ def url_key(url: str | None) -> str:
     return ",".join(reversed(host.split("."))) + port + ")" + (parts.path or "/") + (f"?{query}" if query else "")
 
 
-def record(page: int, url: str | None, captured: str, payload: bytes, digest: bytes, refers_to: int | None) -> bytes:
-    """One record. A revisit keeps the HTTP headers, which name the payload's length, but no payload."""
+def record(page: int | None, url: str | None, captured: str, payload: bytes, digest: bytes, refers_to: int | None) -> bytes:
+    """One record. A revisit keeps the HTTP headers, which name the payload's length, but no payload.
+
+    The record of a page without an id gets a name of its own.
+    """
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     body = http if refers_to is not None else http + payload
     head = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <urn:page:{page}>",
+        f"WARC-Record-ID: <urn:{f'uuid:{uuid.uuid4()}' if page is None else f'page:{page}'}>",
         f"WARC-Date: {captured}",
         f"WARC-Target-URI: {re.sub(r'[\r\n]+', ' ', url or '')}",
         f"WARC-Payload-Digest: sha1:{base64.b32encode(digest).decode()}",
@@ -129,6 +133,11 @@ class LoserTree:
             self.play(top)
 
 
+def place(url: str, captured: datetime, page: int | None) -> tuple:
+    """Order of the index; of equal URLs and times, pages without an id come first."""
+    return url, captured, page is not None, page or 0
+
+
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write ``page``, ``url``, ``captured``, ``html``, ``refers_to`` rows as records; return their index entries.
 
@@ -152,7 +161,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                 at += len(made)
         if out is not None:
             out.close()
-            entries.sort()
+            entries.sort(key=lambda e: place(*e[:3]))
             kinds = [pa.string(), pa.timestamp("us", "UTC"), pa.int64(), pa.string(), pa.int64(), pa.int64()]
             names = ["url_key", "captured", "page", "file", "offset", "length"]
             for i in range(0, len(entries), 50_000):
@@ -175,7 +184,7 @@ def merge_index(entries: DataFrame) -> DataFrame:
             schema = batch.schema
             for row in batch.to_pylist():
                 runs.setdefault(row["file"], []).append(row)
-        order = lambda row: (row["url_key"], row["captured"], row["page"])
+        order = lambda row: place(row["url_key"], row["captured"], row["page"])
         # Parts of a run may arrive in any order.
         whole = [iter(sorted(run, key=order)) for run in runs.values()]
         rows: list[dict] = []
@@ -208,7 +217,7 @@ def read_archives(files: DataFrame, folder: str) -> DataFrame:
                         size = int(re.search(rb"Content-Length: (\d+)", http)[1])
                         if kind == "response" and (len(payload) != size or hashlib.sha1(payload).digest() != digest):
                             raise ValueError(f"{name} is damaged at {at}")
-                        page = lambda field: int(head[field].removeprefix("<urn:page:").rstrip(">")) if field in head else None
+                        page = lambda field: int(m[1]) if (m := re.fullmatch(r"<urn:page:(-?\d+)>", head.get(field, ""))) else None
                         url = head["warc-target-uri"]
                         rows.append((name, at, page("warc-record-id"), url, size, digest.hex(), kind, page("warc-refers-to")))
                 for i in range(0, len(rows), 50_000):
@@ -225,20 +234,20 @@ def archive_pages(
 
     Of pages with equal payloads of at least REVISIT_BYTES, the one with the largest key is stored
     whole and the others as revisits of it. ``captured`` names a timestamp column; without one, or
-    where it is null, a page counts as captured at the epoch plus its key in seconds.
+    where it is null, a page counts as captured at the epoch plus its key in seconds, and one without a key at the epoch.
 
     Returns for each page the key, ``url_key``, ``captured``, ``payload_bytes``, ``payload_digest``
     (hex SHA-1), ``record_type``, ``refers_to`` and ``range`` (its part of the ordered index). A null
-    html is an empty payload and a null URL an empty one. Pages with a null key are left out, as no
-    record can name them; rows that repeat a key each get a record. Other columns are not read.
+    html is an empty payload and a null URL an empty one. Pages with a null key keep it; no other
+    page refers to them. Rows that repeat a key each get a record. Other columns are not read.
     """
     spark = pages.sparkSession
     folder = run_dir(spark, "archives")
     folder = folder if re.match(r"\w+:", folder) else f"file://{folder}"
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path, recursive=True)
-    counted = F.timestamp_seconds(F.col(key))
-    rows = pages.where(F.col(key).isNotNull()).select(
+    counted = F.timestamp_seconds(F.coalesce(F.col(key), F.lit(0)))
+    rows = pages.select(
         F.col(key).cast("long").alias("page"),
         F.col(url).alias("url"),
         (F.coalesce(F.col(captured), counted) if captured else counted).cast("timestamp").alias("captured"),
@@ -254,7 +263,7 @@ def archive_pages(
         .drop("n")
     )
     planned = rows.join(whole, "same", "left").withColumn(
-        "refers_to", F.when(F.col("stored") != F.col("page"), F.col("stored"))
+        "refers_to", F.when(~F.col("stored").eqNullSafe(F.col("page")), F.col("stored"))
     )
     # Written once: the entries name the files.
     entries = write_archives(planned, folder).checkpoint()

@@ -111,6 +111,14 @@ def test_archives_round_trip(spark):
     assert url_key("http://a.example:80/") == "example,a)/"
 
 
+def test_pages_without_an_id_are_archived(spark):
+    same, other = "<p>same</p>" * 100, "<p>other</p>" * 100
+    pages = [(None, "http://a.example", same), (7, "http://a.example", same), (None, "http://a.example", other), (None, "http://a.example", other), (0, "http://a.example", "")]
+    got = archive_pages(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)).collect()
+    found = Counter((r.page_id, r.payload_bytes, r.refers_to) for r in got)
+    assert found == {(None, len(same), 7): 1, (7, len(same), None): 1, (None, len(other), None): 2, (0, 0, None): 1}
+
+
 @pytest.mark.parametrize("sizes", [[], [0], [5], [3, 0, 4], [1, 2, 3, 4, 5, 6, 7]])
 def test_loser_tree_merges(sizes):
     rnd = random.Random(1)
