@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from devicepulse.llm.benchmark_overlap import benchmark_hits
 from devicepulse.llm.language_id import fold, identify, learn_dictionaries
+from devicepulse.llm.personal_data import KINDS, personal_spans, printed_spans
 from devicepulse.llm.piece_encoding import encode_pieces
 from devicepulse.llm.recurrent_scores import score_texts
 from devicepulse.llm.repeated_bytes import remove_repeated_bytes
 from devicepulse.llm.repeated_passages import remove_repeats
 from devicepulse.llm.simhash_groups import fingerprints, near_groups
 from devicepulse.llm.spot_signatures import edited_likeness
+from devicepulse.llm.target_resampling import resample
 from devicepulse.llm.token_counts import count_tokens
 from devicepulse.llm.web_archive import archive_pages
 from devicepulse.session import read_table
@@ -97,3 +99,21 @@ def piece_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     return out.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def target_like_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents weighed by their likeness to the benchmark texts, and a twentieth of them drawn by weight."""
+    return resample(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"), percent=5)
+
+
+def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Addresses, card and phone numbers in documents: counts and places by strict rules, and all places found."""
+    out = personal_spans(read_table(spark, tables, "documents"))
+    found = F.transform("base", lambda s: s["kind"])
+    counts = [F.size(found) - F.size(F.array_remove(found, k)) for k in range(len(KINDS))]
+    return out.select(
+        "doc_id",
+        *[n.cast("long").alias(f"n_{kind}") for n, kind in zip(counts, KINDS, strict=True)],
+        F.sha2(printed_spans(F.col("base")), 256).alias("base_sha256"),
+        printed_spans(F.col("spans")).alias("spans"),
+    )
