@@ -22,21 +22,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Declared schema of the fields the jobs read from an event. Unknown fields
-# are skipped by the parser; text leaves keep numbers as their literal text.
-EVENT_SCHEMA = (
-    "common struct<mid:string,uid:string,ar:string,ch:string,vc:string>, "
-    "ts string, _corrupt_record string"
-)
-# Second, flat reading used only for rows the first one flags as corrupt:
-# it tells a broken document from one whose ``common`` is not an object.
-FLAT_SCHEMA = "ts string, _corrupt_record string"
-JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
+# Declared fields that the jobs read from an event. Unknown fields are skipped by the parser; text
+# leaves keep numbers as text, and a field that is not of the declared kind is null.
+COMMON_FIELDS = ("mid", "uid", "ar", "ch", "vc")
+EVENT_FIELDS = "common struct<" + ",".join(f"{name}:string" for name in COMMON_FIELDS) + ">, ts string"
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Put behind a text before it is parsed: only after a single whole value is this the second one.
+END_MARK = "\x7fend of message\x7f"
 
 # Epoch milliseconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59.999Z.
 MIN_EPOCH_MS = -62135596800000
@@ -49,68 +41,47 @@ BAD_TS = "bad_ts"
 NO_MID = "no_mid"
 
 
-def is_json_object_text(value: Column) -> Column:
-    """True when the text starts (after JSON whitespace) with an object."""
-    return value.rlike(r"^[ \t\r\n]*\{")
+def parse_object(value: Column, kind: str, mark: str = "ts") -> Column:
+    """Parse a text that is one JSON object, with nothing behind it; any other text gives null.
+
+    ``kind`` is a struct or map type with a text field named ``mark``. A parser stops at the end of the first
+    value, so the text is read as the first element of an array that goes on with a mark.
+    """
+    end = '{"%s":"%s"}' % (mark, END_MARK.replace("\x7f", "\\u007f"))
+    parsed = F.from_json(F.concat(F.lit("["), value, F.lit(f",{end}]")), f"array<{kind}>", JSON_OPTIONS)
+    return F.when((F.size(parsed) == 2) & (F.get(parsed, F.lit(1))[mark] == END_MARK), F.get(parsed, F.lit(0)))
 
 
-def has_trailing_text(value: Column) -> Column:
-    """True when something follows the object that the text starts with.
+def written_number(text: Column, value: Column, name: str) -> Column:
+    """A field's text, where numbers with a fraction or exponent are as written in the message ``value``.
 
-    A parser stops at the object's end. So where a closing brace is followed by anything but the signs that
-    go on within a document, the text does not end in a brace, or opening and closing braces differ in
-    number, the text is read once more as part of an array.
+    The parser gives 1.50 as 1.5 and 1e3 as 1000.0. Only for such texts is the message searched for the number.
     """
-    suspect = (
-        value.rlike(r"\}[ \t\r\n]*[^ \t\r\n,\]}]")
-        | ~value.rlike(r"\}[ \t\r\n]*\z")
-        | (F.length(F.translate(value, "{", "")) != F.length(F.translate(value, "}", "")))
-    )
-    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]"))) == 2
-    return F.when(suspect, ~F.coalesce(alone, F.lit(False))).otherwise(F.lit(False))
+    written = F.regexp_extract(value, f'"{name}"[ \\t\\r\\n]*:[ \\t\\r\\n]*(-?[0-9][0-9.eE+-]*)', 1)
+    same = written.try_cast("double") == text.try_cast("double")
+    return F.when(text.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$") & same, written).otherwise(text)
 
 
-def decode_value(value: Column, extra: tuple[str, ...] = ()) -> Column:
+def decode_value(value: Column, extra: dict[str, str] | None = None) -> Column:
     """Parse a message value into a struct of mid, uid, ar, ch, vc, ts and reject_reason.
 
     ``ts`` is a bigint (null unless valid); ``reject_reason`` is null for a
-    usable message. ``extra`` names further top-level fields returned as
-    their raw JSON text (an object stays its JSON text), read in the same
-    parse; as text they cannot make a document unreadable.
+    usable message. ``extra`` names further top-level fields and their types, read in the same
+    parse; a field of another kind is null.
     """
-    schema = EVENT_SCHEMA + "".join(f", `{name}` string" for name in extra)
-    parsed = F.from_json(value, schema, JSON_OPTIONS)
-    corrupt = parsed["_corrupt_record"].isNotNull()
-    flat = F.from_json(value, FLAT_SCHEMA, JSON_OPTIONS)
-    # Evaluated only for rows flagged corrupt: the CASE keeps the second
-    # parse off the common path.
-    broken = (
-        value.isNull()
-        | parsed.isNull()
-        | ~is_json_object_text(value)
-        | has_trailing_text(value)
-        | F.when(corrupt, flat["_corrupt_record"].isNotNull()).otherwise(F.lit(False))
-    )
-    ts_text = F.when(corrupt, flat["ts"]).otherwise(parsed["ts"])
-    ts_num = F.when(ts_text.rlike(r"^-?[0-9]+\z"), ts_text.try_cast("bigint"))
-    ts_ok = ts_num.isNotNull() & ts_num.between(MIN_EPOCH_MS, MAX_EPOCH_MS)
-    # A corrupt flag on a well-formed object means ``common`` is not an object.
-    common = F.when(corrupt, F.lit(None)).otherwise(parsed["common"])
-    mid = common["mid"]
+    extra = extra or {}
+    event = parse_object(value, f"struct<{EVENT_FIELDS}" + "".join(f", `{name}` {kind}" for name, kind in extra.items()) + ">")
+    ts_num = F.when(event["ts"].rlike(r"^-?[0-9]+\z"), event["ts"].try_cast("bigint"))
+    ts = F.when(ts_num.between(MIN_EPOCH_MS, MAX_EPOCH_MS), ts_num)
+    common = event["common"]
     reason = (
-        F.when(broken, F.lit(BAD_JSON))
-        .when(~ts_ok, F.lit(BAD_TS))
-        .when(mid.isNull(), F.lit(NO_MID))
+        F.when(event.isNull(), F.lit(BAD_JSON)).when(ts.isNull(), F.lit(BAD_TS)).when(common["mid"].isNull(), F.lit(NO_MID))
     )
     return F.struct(
-        F.when(~broken, mid).alias("mid"),
-        F.when(~broken, common["uid"]).alias("uid"),
-        F.when(~broken, common["ar"]).alias("ar"),
-        F.when(~broken, common["ch"]).alias("ch"),
-        F.when(~broken, common["vc"]).alias("vc"),
-        F.when(~broken & ts_ok, ts_num).alias("ts"),
+        *[written_number(common[name], value, name).alias(name) for name in COMMON_FIELDS],
+        ts.alias("ts"),
         reason.alias("reject_reason"),
-        *[F.when(~broken & ~corrupt, parsed[name]).alias(name) for name in extra],
+        *[event[name].alias(name) for name in extra],
     )
 
 
@@ -144,7 +115,7 @@ def utc_day_of_timestamp(ts: Column) -> Column:
 
 
 def decode_log(
-    log: DataFrame, keep=("topic", "partition", "offset", "timestamp"), extra: tuple[str, ...] = ()
+    log: DataFrame, keep=("topic", "partition", "offset", "timestamp"), extra: dict[str, str] | None = None
 ) -> DataFrame:
     """One row per log row: the kept coordinates plus decoded fields and reject_reason.
 
@@ -154,7 +125,7 @@ def decode_log(
     filter on ``reject_reason`` stays above the parse instead of being
     pushed into the scan as a second copy of it.
     """
-    parsed = log.select(*keep, decode_value(F.col("value"), tuple(extra)).alias("_decoded"))
+    parsed = log.select(*keep, decode_value(F.col("value"), extra).alias("_decoded"))
     return parsed.select(*keep, F.inline(F.array(F.col("_decoded"))))
 
 
@@ -163,7 +134,7 @@ def valid_events(
     topic: str | None = "app_start",
     tz: str = "UTC",
     keep=("topic", "partition", "offset", "timestamp"),
-    extra: tuple[str, ...] = (),
+    extra: dict[str, str] | None = None,
 ) -> DataFrame:
     """Usable events of one topic (or all topics when ``topic`` is None) with dt and hour.
 

@@ -18,8 +18,9 @@ MESSAGE = ["topic", "partition", "offset"]
 
 def _messages(log: DataFrame, topic: str, payload: str, fields: dict[str, str]) -> DataFrame:
     """Usable messages of ``topic`` once each, with text fields of one payload object."""
-    ev = valid_events(log, topic=topic, keep=("topic", "partition", "offset", "timestamp"), extra=(payload,))
-    cols = {name: F.get_json_object(F.col(payload), f"$.{path}") for name, path in fields.items()}
+    kind = "struct<" + ",".join(f"{path}:string" for path in fields.values()) + ">"
+    ev = valid_events(log, topic=topic, keep=("topic", "partition", "offset", "timestamp"), extra={payload: kind})
+    cols = {name: F.col(payload)[path] for name, path in fields.items()}
     picked = ev.select(*MESSAGE, "dt", "mid", "vc", *[c.alias(n) for n, c in cols.items()])
     # Copies of a message are equal in every column.
     return picked.distinct()
@@ -89,8 +90,8 @@ FUNNEL = ("good_detail", "cart", "trade", "payment")
 
 def purchase_funnel_job(log: DataFrame, pages: tuple[str, ...] = FUNNEL) -> DataFrame:
     """Devices per day that saw each of ``pages`` later than the one before it."""
-    views = valid_events(log, topic="app_page", keep=(), extra=("page",))
-    step = F.array_position(F.lit(list(pages)), F.get_json_object("page", "$.page_id")).cast("int")
+    views = valid_events(log, topic="app_page", keep=(), extra={"page": "struct<page_id:string>"})
+    step = F.array_position(F.lit(list(pages)), F.col("page.page_id")).cast("int")
     views = views.select("dt", "mid", "ts", F.when(step > 0, step).alias("step"))
     # Views of other pages are kept as one row a day, which says that the day has events.
     listed = F.col("step").isNotNull()

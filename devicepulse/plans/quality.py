@@ -10,8 +10,7 @@ from devicepulse.functions.events import (
     JSON_OPTIONS,
     MS_PER_DAY,
     decode_log,
-    has_trailing_text,
-    is_json_object_text,
+    parse_object,
     valid_events,
 )
 from devicepulse.functions.jsonrows import object_fields
@@ -93,11 +92,10 @@ FROM activity_log GROUP BY ALL
 def json_field_profile_job(log: DataFrame) -> DataFrame:
     # Read as a map of texts, a JSON null is null and any other value is not.
     value, as_map = F.col("value"), "map<string,string>"
-    whole = is_json_object_text(value) & ~has_trailing_text(value)
-    top = F.from_json(value, as_map, JSON_OPTIONS)
+    top = parse_object(value, as_map)
     # Null where ``common`` is not an object.
     common = F.from_json(value, f"common {as_map}", JSON_OPTIONS)["common"]
-    docs = log.where(whole).select("topic", top.alias("top"), common.alias("common")).where(F.col("top").isNotNull())
+    docs = log.select("topic", F.inline(F.array(F.struct(top.alias("top"), common.alias("common"))))).where(F.col("top").isNotNull())
     inner = F.transform(
         object_fields(F.col("common")),
         lambda e: F.struct(F.concat(F.lit("common."), e["key"]).alias("key"), e["value"].alias("value")),

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +56,17 @@ ODD_VALUES = [
     ('{"common":{"mid":4669,"uid":12},"ts":0}', None, 0, "4669"),
     ('{"common":{"mid":"\\u00e9"},"ts":1}', None, 1, "é"),
     ('{"common":{"mid":""},"ts":1}', None, 1, ""),
+    ('{"common":{"mid":"a"},"ts":1},{"b":2}', "bad_json", None, None),
+    ('{"common":{"mid":"a"},"ts":1}}', "bad_json", None, None),
+    ('{"common":{"mid":"{"},"ts":1}}', "bad_json", None, None),
+    ('{"common":{"mid":"a"},"ts":1}]', "bad_json", None, None),
+    ('{"common":{"mid":"a"},"ts":1} x', "bad_json", None, None),
+    ('{"common":{"mid":"a"},"ts":1},', "bad_json", None, None),
+    ('{"common":{"mid":"}"},"ts":1}', None, 1, "}"),
+    ('{"common":{"mid":1.50},"ts":1}', None, 1, "1.50"),
+    ('{"common":{"mid" : 1e3},"ts":1}', None, 1, "1e3"),
+    ('{"common":{"mid":"1.50"},"ts":1}', None, 1, "1.50"),
+    ('{"common":{"mid":-0.0},"ts":1}', None, 1, "-0.0"),
 ]
 
 
@@ -107,6 +120,23 @@ def test_event_time_order_and_zone(spark):
     assert got[("2024-01-01", "m1")] == 1
 
 
+def test_only_single_objects_are_json(spark):
+    """Pieces of made-up JSON in any order, against Python's parser."""
+    rnd = random.Random(1)
+    pieces = ["{", "}", "[", "]", ",", '"a"', ":", "1", '{"a":1}', '{"ts":1}', '"{"', '"}"', " ", "null"]
+    values = ["".join(rnd.choices(pieces, k=rnd.randrange(1, 9))) for _ in range(4000)] + ['{"ts":1}', '{"a":"{"}', "{}", ' {"a":[{}]} ']
+
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    rows = decode_log(_log(spark, [(0, i, v) for i, v in enumerate(values)])).collect()
+    wrong = [values[r.offset] for r in rows if (r.reject_reason != "bad_json") != is_object(values[r.offset])]
+    assert not wrong and sum(map(is_object, values)) > 20
+
+
 @pytest.mark.parametrize("value,reason,ts,mid", ODD_VALUES)
 def test_odd_values(spark, value, reason, ts, mid):
     row = decode_log(_log(spark, [(0, 0, value)])).first()
