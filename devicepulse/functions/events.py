@@ -62,12 +62,23 @@ def written_number(text: Column, value: Column, name: str) -> Column:
     return F.when(text.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$") & same, written).otherwise(text)
 
 
+def nested_text(text: Column, value: Column, name: str) -> Column:
+    """The JSON text of a top-level list or object of the message ``value``; null where the field is a string.
+
+    Once it is read, a string that holds such a text looks the same. The type is looked up only in messages that
+    have a string after a field of this name.
+    """
+    field = F.try_variant_get(F.try_parse_json(value), f"$.{name}", "variant")
+    is_string = value.rlike(f'"{name}"[ \\t\\r\\n]*:[ \\t\\r\\n]*"') & (F.schema_of_variant(field) == "STRING")
+    return F.when(~F.coalesce(is_string, F.lit(False)), text)
+
+
 def decode_value(value: Column, extra: dict[str, str] | None = None) -> Column:
     """Parse a message value into a struct of mid, uid, ar, ch, vc, ts and reject_reason.
 
     ``ts`` is a bigint (null unless valid); ``reject_reason`` is null for a
     usable message. ``extra`` names further top-level fields and their types, read in the same
-    parse; a field of another kind is null.
+    parse; a field of another kind is null. The type string gives the JSON text of a list or object.
     """
     extra = extra or {}
     event = parse_object(value, f"struct<{EVENT_FIELDS}" + "".join(f", `{name}` {kind}" for name, kind in extra.items()) + ">")
@@ -81,7 +92,10 @@ def decode_value(value: Column, extra: dict[str, str] | None = None) -> Column:
         *[written_number(common[name], value, name).alias(name) for name in COMMON_FIELDS],
         ts.alias("ts"),
         reason.alias("reject_reason"),
-        *[event[name].alias(name) for name in extra],
+        *[
+            (nested_text(event[name], value, name) if kind == "string" else event[name]).alias(name)
+            for name, kind in extra.items()
+        ],
     )
 
 

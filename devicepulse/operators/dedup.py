@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 ARRIVAL_ORDER = ("timestamp", "partition", "offset")
 EVENT_TIME_ORDER = ("ts", "partition", "offset")
+# Bytes of keys that are broadcast.
+SMALL_KEYS = 32 << 20
 
 
 def first_per_key(
@@ -40,14 +42,25 @@ def first_per_key(
     return df.withColumn("_rank", rank).where(F.col("_rank") == 1).select(*keys, *columns)
 
 
-def drop_seen(df: DataFrame, seen: DataFrame, keys: Sequence[str] = ("dt", "mid")) -> DataFrame:
+def few_keys(df: DataFrame, keys: Sequence[str] = ("dt", "mid"), limit: int = SMALL_KEYS) -> bool:
+    """Whether the keys of ``df`` take so few bytes that every executor can hold them."""
+    size = sum((F.coalesce(F.octet_length(F.col(k).cast("string")), F.lit(0)) for k in keys), F.lit(16 * len(keys)))
+    return (df.agg(F.sum(size)).first()[0] or 0) <= limit
+
+
+def drop_seen(df: DataFrame, seen: DataFrame, keys: Sequence[str] = ("dt", "mid"), few: bool | None = None) -> DataFrame:
     """Rows of ``df`` whose ``keys`` do not occur in ``seen`` (exact match).
 
-    A left anti join; ``seen`` is projected to the keys so that only they
-    are shuffled.
+    ``df`` should be stored, or cheap to read again. If its keys are few, they are sent to where ``seen`` is read and
+    looked up there, so ``seen`` is not shuffled, however large it is. Otherwise both are shuffled on the keys.
+    ``few`` is the answer of ``few_keys``, where the caller has it already.
     """
     keys = list(keys)
-    return df.join(seen.select(*keys), on=keys, how="left_anti")
+    seen = seen.select(*keys)
+    if few_keys(df, keys) if few is None else few:
+        # At most as many keys as ``df`` has.
+        seen = F.broadcast(seen.join(F.broadcast(df.select(*keys)), keys, "left_semi").distinct())
+    return df.join(seen, on=keys, how="left_anti")
 
 
 def active_set(

@@ -11,8 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from devicepulse.operators.quarantine import read_if_exists
@@ -189,15 +188,13 @@ def commit_offsets(ranges, commit_log_path: str, group_id: str, last_seq: int |
     return rows[-1][0]
 
 
-def range_filter(ranges: list[tuple[str, int, int, int]]):
-    """A filter that keeps every row a batch's ranges (topic, partition, from, until) could hold.
-
-    Two comparisons whatever the number of partitions: Parquet skips row groups whose offsets lie
-    outside. It also lets rows of other partitions through, so an exact check must follow.
-    """
-    if not ranges:
-        return F.lit(False)
-    return F.col("offset").between(F.lit(min(r[2] for r in ranges)), F.lit(max(r[3] for r in ranges) - 1))
+def ranges_and_days(batch: DataFrame, day: Column) -> tuple[list[tuple[str, int, int, int]], list[str]]:
+    """A batch's offset ranges (topic, partition, from, until) and its distinct days: a few values for each partition."""
+    rows = batch.groupBy("topic", "partition").agg(
+        F.min("offset").alias("lo"), F.max("offset").alias("hi"), F.collect_set(day).alias("days")
+    ).collect()
+    ranges = [(r["topic"], int(r["partition"]), int(r["lo"]), int(r["hi"]) + 1) for r in rows]
+    return ranges, sorted({d for r in rows for d in r["days"]})
 
 
 def collect_ranges(ranges: DataFrame) -> list[tuple[str, int, int, int]]:
@@ -208,19 +205,9 @@ def collect_ranges(ranges: DataFrame) -> list[tuple[str, int, int, int]]:
     ]
 
 
-def start_offsets(saved: DataFrame, ends: DataFrame, default: str = "latest") -> DataFrame:
-    """Start offset per partition: the saved offset, else the log end (latest) or earliest.
-
-    ``ends`` is ``log_end`` of the topic at the time the reader first starts.
-    """
-    fallback = F.col("log_end") if default == "latest" else F.lit(0).cast("bigint")
-    out = ends.join(saved.select("topic", "partition", "next_offset"), ["topic", "partition"], "left")
-    return out.select("topic", "partition", F.coalesce("next_offset", fallback).alias("start_offset"))
-
-
-def offsets_map(starts: DataFrame) -> dict[int, int]:
-    """Start offsets collected to the driver: one small value per topic partition."""
-    return {int(r["partition"]): int(r["start_offset"]) for r in starts.collect()}
+def offsets_map(starts: DataFrame, column: str = "start_offset") -> dict[int, int]:
+    """Offsets collected to the driver: one small value per topic partition."""
+    return {int(r["partition"]): int(r[column]) for r in starts.collect()}
 
 
 def from_offsets(log: DataFrame, starts: dict[int, int], default_start: int | None = 0) -> DataFrame:

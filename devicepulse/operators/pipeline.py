@@ -5,7 +5,7 @@ For one batch of raw topic rows:
 1. record each partition's offset range (before anything is dropped);
 2. decode the events and quarantine the rejects;
 3. keep the first-arriving event of each (dt, mid);
-4. append the pairs the daily table does not hold yet;
+4. append those whose pair is not in the seen table, and store the pairs there;
 5. only then commit the batch's next offsets for the consumer group.
 
 Every step is idempotent, so a batch replayed after a failure at any point
@@ -30,19 +30,24 @@ from devicepulse.functions.events import (
     utc_day_of_timestamp,
 )
 from devicepulse.operators.dedup import ARRIVAL_ORDER, drop_seen, first_per_key
-from devicepulse.operators.offsets import commit_offsets, range_filter
+from devicepulse.operators.offsets import commit_offsets
 from devicepulse.operators.quarantine import append_rejects, read_if_exists
-from devicepulse.operators.tables import DAILY_COLUMNS, append_new, upsert
+from devicepulse.operators.seen import SEEN_SCHEMA, Memory, remember, seen_pairs, start_from
+from devicepulse.operators.tables import DAILY_COLUMNS, DAILY_SCHEMA, upsert
 from devicepulse.session import materialize
 
 
 @dataclass
 class DailyJobPaths:
-    """Tables the job maintains: daily output, quarantine and the offsets commit log."""
+    """Tables the job maintains: daily output, quarantine, the offsets commit log, and seen pairs (beside the daily table)."""
 
     daily: str
     rejects: str
     commits: str
+    seen: str = ""
+
+    def __post_init__(self) -> None:
+        self.seen = self.seen or self.daily.rstrip("/").rsplit("/", 1)[0] + "/seen"
 
 
 def first_events(batch: DataFrame, topic: str = "app_start", tz: str = "UTC") -> DataFrame:
@@ -56,22 +61,56 @@ def first_of_decoded(decoded: DataFrame, tz: str = "UTC") -> DataFrame:
     return first.select(*activity_record_columns()).withColumn("index_dt", F.col("dt")).select(*DAILY_COLUMNS)
 
 
-def file_by_arrival_day(decoded: DataFrame, daily: str, seen: str, days: list[str]) -> None:
+def unseen(first: DataFrame, paths: DailyJobPaths, days: list[str], memory: Memory) -> tuple[DataFrame, DataFrame | None]:
+    """Stored first events whose pair no earlier batch recorded, and the seen pairs of the batch's days.
+
+    A daily table without a seen table beside it gives the first one.
+    """
+    spark = first.sparkSession
+    if read_if_exists(spark, paths.seen, SEEN_SCHEMA) is None:
+        daily = read_if_exists(spark, paths.daily, DAILY_SCHEMA)
+        if daily is not None:
+            start_from(daily, paths.seen)
+    seen = seen_pairs(spark, paths.seen, days, memory)
+    return (first if seen is None else drop_seen(first, seen)), seen
+
+
+def file_by_arrival_day(decoded: DataFrame, paths: DailyJobPaths, days: list[str], memory: Memory = Memory()) -> None:
     """File the first event of each new (dt, mid) under the UTC day it arrived.
 
-    There a device has one record, which a later one replaces. So the table cannot tell which pairs were
-    written; they are kept in a table of their own at ``seen``, partitioned by ``dt``, which is written
-    last: a batch repeated after a failure in between files the same records again.
+    There a device has one record, which a later one replaces. The seen pairs are stored last: a batch repeated
+    after a failure in between files the same records again.
     """
     keep = ["uid", "ar", "ch", "vc", "hour", "ts", *ARRIVAL_ORDER]
-    first = first_per_key(usable(decoded), ["dt", "mid"], ARRIVAL_ORDER, keep)
-    known = read_if_exists(decoded.sparkSession, seen, "mid string, dt string")
-    if known is not None:
-        first = drop_seen(first, known.where(F.col("dt").isin(days)))
-    new = materialize(first.withColumn("index_dt", utc_day_of_timestamp(F.col("timestamp"))))
+    first = materialize(first_per_key(usable(decoded), ["dt", "mid"], ARRIVAL_ORDER, keep))
+    new, seen = unseen(first, paths, days, memory)
+    new = materialize(new.withColumn("index_dt", utc_day_of_timestamp(F.col("timestamp"))))
     last = first_per_key(new, ["index_dt", "mid"], ARRIVAL_ORDER, last=True)
-    upsert(last.select(*activity_record_columns(), "index_dt"), daily, order_by=())
-    new.select("mid", "dt").write.mode("append").partitionBy("dt").parquet(seen)
+    upsert(last.select(*activity_record_columns(), "index_dt"), paths.daily, order_by=())
+    remember(new, paths.seen, seen, memory)
+
+
+def append_first_events(
+    first: DataFrame, paths: DailyJobPaths, days: list[str], memory: Memory, processing_date: str | None = None
+) -> None:
+    """Append the first event of each new (dt, mid), filed under its event day or the given date.
+
+    Pairs are stored after the rows. A batch that failed in between left its rows in the daily folders that it writes
+    to, so those are checked too. After a day is forgotten its devices are recorded again, in place of their old rows.
+    """
+    spark = first.sparkSession
+    first = materialize(first.withColumn("index_dt", F.lit(processing_date)) if processing_date else first)
+    new, seen = unseen(first, paths, days, memory)
+    if memory.lifetime:
+        new = materialize(new)
+        upsert(new, paths.daily, order_by=())
+    else:
+        stored = read_if_exists(spark, paths.daily, DAILY_SCHEMA)
+        fresh = new
+        if stored is not None:
+            fresh = drop_seen(new, stored.where(F.col("index_dt").isin([processing_date] if processing_date else days)))
+        fresh.write.mode("append").partitionBy("index_dt").parquet(paths.daily)
+    remember(new, paths.seen, seen, memory)
 
 
 def process_batch(
@@ -85,6 +124,7 @@ def process_batch(
     strict: bool = False,
     processing_date: str | None = None,
     store: Callable[[DataFrame, list[str]], None] | None = None,
+    memory: Memory = Memory(),
 ) -> int | None:
     """Run steps 1-5 on one batch of raw topic rows; return the last commit_seq written.
 
@@ -98,7 +138,7 @@ def process_batch(
     With ``strict``, a batch that holds a message which cannot be used fails
     before anything is written. ``processing_date`` files the batch's rows
     under that day instead of their event days. ``store``, given the decoded
-    batch and its event days, takes the place of steps 3 and 4.
+    batch and its event days, takes the place of steps 3 and 4. ``memory`` says how long seen pairs count.
 
     ``fail`` is an optional hook called with a step name ('write' or
     'commit') before that step, used to test recovery.
@@ -118,6 +158,7 @@ def process_batch(
                 (F.max("offset") + F.lit(1)).alias("until_offset"),
                 F.collect_set(usable_day).alias("days"),
                 F.count_if(rejected).alias("rejects"),
+                F.collect_set(F.when(rejected, utc_day_of_timestamp(F.col("timestamp")))).alias("reject_days"),
             )
             .collect()
         )
@@ -125,16 +166,13 @@ def process_batch(
         days = sorted({d for r in summary for d in r["days"]})
         if strict and (bad := sum(r["rejects"] for r in summary)):
             raise ValueError(f"{bad} messages of {topic} cannot be used")
-        append_rejects(narrow.where(rejected), paths.rejects, range_filter(ranges))
+        append_rejects(narrow.where(rejected), paths.rejects, sorted({d for r in summary for d in r["reject_days"]}))
         if fail:
             fail("write")
         if store:
             store(narrow.drop("key", "value"), days)
         else:
-            firsts = first_of_decoded(narrow.drop("key", "value"), tz)
-            if processing_date:
-                firsts = firsts.withColumn("index_dt", F.lit(processing_date))
-            append_new(firsts, paths.daily, ["dt", "mid"], "index_dt", days=days)
+            append_first_events(first_of_decoded(narrow.drop("key", "value"), tz), paths, days, memory, processing_date)
         if fail:
             fail("commit")
         return commit_offsets(ranges, paths.commits, group_id, last_seq)

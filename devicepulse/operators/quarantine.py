@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from devicepulse.functions.events import decode_log
+from devicepulse.functions.events import decode_log, utc_day_of_timestamp
 
 REJECT_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value", "reject_reason"]
 REJECT_SCHEMA = (
     "partition int, offset bigint, timestamp timestamp, key string, value string, "
-    "reject_reason string, topic string"
+    "reject_reason string, topic string, arrival_dt string"
 )
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
@@ -41,19 +41,20 @@ def write_rejects(log: DataFrame, path: str) -> None:
     append_rejects(rejects_of(log), path)
 
 
-def append_rejects(bad: DataFrame, path: str, within=None) -> None:
-    """Append rejected rows (``REJECT_COLUMNS``) to the quarantine table at ``path``.
+def append_rejects(bad: DataFrame, path: str, days: list[str] | None = None) -> None:
+    """Append rejected rows (``REJECT_COLUMNS``) to the quarantine table at ``path``, by topic and UTC arrival day.
 
     Idempotent on (topic, partition, offset): messages already quarantined
-    are not written again, so a replayed batch adds nothing. ``within`` is
-    an optional filter on the stored table (the batch's offset ranges), so
-    the check reads only what the batch could have written before.
+    are not written again, so a replayed batch adds nothing. Copies of a message
+    share its arrival time, so the check reads only the batch's arrival days; ``days``
+    has them where the caller knows them.
     """
     spark = bad.sparkSession
-    bad = bad.select(*REJECT_COLUMNS).dropDuplicates(MESSAGE_KEY)
+    arrival = utc_day_of_timestamp(F.col("timestamp"))
+    bad = bad.select(*REJECT_COLUMNS, arrival.alias("arrival_dt")).dropDuplicates(MESSAGE_KEY)
     existing = read_if_exists(spark, path, REJECT_SCHEMA)
     if existing is not None:
-        if within is not None:
-            existing = existing.where(within)
-        bad = bad.join(existing.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
-    bad.write.mode("append").partitionBy("topic").parquet(path)
+        if days is None:
+            days = [r[0] for r in bad.select("arrival_dt").distinct().collect()]
+        bad = bad.join(existing.where(F.col("arrival_dt").isin(days)).select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
+    bad.write.mode("append").partitionBy("topic", "arrival_dt").parquet(path)

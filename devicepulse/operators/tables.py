@@ -2,7 +2,6 @@
 
 * ``upsert``       -- a repeated key replaces the whole stored row; last write wins.
 * ``write_daily``  -- route activity records to one folder per day.
-* ``append_new``   -- append only rows whose key the table does not hold yet.
 * ``keep_earliest`` -- repair days in which a key stands more than once.
 * ``replace_event_days`` -- put new rows in the place of all rows of some event days.
 * ``compact_days`` -- write a table anew with few files for each day.
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from devicepulse.operators.dedup import first_per_key
 from devicepulse.operators.quarantine import read_if_exists
-from devicepulse.session import materialize, shared_dir
+from devicepulse.session import materialize
 
 DAILY_SCHEMA = (
     "mid string, uid string, ar string, ch string, vc string, dt string, hour string, "
@@ -51,8 +50,8 @@ def upsert(
 ) -> None:
     """Write ``batch`` so that each key keeps one whole row: the last by ``order_by``, stored or new.
 
-    A new row wins a tie with the stored one. Without ``order_by``, the batch has one row for each
-    key, and it always replaces the stored one.
+    The stored row wins a tie with a new one, so that no repeated batch changes it. Without ``order_by``, the batch
+    has one row for each key, and it always replaces the stored one.
 
     Stored rows of other keys stay; days not in the batch are not rewritten.
     Writing any earlier batch again, or an empty batch, changes nothing.
@@ -72,9 +71,11 @@ def upsert(
         merged = latest
     else:
         touched = stored.where(F.col(partition_by).isin(days))
-        both = touched.withColumn("_new", F.lit(0)).unionByName(latest.withColumn("_new", F.lit(1)))
+        # The last by ``order_by`` is kept, and among equals the last by ``_place``.
+        old, new = (1, 0) if order_by else (0, 1)
+        both = touched.withColumn("_place", F.lit(old)).unionByName(latest.withColumn("_place", F.lit(new)))
         rest = [c for c in columns if c not in keys]
-        merged = first_per_key(both, keys, [*order_by, "_new"], rest, last=True).select(*columns)
+        merged = first_per_key(both, keys, [*order_by, "_place"], rest, last=True).select(*columns)
     # Rows stay spread over the tasks of the merge, so a large day is
     # written in parallel rather than by one task.
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
@@ -151,35 +152,3 @@ def route_daily(records: DataFrame, processing_date: str | None = None) -> DataF
 def write_daily(records: DataFrame, path: str, processing_date: str | None = None) -> None:
     """File activity records under one folder per day; a repeated device keeps its latest record."""
     upsert(route_daily(records, processing_date), path, ("index_dt", "mid"), ("ts",))
-
-
-def append_new(
-    rows: DataFrame,
-    path: str,
-    keys: Sequence[str] = ("dt", "mid"),
-    partition_by: str = "index_dt",
-    schema: str = DAILY_SCHEMA,
-    days: list[str] | None = None,
-) -> None:
-    """Append the rows whose ``keys`` the table at ``path`` does not hold yet.
-
-    The stored keys are read only for the days present in the batch
-    (``days``, the values of ``keys[0]``), a filter Parquet applies to the
-    data column. When the caller does not know the days, the rows are
-    checkpointed first (one row per key, small next to the events they came
-    from) and the days are read from the checkpoint, so the batch is not
-    computed twice.
-    """
-    spark = rows.sparkSession
-    stored = read_if_exists(spark, path, schema)
-    fresh = rows
-    if stored is not None:
-        if days is None:
-            shared_dir(spark)
-            rows = rows.checkpoint()
-            days = batch_days(rows, keys[0])
-        if not days:
-            return
-        seen = stored.where(F.col(keys[0]).isin(days)).select(*keys)
-        fresh = rows.join(seen, list(keys), "left_anti")
-    fresh.write.mode("append").partitionBy(partition_by).parquet(path)

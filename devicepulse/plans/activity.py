@@ -174,12 +174,11 @@ SELECT mid, uid, ar, ch, vc, dt, "hour", ts, "partition", "offset" FROM first_ar
 
 def first_seen_incremental_job(log: DataFrame, seen: DataFrame, tz: str = "UTC") -> DataFrame:
     ev = valid_events(log, tz=tz)
-    # Dropping seen pairs before the first-per-key keeps the aggregate small;
-    # the anti join is exact on (dt, mid), so the result is the same.
-    fresh = drop_seen(ev, seen, ["dt", "mid"])
-    return first_per_key(
-        fresh, ["dt", "mid"], ARRIVAL_ORDER, ["uid", "ar", "ch", "vc", "hour", "ts", "partition", "offset"]
-    ).select(*FIRST_SEEN_COLUMNS)
+    first = first_per_key(
+        ev, ["dt", "mid"], ARRIVAL_ORDER, ["uid", "ar", "ch", "vc", "hour", "ts", "partition", "offset"]
+    )
+    # One row for each pair, stored because their keys are measured before they are looked up.
+    return drop_seen(materialize(first), seen, ["dt", "mid"]).select(*FIRST_SEEN_COLUMNS)
 
 
 def first_seen_incremental(spark: SparkSession, tables: str) -> DataFrame:

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devicepulse.functions.events import utc_day_of_timestamp
-from devicepulse.operators.offsets import COMMIT_COLUMNS, COMMIT_SCHEMA, load_offsets, log_end, start_offsets, offsets_map
+from devicepulse.operators.offsets import COMMIT_COLUMNS, COMMIT_SCHEMA, load_offsets, offsets_map
 from devicepulse.operators.pipeline import DailyJobPaths, file_by_arrival_day, process_batch
 from devicepulse.operators.quarantine import read_if_exists
-from devicepulse.operators.tables import DAILY_COLUMNS, read_daily, upsert, write_daily
+from devicepulse.operators.seen import start_from
+from devicepulse.operators.tables import DAILY_COLUMNS, DAILY_SCHEMA, read_daily, upsert, write_daily
 from devicepulse.plans.reference_sql import with_events
 from devicepulse.session import read_log, read_table, run_dir, table_path
 from devicepulse.sources.topics import TopicLog
@@ -24,21 +25,18 @@ from devicepulse.streaming import jobs as streams
 
 
 def new_job_tables(spark: SparkSession, tables: str, job: str) -> DailyJobPaths:
-    """A fresh daily table and commit log seeded from the stored ones, plus an empty quarantine."""
+    """Tables for one run: the stored commits and the seen pairs of the stored daily table; new rows get a table of their own."""
     base = run_dir(spark, job)
     paths = DailyJobPaths(daily=f"{base}/daily_activity", rejects=f"{base}/rejects", commits=f"{base}/offset_commits")
-    read_table(spark, tables, "daily_activity").select(*DAILY_COLUMNS).write.partitionBy("index_dt").parquet(
-        paths.daily
-    )
+    start_from(read_table(spark, tables, "daily_activity"), paths.seen)
     read_table(spark, tables, "offset_commits").select(*COMMIT_COLUMNS).write.parquet(paths.commits)
     return paths
 
 
-def appended_rows(spark: SparkSession, tables: str, paths: DailyJobPaths) -> DataFrame:
-    """Rows of the job's daily table whose (dt, mid) the stored table did not hold."""
-    before = read_table(spark, tables, "daily_activity").select("dt", "mid")
-    after = read_daily(spark, paths.daily)
-    return after.join(before, ["dt", "mid"], "left_anti").select(*DAILY_COLUMNS)
+def appended_rows(spark: SparkSession, paths: DailyJobPaths) -> DataFrame:
+    """The rows that the run appended."""
+    rows = read_if_exists(spark, paths.daily, DAILY_SCHEMA)
+    return spark.createDataFrame([], DAILY_SCHEMA) if rows is None else rows.select(*DAILY_COLUMNS)
 
 
 # --- batch backfills ------------------------------------------------------
@@ -49,7 +47,7 @@ def dau_backfill(spark: SparkSession, tables: str, group_id: str = "dau_live") -
     paths = new_job_tables(spark, tables, "dau-backfill")
     log = read_log(spark, tables)
     process_batch(log, paths, group_id=group_id)
-    return appended_rows(spark, tables, paths)
+    return appended_rows(spark, paths)
 
 
 DAU_BACKFILL_SQL = with_events(
@@ -88,22 +86,18 @@ def dau_backfill_batched(spark: SparkSession, tables: str, group_id: str = "dau_
     """Backfill one arrival day at a time; the appended rows equal a single pass."""
     paths = new_job_tables(spark, tables, "dau-backfill-daily")
     backfill_by_arrival_day(read_log(spark, tables), paths, group_id)
-    return appended_rows(spark, tables, paths)
+    return appended_rows(spark, paths)
 
 
 def file_by_write_date(
     batches: list[DataFrame], paths: DailyJobPaths, group_id: str = "dau_live", strict: bool = False
 ) -> None:
     """Run batches of the log, in order of arrival, into a daily table that files records by the day they arrived."""
-    seen = paths.daily.rsplit("/", 1)[0] + "/seen"
 
     def store(decoded: DataFrame, days: list[str]) -> None:
-        file_by_arrival_day(decoded, paths.daily, seen, days)
+        file_by_arrival_day(decoded, paths, days)
 
     for batch in batches:
-        spark = batch.sparkSession
-        if read_if_exists(spark, seen, "mid string, dt string") is None:
-            read_daily(spark, paths.daily).select("mid", "dt").distinct().write.partitionBy("dt").parquet(seen)
         process_batch(batch, paths, group_id=group_id, strict=strict, store=store)
 
 
@@ -113,7 +107,7 @@ def dau_filed_by_write_date(
     """Backfill with first events filed under the day they arrived, where a later record of the device replaces it."""
     paths = new_job_tables(spark, tables, "dau-write-date")
     file_by_write_date([read_log(spark, tables)], paths, group_id, strict)
-    return appended_rows(spark, tables, paths)
+    return appended_rows(spark, paths)
 
 
 DAU_FILED_BY_WRITE_DATE_SQL = with_events(
@@ -133,9 +127,7 @@ QUALIFY row_number() OVER (PARTITION BY index_dt, mid
 
 def resume_positions(spark: SparkSession, log: TopicLog, commits: DataFrame, topic: str, group_id: str) -> dict[int, int]:
     """Start offset per partition: the group's saved offset, else the log end (latest)."""
-    saved = load_offsets(commits, topic, group_id)
-    ends = log_end(log.read(spark, topic))
-    return offsets_map(start_offsets(saved, ends, "latest"))
+    return log.resume_offsets(spark, topic, load_offsets(commits, topic, group_id))
 
 
 def dau_stream_job(
@@ -172,7 +164,7 @@ def dau_stream(spark: SparkSession, tables: str, group_id: str = "dau_live") ->
     paths = new_job_tables(spark, tables, "dau-stream")
     log = TopicLog("parquet", table_path(tables, "activity_log"))
     dau_stream_job(spark, log, paths, paths.daily.rsplit("/", 1)[0] + "/checkpoint", group_id)
-    return appended_rows(spark, tables, paths)
+    return appended_rows(spark, paths)
 
 
 DAU_STREAM_SQL = with_events(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devicepulse.functions.jsonrows import row_json, rows_to_json
-from devicepulse.operators.offsets import load_offsets, log_end, offsets_map, start_offsets
+from devicepulse.operators.offsets import load_offsets
 from devicepulse.plans.reference_sql import with_events
 from devicepulse.session import read_log, read_table, run_dir, table_path
 from devicepulse.sources.topics import SCAN_COLUMNS, TopicLog
@@ -82,8 +82,7 @@ def topic_resume(
     """Stream a topic from the group's saved offsets; partitions without one start at latest."""
     log = archived_log(tables)
     commits = read_table(spark, tables, "offset_commits")
-    saved = load_offsets(commits, topic, group_id)
-    starting = offsets_map(start_offsets(saved, log_end(log.read(spark, topic)), "latest"))
+    starting = log.resume_offsets(spark, topic, load_offsets(commits, topic, group_id))
     base = run_dir(spark, "topic-resume")
     streams.scan_to_table(log.read_stream(spark, topic, starting), f"{base}/rows", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/rows").select(*SCAN_COLUMNS)

@@ -17,14 +17,14 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devicepulse.operators.offsets import from_offsets, log_end
+from devicepulse.operators.offsets import from_offsets, log_end, offsets_map
 from devicepulse.operators.quarantine import read_if_exists
-from devicepulse.session import materialize
 
 LOG_SCHEMA = (
     "key string, value string, topic string, partition int, offset bigint, "
@@ -32,11 +32,6 @@ LOG_SCHEMA = (
 )
 LOG_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 SCAN_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
-# Head of a topic, one row per partition: the publish that last moved the topic,
-# where that publish started, and the first offset after it.
-ENDS_SCHEMA = "batch_key string, partition int, base bigint, next_offset bigint"
-# Rows of one task are numbered in runs of 2^RUN_BITS, so that no window holds a whole task's rows.
-RUN_BITS = 20
 # Kafka's startingOffsets codes for a partition without a saved offset.
 LATEST = -1
 EARLIEST = -2
@@ -44,11 +39,16 @@ EARLIEST = -2
 
 @dataclass
 class TopicLog:
-    """Where a topic lives: ``backend`` is 'parquet' (with ``path``) or 'kafka' (with ``options``)."""
+    """Where a topic lives: ``backend`` is 'parquet' (with ``path``) or 'kafka' (with ``options``).
+
+    ``partitions`` is the number of the topic's partitions, where known. Then a reader whose partitions all have a
+    saved offset starts without looking for others in the log.
+    """
 
     backend: str = "parquet"
     path: str | None = None
     options: dict = field(default_factory=dict)
+    partitions: int | None = None
 
     # --- reading ------------------------------------------------------------
 
@@ -103,10 +103,19 @@ class TopicLog:
             return from_offsets(stream, self.end_offsets(spark, topic), default_start=0)
         return stream
 
-    def end_offsets(self, spark: SparkSession, topic: str) -> dict[int, int]:
-        """Largest stored offset + 1 per partition: one value per partition, to the driver."""
-        ends = log_end(self.read(spark, topic)).collect()
-        return {int(r["partition"]): int(r["log_end"]) for r in ends}
+    def end_offsets(self, spark: SparkSession, topic: str, without: Iterable[int] = ()) -> dict[int, int]:
+        """Largest stored offset + 1 of each partition not in ``without``: one value per partition, to the driver."""
+        known = sorted(without)
+        if self.partitions is not None and set(known) >= set(range(self.partitions)):
+            return {}
+        return offsets_map(log_end(self.read(spark, topic).where(~F.col("partition").isin(known))), "log_end")
+
+    def resume_offsets(self, spark: SparkSession, topic: str, saved: DataFrame) -> dict[int, int]:
+        """Where a consumer group goes on: its saved offsets (``next_offset``), and the log end of other partitions."""
+        known = offsets_map(saved, "next_offset")
+        if self.backend == "kafka":
+            return {p: LATEST for p in range(self.partitions or 0)} | known
+        return self.end_offsets(spark, topic, known) | known
 
     # --- writing ------------------------------------------------------------
 
@@ -118,9 +127,7 @@ class TopicLog:
         Kafka assigns partitions and offsets itself. On the Parquet backend a
         keyed message goes to ``pmod(xxhash64(key), partitions)``, so equal
         keys share a partition; unkeyed messages are spread round-robin.
-        Offsets continue after the partition's current end without gaps: the
-        rows are counted in short runs first, and each run is numbered from
-        the sum of those before it.
+        Offsets follow those of earlier publishes and are distinct, with gaps.
 
         Each publish lands in its own folder ``publish_batch=<batch_key>``
         (a fresh key by default); publishing again under the same key
@@ -132,66 +139,27 @@ class TopicLog:
         if self.backend == "kafka":
             rows.withColumn("topic", F.lit(topic)).write.format("kafka").options(**self.options).save()
             return
-        spark = messages.sparkSession
-        key_text = batch_key or uuid.uuid4().hex
-        root = self.path.rstrip("/")
-        target = f"{root}/publish_batch={key_text}"
-        seq = F.monotonically_increasing_id()
+        batch_key = batch_key or uuid.uuid4().hex
         by_key = F.pmod(F.xxhash64(F.col("key")), F.lit(partitions))
         spread = F.pmod(F.col("seq"), F.lit(partitions))
-        # Stored, so that a repeated task finds the numbers that were counted.
-        placed = materialize(
-            rows.withColumn("seq", seq).withColumns(
-                {
-                    "partition": F.when(F.col("key").isNotNull(), by_key).otherwise(spread).cast("int"),
-                    "run": F.shiftright("seq", RUN_BITS),
-                }
-            )
-        )
-        counts = placed.groupBy("partition", "run").count()
-        added = {r["partition"]: r["n"] for r in counts.groupBy("partition").agg(F.sum("count").alias("n")).collect()}
-        base = self._next_offsets(spark, topic, key_text)
-        heads = [(key_text, p, base.get(p, 0), base.get(p, 0) + added.get(p, 0)) for p in sorted({*base, *added})]
-        earlier = Window.partitionBy("partition").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
-        starts = counts.withColumn("start", F.coalesce(F.sum("count").over(earlier), F.lit(0))).drop("count")
-        if heads:
-            # The end moves first: a publish that fails after this leaves a gap, never an offset used twice.
-            head = spark.createDataFrame(heads, ENDS_SCHEMA)
-            head.coalesce(1).write.mode("overwrite").parquet(f"{root}/_ends/topic={topic}")
-            starts = starts.join(head.select("partition", "base"), "partition")
-        else:
-            starts = starts.withColumn("base", F.lit(0))
-        in_run = F.row_number().over(Window.partitionBy("partition", "run").orderBy("seq"))
-        out = placed.withColumn("in_run", in_run).join(starts, ["partition", "run"]).select(
+        rows.withColumn("seq", F.monotonically_increasing_id()).select(
             "key",
             "value",
             F.lit(topic).alias("topic"),
-            "partition",
-            (F.col("base") + F.col("start") + F.col("in_run") - 1).cast("bigint").alias("offset"),
+            F.when(F.col("key").isNotNull(), by_key).otherwise(spread).cast("int").alias("partition"),
+            (F.col("seq") + F.lit(self._free_offset(messages.sparkSession, topic, batch_key))).alias("offset"),
             F.current_timestamp().alias("timestamp"),
             F.lit(0).alias("timestampType"),
-        )
-        out.write.mode("overwrite").parquet(target)
-
-    def _next_offsets(self, spark: SparkSession, topic: str, batch_key: str) -> dict[int, int]:
-        """First free offset of each partition of ``topic``, from its head.
-
-        A publish replayed under the same key starts where it started the
-        first time. Without a head (an archive written by another tool) the
-        topic is scanned once.
-        """
-        root = self.path.rstrip("/")
-        head = read_if_exists(spark, f"{root}/_ends/topic={topic}", ENDS_SCHEMA)
-        rows = head.collect() if head is not None else []
-        if rows:
-            return {r["partition"]: r["base"] if r["batch_key"] == batch_key else r["next_offset"] for r in rows}
-        existing = read_if_exists(spark, self.path, LOG_SCHEMA)
-        if existing is None:
-            return {}
-        if "publish_batch" in existing.columns:
-            existing = existing.where(F.col("publish_batch") != F.lit(batch_key))
-        ends = log_end(existing.where(F.col("topic") == F.lit(topic))).collect()
-        return {r["partition"]: r["log_end"] for r in ends}
+        ).write.mode("overwrite").parquet(f"{self.path.rstrip('/')}/publish_batch={batch_key}")
+
+    def _free_offset(self, spark: SparkSession, topic: str, batch_key: str) -> int:
+        """An offset above all that other publishes gave to messages of ``topic``."""
+        stored = read_if_exists(spark, self.path, f"{LOG_SCHEMA}, publish_batch string")
+        if stored is None:
+            return 0
+        others = stored.where((F.col("topic") == topic) & ~F.col("publish_batch").eqNullSafe(F.lit(batch_key)))
+        last = others.agg(F.max("offset")).first()[0]
+        return 0 if last is None else last + 1
 
 
 def _kafka_rows(df: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from devicepulse.functions.events import decode_value
-from devicepulse.operators.offsets import COMMIT_SCHEMA, commit_offsets, range_filter
+from devicepulse.operators.offsets import COMMIT_SCHEMA, commit_offsets
 from devicepulse.operators.pipeline import DailyJobPaths, process_batch
 from devicepulse.operators.sketches import daily_sketches, estimate
 from devicepulse.operators.tables import keep_earliest, read_daily, upsert
@@ -83,13 +83,6 @@ def test_commit_seq_never_repeats(spark, scratch):
     assert len(seq) == len(set(seq))
 
 
-def test_replay_bound_does_not_grow_with_partitions(spark):
-    rows = spark.range(10).select(F.lit("t").alias("topic"), F.lit(1).alias("partition"), F.col("id").alias("offset"))
-    bound = range_filter([("t", p, 3, 6) for p in range(5000)])
-    assert sorted(r.offset for r in rows.where(bound).collect()) == [3, 4, 5]
-    assert rows.where(range_filter([])).count() == 0
-
-
 GOOD = '{"common":{"mid":"m"},"ts":1}'
 
 
@@ -150,16 +143,17 @@ def test_field_profile_of_odd_documents(spark):
     assert got == want
 
 
-def test_published_offsets_have_no_gaps(spark, scratch):
+def test_published_offsets_follow_earlier_ones(spark, scratch):
     log = TopicLog("parquet", f"{scratch}/log")
     messages = spark.range(400).select(F.col("id").cast("string").alias("value")).repartition(50)
     for key in ("one", "two", "two"):  # the second is repeated, as after a failure
         log.publish(messages, "t", partitions=3, batch_key=key)
     rows = log.read(spark, "t").select("partition", "offset", "value").collect()
     assert len(rows) == 800
-    for p in range(3):
-        offsets = sorted(r.offset for r in rows if r.partition == p)
-        assert offsets == list(range(len(offsets)))
+    assert len({(r.partition, r.offset) for r in rows}) == 800
+    assert sorted(r.value for r in rows) == sorted(2 * list(map(str, range(400))))
+    first = log.read(spark).where(F.input_file_name().contains("publish_batch=one")).agg(F.max("offset")).first()[0]
+    assert sum(r.offset > first for r in rows) == 400
 
 
 def test_repair_rewrites_only_days_with_repeats(spark, scratch):

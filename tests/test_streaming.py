@@ -74,10 +74,10 @@ def test_dau_stream_survives_failures(spark, split_log, tmp_path):
         )
     )
     assert all(f.fired for f in failures)
-    assert_same_rows(pipeline.appended_rows(spark, tables, paths), pipeline.DAU_STREAM_SQL, tables)
+    assert_same_rows(pipeline.appended_rows(spark, paths), pipeline.DAU_STREAM_SQL, tables)
     # Running again from the same checkpoint appends nothing.
     pipeline.dau_stream_job(spark, log, paths, checkpoint, trigger=ONE_FILE, max_files_per_trigger=1)
-    assert_same_rows(pipeline.appended_rows(spark, tables, paths), pipeline.DAU_STREAM_SQL, tables)
+    assert_same_rows(pipeline.appended_rows(spark, paths), pipeline.DAU_STREAM_SQL, tables)
 
 
 def test_write_then_commit_survives_failures(spark, split_log, tmp_path):
@@ -203,4 +203,4 @@ def test_filing_by_write_date_ignores_batch_boundaries(spark):
     cut = F.col("timestamp") < F.lit("2024-03-12 07:00:00").cast("timestamp")
     # The first batch comes twice, as after a failure.
     pipeline.file_by_write_date([log.where(cut), log.where(~cut), log.where(cut)], paths)
-    assert_same_rows(pipeline.appended_rows(spark, tables, paths), pipeline.DAU_FILED_BY_WRITE_DATE_SQL, tables)
+    assert_same_rows(pipeline.appended_rows(spark, paths), pipeline.DAU_FILED_BY_WRITE_DATE_SQL, tables)
