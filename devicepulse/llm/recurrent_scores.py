@@ -26,9 +26,11 @@ from devicepulse.llm.textblocks import BYTE_VALUE, LOWER, SPACE, flat, slices, s
 from devicepulse.session import shared_dir
 
 UNITS, HEAD, CLASS_WORDS, RARE = 24, 1024, 32, 64
-WINDOW = 32
+WINDOW = 16
 #: In training, a longer text is learned as several side by side.
-STREAM = 1024
+STREAM = 256
+#: Bytes of text learned from at once. Larger slices take less time for each text, but the weights improve less often.
+LEARNED = 1 << 20
 CLASSES = HEAD // CLASS_WORDS + RARE
 #: The token after each text's last word.
 END = np.uint64(0x454E44 << 8)
@@ -229,7 +231,7 @@ def log_softmax(x: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return score.astype(np.float64), e
 
 
-def train(rows: DataFrame, network: Network, share: int, rounds: int, pace: float = 0.01) -> Network:
+def train(rows: DataFrame, network: Network, share: int, rounds: int, pace: float = 0.03) -> Network:
     """Rounds of training on every ``share``-th text; each round takes texts of its own."""
     for step in range(rounds):
         chosen = rows.where(F.pmod(F.xxhash64("id"), F.lit(share * rounds)) == step * share).select("text")
@@ -238,7 +240,7 @@ def train(rows: DataFrame, network: Network, share: int, rounds: int, pace: floa
             memory: dict = {}
             seen = 0
             for batch in batches:
-                for part in slices(batch, limit=1 << 18):
+                for part in slices(batch, limit=LEARNED):
                     word, first = tokens(*flat(part.column(0)))
                     network.learn(network.ids(word), first, pace, memory)
                     seen += len(word)
