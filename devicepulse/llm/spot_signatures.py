@@ -21,8 +21,6 @@ COMMON_WORDS = 200
 #: A text with less than one common word in so many has a spot at every word.
 SPARSE = 20
 SPOT = "\x01"
-#: Comparisons are left out where the sizes of two sets already keep their likeness under this.
-FLOOR = 0.05
 
 
 def words_of(text: Column) -> Column:
@@ -38,14 +36,16 @@ def common_words(texts: DataFrame, text: str = "text", limit: int = COMMON_WORDS
 
 
 def spot_chains(text: Column, common: list[str], chain: int = 3) -> Column:
-    """The set of a text's chains, as sorted 64-bit hashes. A text without words has one empty chain."""
+    """The set of a text's chains, as sorted 64-bit hashes of content words. A text without words has one empty chain."""
 
     def marked(words: Column) -> Column:
-        # Each common word becomes a mark on the next content word.
+        # Common words become marks on the next content word; those at the end stand alone and go.
         marks = F.transform(words, lambda w: F.when(w.isin(common), SPOT).otherwise(w)) if common else words
-        content = F.split(F.concat(F.lit(SPOT), F.replace(F.array_join(marks, " "), F.lit(SPOT + " "), F.lit(SPOT))), " ")
+        joined = F.concat(F.lit(SPOT), F.replace(F.array_join(marks, " "), F.lit(SPOT + " "), F.lit(SPOT)))
+        content = F.filter(F.split(joined, " "), lambda w: F.ltrim(w, F.lit(SPOT)) != "")
         every = F.transform(words, lambda w: F.concat(F.lit(SPOT), w))
-        return once(content, lambda c: F.when((F.size(words) - F.size(c)) * SPARSE < F.size(words), every).otherwise(c))
+        sparse = lambda c: (F.size(c) == 0) | ((F.size(words) - F.size(c)) * SPARSE < F.size(words))
+        return once(content, lambda c: F.when(sparse(c), every).otherwise(c))
 
     return F.array_sort(F.array_distinct(chains_of(once(words_of(text), marked), chain)))
 
@@ -56,28 +56,22 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def chains_of(content: Column, chain: int) -> Column:
-    """Hashes of the chains that start at marked words; ``content`` is evaluated once."""
-    return once(
-        content,
-        lambda words: F.array_compact(
-            F.transform(
-                words,
-                lambda w, i: F.when(
-                    w.startswith(SPOT), F.xxhash64(w, *[F.get(words, i + F.lit(k)) for k in range(1, chain)])
-                ),
-            )
-        ),
-    )
+    """Hashes of the chains that start at marked words, without the marks; ``content`` is evaluated once."""
+
+    def hashed(words: Column) -> Column:
+        def chain_at(bare: Column) -> Column:
+            follows = lambda i: [F.get(bare, i + F.lit(k)) for k in range(chain)]
+            return F.transform(words, lambda w, i: F.when(w.startswith(SPOT), F.xxhash64(*follows(i))))
+
+        return once(F.transform(words, lambda w: F.ltrim(w, F.lit(SPOT))), chain_at)
 
+    return F.array_compact(once(content, hashed))
 
-def likeness(a: Column, b: Column, floor: float = FLOOR) -> Column:
-    """Jaccard likeness of two sets; 0 where their sizes alone keep it under ``floor``."""
-    small, large = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
+
+def likeness(a: Column, b: Column) -> Column:
+    """Jaccard likeness of two sets."""
     shared = F.size(F.array_intersect(a, b))
-    return (
-        F.when(small < floor * large, 0.0)
-        .otherwise(shared / (small + large - shared))
-    )
+    return shared / (F.size(a) + F.size(b) - shared)
 
 
 def printed(chains: Column) -> Column:

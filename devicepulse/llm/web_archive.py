@@ -234,7 +234,7 @@ def archive_pages(
 
     Of pages with equal payloads of at least REVISIT_BYTES, the one with the largest key is stored
     whole and the others as revisits of it. ``captured`` names a timestamp column; without one, or
-    where it is null, a page counts as captured at the epoch plus its key in seconds, and one without a key at the epoch.
+    where it is null, a page counts as captured at the epoch. Captures of a URL at the same time are ordered by key.
 
     Returns for each page the key, ``url_key``, ``captured``, ``payload_bytes``, ``payload_digest``
     (hex SHA-1), ``record_type``, ``refers_to`` and ``range`` (its part of the ordered index). A null
@@ -246,11 +246,11 @@ def archive_pages(
     folder = folder if re.match(r"\w+:", folder) else f"file://{folder}"
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path, recursive=True)
-    counted = F.timestamp_seconds(F.coalesce(F.col(key), F.lit(0)))
+    epoch = F.timestamp_seconds(F.lit(0))
     rows = pages.select(
         F.col(key).cast("long").alias("page"),
         F.col(url).alias("url"),
-        (F.coalesce(F.col(captured), counted) if captured else counted).cast("timestamp").alias("captured"),
+        (F.coalesce(F.col(captured), epoch) if captured else epoch).cast("timestamp").alias("captured"),
         F.col(html).alias("html"),
         F.octet_length(F.coalesce(F.col(html), F.lit(""))).alias("size"),
         F.sha2(F.coalesce(F.col(html), F.lit("")), 256).alias("same"),
@@ -268,8 +268,10 @@ def archive_pages(
     # Written once: the entries name the files.
     entries = write_archives(planned, folder).checkpoint()
     index = merge_index(entries).withColumn("range", F.spark_partition_id())
-    files = entries.select("file").distinct().repartition("file")
-    back = read_archives(files, folder)
+    # The list of files is short, but what is read from them is not: with their number given, the tasks stay apart,
+    # and with the hint the records are not broadcast.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    back = read_archives(entries.select("file").distinct().repartition(parts), folder).hint("merge")
     return index.join(back, ["file", "offset"]).select(
         back["page"].alias(key), "url_key", "captured", "payload_bytes", "payload_digest", "record_type", "refers_to", "range"
     )

@@ -9,8 +9,9 @@ import xxhash
 
 from devicepulse.llm.benchmark_overlap import benchmark_hits
 from devicepulse.llm.simhash_groups import fingerprints, forest, near_groups
-from devicepulse.llm.spot_signatures import edited_likeness
+from devicepulse.llm.spot_signatures import edited_likeness, likeness, spot_chains
 from llm.rows import table, texts
+from pyspark.sql import functions as F
 
 
 def roots(keys, linked):
@@ -87,6 +88,36 @@ def test_edited_texts_stay_alike(spark):
             assert got[key].near_edited == 1 and got[key].fingerprint == got[key].edited_fingerprint
 
 
+def plain_chains(text, common):
+    """The chains of a text as word triples, by a plain loop."""
+    words = re.findall(r"[^\W_]+", (text or "").lower()) or [""]
+    content, spots, after = [], [], True
+    for w in words:
+        if w in common:
+            after = True
+        else:
+            spots += [len(content)] if after else []
+            content.append(w)
+            after = False
+    if not content or (len(words) - len(content)) * 20 < len(words):
+        content, spots = words, range(len(words))
+    return {tuple(content[i : i + 3]) for i in spots}
+
+
+def test_chains_and_likeness_match_a_plain_loop(spark):
+    common = ["the", "of", "and", "la", "une"]
+    rows = [(k, t) for k, t in texts(90, 21)] + [(200, "of the house green door opens"), (201, "the house green door opens of the")]
+    df = table(spark, rows).withColumn("chains", spot_chains(F.col("text"), common)).select("doc_id", "text", "chains")
+    got = {r.doc_id: r for r in df.collect()}
+    want = {k: plain_chains(t, common) for k, t in rows}
+    assert {k: len(r.chains) for k, r in got.items()} == {k: len(v) for k, v in want.items()}
+    assert got[200].chains == got[201].chains
+    other = df.toDF("other", "text2", "chains2").where("other % 10 = 0")
+    for r in df.join(other).select("doc_id", "other", likeness(F.col("chains"), F.col("chains2")).alias("like")).collect():
+        a, b = want[r.doc_id], want[r.other]
+        assert abs(r.like - len(a & b) / len(a | b)) < 1e-12
+
+
 def test_texts_in_any_language_are_fingerprinted_whole(spark):
     """Made-up words stand for languages; one text alone has its own, and all open alike."""
     rnd = random.Random(3)

@@ -131,3 +131,14 @@ def test_empty_tables(spark):
     assert score_texts(empty, F.lit(False)).count() == 0
     assert encode_pieces(empty, os.path.join(FOLDER, "piece_bpe_32k.model")).count() == 0
     assert count_tokens(empty, os.path.join(FOLDER, "word_bpe_49k.json")).count() == 0
+
+
+def test_any_page_id_is_archived(spark):
+    same = "x" * 2000
+    pages = [(10**15, "http://a.example/", same), (-1, "http://a.example/", same), (10**12, "http://b.example/", "short")]
+    got = {r.page_id: r for r in archive_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert {k: (r.record_type, r.refers_to) for k, r in got.items()} == {
+        10**15: ("response", None),
+        -1: ("revisit", 10**15),
+        10**12: ("response", None),
+    }
