@@ -11,8 +11,11 @@ join. It only saves work: the join decides.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -135,6 +138,32 @@ def gram_table(grams: DataFrame) -> np.ndarray:
     return table
 
 
+SPANS = "array<struct<start:bigint,end:bigint>>"
+
+
+def join_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the spans of each row that overlap or touch; they come sorted by start. Also counts the words in them."""
+    for batch in batches:
+        key, n_words, spans_, items = batch.columns
+        flat_, size = spans_.flatten(), pc.list_value_length(spans_).to_numpy(zero_copy_only=False)
+        start, end = (flat_.field(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+        row = np.repeat(np.arange(len(size)), size)
+        # The furthest end so far; rows are set apart, so that one pass serves all.
+        apart = row * (end.max(initial=0) + 1)
+        furthest = np.maximum.accumulate(end + apart)
+        opens = np.ones(len(row), bool)
+        opens[1:] = (row[1:] != row[:-1]) | (start[1:] + apart[1:] > furthest[:-1])
+        first = np.flatnonzero(opens)
+        last = np.append(first[1:], len(row)) - 1 if len(first) else first
+        start, end, row = start[first], (furthest - apart)[last], row[first]
+        cuts = np.searchsorted(row, np.arange(len(size) + 1)).astype(np.int32)
+        hits = pa.ListArray.from_arrays(cuts, pa.StructArray.from_arrays([pa.array(start, pa.int64()), pa.array(end, pa.int64())], ["start", "end"]))
+        n_hit = np.bincount(row, end - start, len(size)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [key, n_words, hits, pa.array(n_hit), items], names=[*batch.schema.names[:2], "hits", "n_hit", "items"]
+        )
+
+
 def benchmark_hits(
     docs: DataFrame,
     items: DataFrame,
@@ -182,22 +211,5 @@ def benchmark_hits(
         F.array_sort(F.collect_set(hit)).alias("spans"),
         F.array_sort(F.collect_set(F.when(real, F.col("item")))).alias("items"),
     )
-    merged = F.aggregate(
-        "spans",
-        F.array().cast("array<struct<start:bigint,end:bigint>>"),
-        lambda done, s: F.when(
-            (F.size(done) > 0) & (F.element_at(done, F.when(F.size(done) > 0, -1).otherwise(None))["end"] >= s["start"]),
-            F.concat(
-                F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))),
-                F.array(
-                    F.struct(
-                        F.element_at(done, -1)["start"].alias("start"),
-                        F.greatest(F.element_at(done, -1)["end"], s["end"]).alias("end"),
-                    )
-                ),
-            ),
-        ).otherwise(F.concat(done, F.array(s))),
-    )
-    out = by_doc.select(F.col("doc").alias(key), "n_words", merged.alias("hits"), "items")
-    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    return out.select(key, "n_words", "hits", n_hit.alias("n_hit"), "items")
+    out = by_doc.select(F.col("doc").alias(key), "n_words", "spans", "items")
+    return out.mapInArrow(join_spans, with_key(out, [key, "n_words"], f"hits {SPANS}, n_hit long, items array<string>"))

@@ -8,7 +8,7 @@ before. Where no piece fits, it steps back and marks the position as failed in a
 bitfield, so that no position is tried twice.
 
 Words repeat, so each task keeps the answers for words it has met; the memory is
-emptied when it holds ``KEPT_WORDS`` words.
+emptied between texts once it takes about ``KEPT_BYTES``.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from devicepulse.llm.textblocks import map_slices, with_key
 
 MARK = "▁"
-KEPT_WORDS = 700_000
+KEPT_BYTES = 160 << 20
 KEPT_PAIRS = 200_000
 
 
@@ -58,6 +58,7 @@ class PieceModel:
         self.fits: dict[tuple[str, str], bool] = {}
         self.words: dict[str, str] = {}
         self.changed: dict[str, str] = {}
+        self.kept = 0
 
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text by merging the best-scored pair again and again."""
@@ -185,18 +186,20 @@ class PieceModel:
 
     def learn(self, part: str) -> str:
         """Encode one part and keep its ids, as decimals each with a space before."""
-        if len(self.words) >= KEPT_WORDS:
-            self.words.clear()
-            self.changed.clear()
         ids = self.ids(self.pieces(part))
         back = self.decode(ids, False)
         if back != part:
             self.changed[part] = back
         out = self.words[part] = "".join([f" {i}" for i in ids])
+        self.kept += 180 + 2 * len(part) + len(out)  # two strings, their places, and wide characters
         return out
 
     def round_trip(self, text: str) -> tuple[str, str]:
         """Decimal ids of a text, each with a space before, and the text they decode to."""
+        if self.kept > KEPT_BYTES:
+            self.words.clear()
+            self.changed.clear()
+            self.kept = 0
         parts = self.parts(text)
         known, learn = self.words.get, self.learn
         ids = "".join([known(p) or learn(p) for p in parts])

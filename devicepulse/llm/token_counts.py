@@ -4,10 +4,13 @@ Texts are cut into pre-tokens as the vocabulary file says. Pre-tokens that a tas
 has not met before are merged together as one ragged array of symbols: in each
 step every pre-token finds its pair of lowest rank and joins all places where that
 pair stands, until no pair is left. The symbols that remain are its tokens.
+A long pre-token has its ranks in a queue, with the places of each, so that a merge costs
+only its neighbours and not the whole run.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
 import unicodedata
 
@@ -18,8 +21,10 @@ from pyspark.sql import DataFrame
 
 from devicepulse.llm.textblocks import map_slices, with_key
 
-#: Counts that a task keeps, of pre-tokens and of the words between spaces.
-KEPT_WORDS = 1_000_000
+#: A task forgets the counts of pre-tokens, and of the words between spaces, once they take about so many bytes.
+KEPT_BYTES = 128 << 20
+#: Pre-tokens of more bytes are merged by themselves.
+LONG = 256
 NO_RANK = np.iinfo(np.int64).max
 
 
@@ -52,6 +57,8 @@ class MergeTable:
         self.words = regex.compile(split["pattern"]["Regex"])
         self.known: dict[str, int] = {}
         self.chunks: dict[str, int] = {}
+        self.kept = 0
+        self.rank_of: dict[int, int] = {}
 
     def normal(self, text: str) -> str:
         """Composed characters in lower case; each capital alone, so a final sigma is like any other."""
@@ -70,9 +77,47 @@ class MergeTable:
         at[at == len(self.pair)] = 0
         return np.where(self.pair[at] == want, self.rank[at], NO_RANK)
 
+    def count_long(self, data: bytes) -> int:
+        """Tokens of one long word: the pair of lowest rank is joined at all its places, from left to right."""
+        if not self.rank_of:
+            self.rank_of = dict(zip(self.pair.tolist(), self.rank.tolist(), strict=True))
+        values = self.inner[np.frombuffer(data, np.uint8)]
+        values[-1] = self.last[data[-1]]
+        first = self.ranks(values[:-1], values[1:])
+        places: dict[int, list[int]] = {}
+        for i in np.flatnonzero(first != NO_RANK).tolist():
+            places.setdefault(int(first[i]), []).append(i)
+        queue, symbol, n = list(places), values.tolist(), len(values)
+        heapq.heapify(queue)
+        after, before, left = list(range(1, n + 1)), list(range(-1, n - 1)), n
+        while queue:
+            rank = heapq.heappop(queue)
+            made = int(self.joined[rank])
+            for i in sorted(places.pop(rank)):
+                j = after[i]
+                if symbol[i] < 0 or j == n or self.rank_of.get(symbol[i] << 32 | symbol[j]) != rank:
+                    continue
+                symbol[i], symbol[j], after[i], left = made, -1, after[j], left - 1
+                if after[j] < n:
+                    before[after[j]] = i
+                for a, b in ((before[i], i), (i, after[i])):
+                    if a >= 0 and b < n and (new := self.rank_of.get(symbol[a] << 32 | symbol[b])) is not None:
+                        if new not in places:
+                            places[new] = []
+                            heapq.heappush(queue, new)
+                        places[new].append(a)
+        return left
+
     def count(self, words: list[str]) -> np.ndarray:
-        """Tokens of each word; all words are merged together."""
+        """Tokens of each word; all but long words are merged together."""
         raw = [w.encode() for w in words]
+        long = [i for i, w in enumerate(raw) if len(w) > LONG]
+        if long:
+            tokens = np.zeros(len(raw), np.int64)
+            tokens[long] = [self.count_long(raw[i]) for i in long]
+            short = np.setdiff1d(np.arange(len(raw)), long)
+            tokens[short] = self.count([words[i] for i in short])
+            return tokens
         size = np.fromiter(map(len, raw), np.int64, len(raw))
         symbol = self.inner[np.frombuffer(b"".join(raw), np.uint8)]
         ends = np.cumsum(size) - 1
@@ -101,19 +146,19 @@ class MergeTable:
             symbol, word = symbol[keep], word[keep]
         return tokens
 
-
     def count_texts(self, texts: list[str]) -> list[int]:
         """Tokens of each text. No pre-token has a space, so words between spaces are counted once each."""
-        if len(self.chunks) > KEPT_WORDS:
+        if self.kept > KEPT_BYTES:
             self.chunks.clear()
-        if len(self.known) > KEPT_WORDS:
             self.known.clear()
+            self.kept = 0
         words = [t.split(" ") for t in texts]
         new = list(set().union(*words) - self.chunks.keys())
         cut = [self.split(w) for w in new]
         missing = list(set().union(*(parts for _, parts in cut)) - self.known.keys())
         if missing:
             self.known.update(zip(missing, self.count(missing).tolist(), strict=True))
+        self.kept += sum(len(w) + 160 for w in missing) + sum(len(w) + 160 for w in new)
         known = self.known.__getitem__
         self.chunks.update(zip(new, [special + sum(map(known, parts)) for special, parts in cut], strict=True))
         return [sum(map(self.chunks.__getitem__, w)) for w in words]

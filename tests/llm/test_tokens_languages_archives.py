@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from devicepulse.llm.language_id import identify, learn_dictionaries
-from devicepulse.llm.piece_encoding import encode_pieces
+from devicepulse.llm.piece_encoding import PieceModel, encode_pieces
 from devicepulse.llm.recurrent_scores import score_texts
-from devicepulse.llm.token_counts import count_tokens
+from devicepulse.llm.token_counts import MergeTable, count_tokens
 from devicepulse.llm.web_archive import LoserTree, archive_pages, url_key
 from llm.rows import table, texts
 
@@ -49,6 +50,37 @@ def test_token_counts_equal_the_library(spark, odd_rows):
         assert (r.n_tokens, r.over_limit, r.n_bytes) == (n, n > 9, len((text[r.doc_id] or "").encode()))
 
 
+def test_long_words_equal_the_library():
+    """Random runs of letters, and runs of few different ones, longer than what is merged together."""
+    rnd = random.Random(3)
+    path = os.path.join(FOLDER, "word_bpe_49k.json")
+    model, ours = Tokenizer.from_file(path), MergeTable(path)
+    for letters in ("abcdefghijklmnopqrstuvwxyz", "ab", "a", "éЖetaonis", "then"):
+        for n in (257, 1000, 5000):
+            word = "".join(rnd.choices(letters, k=n))
+            assert ours.count_texts([word, f"the {word} of"]) == [len(model.encode(t, add_special_tokens=False).ids) for t in (word, f"the {word} of")]
+
+
+def test_long_words_take_time_in_proportion():
+    ours = MergeTable(os.path.join(FOLDER, "word_bpe_49k.json"))
+    took = []
+    for n in (20_000, 80_000):
+        word = "".join(random.Random(n).choices("abcdefghijklmnopqrstuvwxyz", k=n))
+        start = time.process_time()
+        ours.count_texts([word])
+        took.append(time.process_time() - start)
+    assert took[1] < 10 * took[0]
+
+
+def test_encoder_forgets_between_texts_only():
+    """Texts that decode to something else, in a memory that is always full."""
+    path = os.path.join(FOLDER, "piece_bpe_32k.model")
+    library, ours = sentencepiece.SentencePieceProcessor(model_file=path), PieceModel(path)
+    for text in ("▁ a ▁b \x00c", "x ▁ y", "\x00c ▁b"):
+        ours.kept = 1 << 40
+        assert ours.round_trip(text)[1] == library.decode(library.encode(text))
+
+
 def test_languages(spark):
     rnd = random.Random(4)
     own = {"en": "the house with green doors stands there".split(), "de": "das grüne haus steht schön zwischen bäumen".split()}
