@@ -3,9 +3,10 @@
 Each stage works on what the stage before it kept. ``run`` writes every stage's result to the
 shared folder and reads it again, so a restart or a lost executor repeats one stage only.
 
-A null or empty text has no language and goes in the first stage. Repeated rows are kept side by
-side. A document without a ``doc_id`` cannot be told from others without one, so the stages that remove
-documents by id leave it in. Extra columns pass through all stages but the last.
+A null or empty text has no language and goes in the first stage. Where no row has a language to learn from, or
+there is no column ``lang``, that stage keeps everything. Repeated rows are kept side by side. The stages that
+remove documents by id treat rows that share one as one document, and leave in those without one. Extra columns
+pass through all stages but the last. Empty tables give empty tables.
 """
 
 from __future__ import annotations
@@ -24,8 +25,11 @@ from devicepulse.session import read_table, run_dir
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose language is clear; the labelled ones teach the languages."""
+    dictionaries = learn_dictionaries(docs) if "lang" in docs.columns else {}
+    if not dictionaries:
+        return docs
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
-    named = identify(rows, learn_dictionaries(docs), key="row")
+    named = identify(rows, dictionaries, key="row")
     return named.where(~F.col("rejected")).select("row.*")
 
 
