@@ -25,12 +25,14 @@ from pyspark.sql import functions as F
 from devicepulse.llm.textblocks import BYTE_VALUE, LOWER, SPACE, flat, slices, span_hashes, spans
 from devicepulse.session import shared_dir
 
-UNITS, HEAD, CLASS_WORDS, RARE = 24, 1024, 32, 64
+UNITS, HEAD, CLASS_WORDS, RARE = 16, 1024, 32, 64
 WINDOW = 16
 #: In training, a longer text is learned as several side by side.
 STREAM = 256
 #: Bytes of text learned from at once. Larger slices take less time for each text, but the weights improve less often.
-LEARNED = 1 << 20
+LEARNED = 1 << 19
+#: Tokens whose texts are scored side by side. A long text takes as many steps alone as with others beside it.
+SCORED = 3_000_000
 CLASSES = HEAD // CLASS_WORDS + RARE
 #: The token after each text's last word.
 END = np.uint64(0x454E44 << 8)
@@ -83,18 +85,17 @@ class Network:
         known = self.sorted[at] == word if len(self.sorted) else np.zeros(len(word), bool)
         return np.where(known, self.place[at] if len(self.sorted) else 0, HEAD + (word & np.uint64(RARE - 1)).astype(np.int64))
 
-    def step(self, x: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        """One token further: keep gate, reset gate, candidate, its recurrent part, and the new state."""
-        return self.advance(self.w["input"][x], state)
-
     def advance(self, x: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        """``step`` from the input weights of the tokens."""
+        """One token further, from the tokens' input weights: keep and reset gates, candidate, its recurrent part, new state."""
         turned = state @ self.w["turn"]
-        gates = 1 / (1 + np.exp(-(x[:, : 2 * UNITS] + turned[:, : 2 * UNITS])))
+        gates = x[:, : 2 * UNITS] + turned[:, : 2 * UNITS]
+        np.exp(np.negative(gates, out=gates), out=gates)
+        gates += 1
+        np.reciprocal(gates, out=gates)
         keep, reset = gates[:, :UNITS], gates[:, UNITS:]
         inner = turned[:, 2 * UNITS :]
         new = np.tanh(x[:, 2 * UNITS :] + reset * inner)
-        return keep, reset, new, inner, new + keep * (state - new)
+        return gates, new, inner, new + keep * (state - new)
 
     def output(self, state: np.ndarray, target: np.ndarray, grad: dict | None = None):
         """Log probability of each target (of a rare word, of its class), or with ``grad`` also the states' gradient."""
@@ -150,7 +151,7 @@ class Network:
                 text = np.concatenate([np.arange(n) for n in texts])
                 total += np.bincount(text, gained, len(total))
                 states, targets, texts, held = [], [], [], 0
-            state = self.step(targets[-1] if targets else ids[at], state)[-1]
+            state = self.advance(self.w["input"][ids[at]], state)[-1]
         out = np.empty(len(total))
         out[order] = total
         return out
@@ -171,21 +172,20 @@ class Network:
             inside = t0 + np.arange(steps) < size[:, None]
             x = ids[np.where(inside, at, begin[:, None])].T
             inside = inside.T
-            before, parts = [], []
             given = self.w["input"][x]
+            before, new, inner = (np.empty((steps, n, UNITS), np.float32) for _ in range(3))
+            gates = np.empty((steps, n, 2 * UNITS), np.float32)
             for t in range(steps):
-                before.append(state)
-                *gates, state = self.advance(given[t], state)
-                parts.append(gates)
+                before[t] = state
+                gates[t], new[t], inner[t], state = self.advance(given[t], state)
+            keep, reset = gates[:, :, :UNITS], gates[:, :, UNITS:]
             grad = {k: np.zeros_like(v) for k, v in self.w.items()}
-            before = np.stack(before)
             used = np.flatnonzero(inside.ravel())
             _, back = self.output(before.reshape(-1, UNITS)[used], x.ravel()[used], grad)
             ahead = np.zeros((steps * n, UNITS), np.float32)
             ahead[used] = back
             ahead = ahead.reshape(steps, n, UNITS)
             # What a step passes back is linear in the gradient of its new state; the factors of all steps are taken at once.
-            keep, reset, new, inner = (np.stack(p) for p in zip(*parts, strict=True))
             of_new = (1 - keep) * (1 - new * new) * inside[:, :, None]
             of_keep = (before - new) * keep * (1 - keep) * inside[:, :, None]
             of_reset = of_new * inner * reset * (1 - reset)
@@ -370,9 +370,26 @@ def score_texts(
         known = np.frombuffer(b"".join(answers["words"].to_pylist()), np.uint64)
         counts = np.frombuffer(b"".join(answers["counts"].to_pylist()), np.int64)
         order = np.argsort(known)
-        return pa.concat_tables([score_slice(part, known[order], counts[order]) for part in group_slices(texts)])
-
-    def score_slice(texts: pa.RecordBatch, known: np.ndarray, counts: np.ndarray) -> pa.Table:
+        known, counts = known[order], counts[order]
+        done, waiting, held = [], [], 0
+        for part in group_slices(texts):
+            waiting.append(count_slice(part, known, counts))
+            held += len(waiting[-1][1])
+            if held > SCORED:
+                done.append(with_scores(waiting))
+                waiting, held = [], 0
+        return pa.concat_tables([*done, *([with_scores(waiting)] if waiting else [])])
+
+    def with_scores(slices_: list[tuple[pa.Table, np.ndarray, np.ndarray]]) -> pa.Table:
+        tables, ids, sizes = zip(*slices_, strict=True)
+        first = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+        table = pa.concat_tables(tables)
+        by_network = network.score(np.concatenate(ids), first) / np.log(10)
+        place = table.schema.get_field_index("score")
+        return table.set_column(place, "score", pa.array(by_network + table["score"].to_numpy()))
+
+    def count_slice(texts: pa.RecordBatch, known: np.ndarray, counts: np.ndarray) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+        """What the counts say of each text, the tokens' ids for the network, and how many each text has."""
         word, first = tokens(*flat(texts["text"]))
         count = counts[np.searchsorted(known, word)]
         ids = network.ids(word)
@@ -380,7 +397,7 @@ def score_texts(
         within = np.where(ids >= HEAD, own - np.log10(network.rare_size)[np.maximum(ids - HEAD, 0)], 0)
         add = lambda x: np.add.reduceat(x, first[:-1])
         size = np.diff(first)
-        return pa.table(
+        table = pa.table(
             {
                 "id": texts["id"],
                 "held_out": texts["held"],
@@ -388,9 +405,10 @@ def score_texts(
                 "n_known": add((count > 0).astype(np.int64)),
                 "train_tokens": np.full(len(texts), n),
                 "base_score": add(own) - size * np.log10(n + 0.5 * (v + 1)),
-                "score": network.score(ids, first) / np.log(10) + add(within),
+                "score": add(within),
             }
         )
+        return table, ids.astype(np.int32), size
 
     out = dealt.cogroup(counts.where("part >= 0").groupBy("part")).applyInArrow(
         score,
