@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from devicepulse.llm.textblocks import map_slices, with_key
 
 MARK = "▁"
-KEPT_BYTES = 160 << 20
+KEPT_BYTES = 96 << 20
 KEPT_PAIRS = 200_000
 
 
@@ -191,7 +191,7 @@ class PieceModel:
         if back != part:
             self.changed[part] = back
         out = self.words[part] = "".join([f" {i}" for i in ids])
-        self.kept += 180 + 2 * len(part) + len(out)  # two strings, their places, and wide characters
+        self.kept += 230 + 2 * len(part) + len(out)  # two strings, their places, and wide characters
         return out
 
     def round_trip(self, text: str) -> tuple[str, str]:
