@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from devicepulse.llm.repeated_passages import NAME_BYTES, RUNS, blob, covered, packed_runs, repeats, settle
-from devicepulse.llm.textblocks import flat, map_slices, mix, powers, span_hashes
+from devicepulse.llm.textblocks import SLICE_BYTES, flat, map_slices, mix, powers, span_hashes
 
 GRAM = 16
 #: Bytes of stretches whose suffixes are sorted together.
@@ -103,7 +103,7 @@ def gram_blocks(docs: DataFrame, width: int, parts: int) -> DataFrame:
             names=["part", "ids", "words", "counts", "names"],
         )
 
-    return map_slices(docs, work, "part int, ids binary, words binary, counts binary, names binary")
+    return map_slices(docs, work, "part int, ids binary, words binary, counts binary, names binary", limit=SLICE_BYTES)
 
 
 STRETCHES = "part int, id long, start int, gram long, bytes binary"

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from devicepulse.llm.textblocks import BYTE_VALUE, SPACE, flat, map_slices, mix, span_hashes, spans, with_key
+from devicepulse.llm.textblocks import SLICE_BYTES, BYTE_VALUE, SPACE, flat, map_slices, mix, span_hashes, spans, with_key
 
 ROUNDS = 2
 #: Bytes of a window's name that are compared, beside the task it falls to.
@@ -168,7 +168,7 @@ def window_blocks(docs: DataFrame, width: int, parts: int) -> DataFrame:
             names=["part", "ids", "words", "counts", "names"],
         )
 
-    return map_slices(docs, work, "part int, ids binary, words binary, counts binary, names binary")
+    return map_slices(docs, work, "part int, ids binary, words binary, counts binary, names binary", limit=SLICE_BYTES)
 
 
 def settle(group: pa.Table, parts: int, pick=repeats) -> pa.Table:

@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 
 #: Bytes of text handled at once by one task.
 SLICE_BYTES = 4 << 20
+#: The same where each text stands alone, so that smaller slices only save memory.
+ROW_BYTES = 2 << 20
 
 #: White space between words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = np.zeros(256, bool)
@@ -27,13 +29,17 @@ LOWER[ord("A") : ord("Z") + 1] += 32
 
 
 def map_slices(
-    df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str | StructType, text: str = "text"
+    df: DataFrame,
+    work: Callable[[pa.RecordBatch], pa.RecordBatch | None],
+    schema: str | StructType,
+    text: str = "text",
+    limit: int = ROW_BYTES,
 ) -> DataFrame:
-    """Apply ``work`` to consecutive slices of ``df`` that hold about SLICE_BYTES of ``text``."""
+    """Apply ``work`` to consecutive slices of ``df`` that hold about ``limit`` bytes of ``text``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, limit):
                 out = work(part)
                 if out is not None and out.num_rows:
                     yield out
