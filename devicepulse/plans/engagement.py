@@ -1,4 +1,5 @@
-"""Engagement jobs over the event payloads: page views, sessions, the purchase funnel, start entries, start latency.
+"""Engagement jobs over the event payloads: page views, sessions, the purchase funnel, start entries and what they
+lead to, products viewed together, start latency.
 
 Each stored message counts once (copies collapse on (topic, partition,
 offset)); payload fields are read as text in the same parse as the event.
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from devicepulse.functions.events import valid_events
+from devicepulse.functions.events import MS_PER_HOUR, event_date, valid_events
 from devicepulse.plans.reference_sql import with_events
 from devicepulse.session import materialize, read_log
 
@@ -168,3 +169,108 @@ def loading_time_quantiles_job(log: DataFrame, accuracy: int = 10000) -> DataFra
 def loading_time_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate percentiles of app start loading time per event day and app version."""
     return loading_time_quantiles_job(read_log(spark, tables))
+
+
+def entry_conversion_job(log: DataFrame, goal: str = "payment") -> DataFrame:
+    """App starts by how the app was opened, with those followed by page views and by a view of ``goal``.
+
+    A page view belongs to the device's latest start. Messages are put in order within spans of an hour, however many
+    a device sends; views before the first start of a span then go to the last start of the spans before.
+    """
+    kinds = {"start": "struct<entry:string>", "page": "struct<page_id:string>"}
+    order = ("timestamp", "partition", "offset")
+    events = valid_events(log.where(F.col("topic").isin("app_start", "app_page")), None, keep=("topic", *order), extra=kinds)
+    is_page = F.col("topic") == "app_page"
+    # How far a start leads: 0 nowhere, 1 to a page view, 2 to the goal.
+    reached = F.when(is_page, F.when(F.col("page.page_id") == goal, 2).otherwise(1)).otherwise(0)
+    span = F.floor(F.col("ts") / F.lit(MS_PER_HOUR)).alias("span")
+    events = events.select("mid", span, "ts", is_page.alias("is_page"), *order, F.col("start.entry").alias("entry"), reached.alias("reached"))
+    # Starts come before the views of the same time; of several starts at one time the first counts.
+    by_time = Window.partitionBy("mid", "span").orderBy("ts", "is_page", *order)
+    counts = ~F.col("is_page") & ~F.lag("ts").over(by_time).eqNullSafe(F.col("ts"))
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    begun = events.withColumn("begun", F.when(counts, F.struct(F.col("ts").alias("at"), "entry")))
+    begun = begun.withColumn("begun", F.last("begun", True).over(so_far))
+    starts = materialize(begun.groupBy("mid", "span", "begun.at", "begun.entry").agg(F.max("reached").alias("reached")))
+
+    opened = F.col("at").isNotNull()
+    spans = starts.groupBy("mid", "span").agg(
+        F.max(F.when(opened, F.struct("at", "entry"))).alias("last"), F.max(F.when(~opened, F.col("reached"))).alias("reached")
+    )
+    before = Window.partitionBy("mid").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    carried = spans.select("mid", F.last("last", True).over(before).alias("begun"), "reached").where("reached IS NOT NULL")
+    columns = ["mid", "at", "entry", "reached"]
+    whole = starts.select(*columns).union(carried.select("mid", "begun.*", "reached")).where(opened)
+    whole = whole.groupBy("mid", "at", "entry").agg(F.max("reached").alias("reached"))
+    return whole.groupBy(event_date(F.col("at")).alias("dt"), "entry").agg(
+        F.count("*").alias("starts"),
+        F.count_if(F.col("reached") >= 1).alias("viewing_starts"),
+        F.count_if(F.col("reached") == 2).alias("paying_starts"),
+    )
+
+
+def entry_conversion(spark: SparkSession, tables: str) -> DataFrame:
+    """App starts per day and way of opening the app, and how many lead to page views and to payment."""
+    return entry_conversion_job(read_log(spark, tables))
+
+
+ENTRY_CONVERSION_SQL = with_events(
+    """
+, m AS (SELECT DISTINCT v.topic, v."partition", v."offset", v."timestamp", v.dt, v.mid, v.ts,
+               json_extract_string(d.j, '$.start.entry') AS entry, json_extract_string(d.j, '$.page.page_id') AS page_id
+        FROM valid_all v JOIN raw_log d USING (topic, "partition", "offset")),
+s AS (SELECT dt, mid, ts, entry FROM m WHERE topic = 'app_start'
+      QUALIFY row_number() OVER (PARTITION BY mid, ts ORDER BY "timestamp", "partition", "offset") = 1),
+p AS (SELECT mid, ts, coalesce(page_id = 'payment', false) AS pays FROM m WHERE topic = 'app_page'),
+r AS (SELECT s.mid, s.ts, bool_or(p.pays) AS pays FROM p ASOF JOIN s ON p.mid = s.mid AND p.ts >= s.ts GROUP BY s.mid, s.ts)
+SELECT s.dt, s.entry, count(*) AS starts, count(r.mid) AS viewing_starts, count(*) FILTER (WHERE r.pays) AS paying_starts
+FROM s LEFT JOIN r ON r.mid = s.mid AND r.ts = s.ts GROUP BY s.dt, s.entry
+"""
+)
+
+
+def item_recommendations_job(log: DataFrame, top: int = 10, block: int = 1000) -> DataFrame:
+    """The ``top`` other items that share most devices with each item, by the Jaccard likeness of their viewers.
+
+    The items of one device are paired in blocks of about ``block``, so a device that has viewed a large part of the
+    catalogue is worked on by many tasks.
+    """
+    views = valid_events(log, "app_page", keep=(), extra={"page": "struct<page_id:string,item:string>"})
+    views = views.where((F.col("page.page_id") == "good_detail") & (F.col("page.item") != ""))
+    views = materialize(views.select("mid", F.col("page.item").alias("item")).distinct())
+    blocks = views.groupBy("mid").agg(F.ceil(F.count("*") / block).alias("blocks"))
+    placed = views.join(blocks, "mid").withColumn("own", F.pmod(F.xxhash64("item"), F.col("blocks")))
+    facing = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
+    left = placed.select("mid", F.col("own").alias("a"), facing.alias("b"), F.col("item").alias("item"))
+    right = placed.select("mid", facing.alias("a"), F.col("own").alias("b"), F.col("item").alias("other_item"))
+    both = left.join(right, ["mid", "a", "b"]).where("item < other_item").groupBy("item", "other_item").agg(F.count("*").alias("devices"))
+
+    viewers = views.groupBy("item").agg(F.count("*").alias("n"))
+    others = viewers.select(F.col("item").alias("other_item"), F.col("n").alias("other_n"))
+    scored = both.join(viewers, "item").join(others, "other_item").select(
+        F.explode(F.array(F.struct("item", "other_item"), F.struct(F.col("other_item").alias("item"), F.col("item").alias("other_item")))).alias("pair"),
+        "devices",
+        (F.col("devices") / (F.col("n") + F.col("other_n") - F.col("devices"))).alias("score"),
+    ).select("pair.*", "devices", "score")
+    rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("score"), "other_item"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= top).select("item", "rank", "other_item", "devices", "score")
+
+
+def item_recommendations(spark: SparkSession, tables: str) -> DataFrame:
+    """For each product the ten that were viewed most by the same devices."""
+    return item_recommendations_job(read_log(spark, tables))
+
+
+ITEM_RECOMMENDATIONS_SQL = with_events(
+    """
+, v AS (SELECT DISTINCT v.mid, json_extract_string(d.j, '$.page.item') AS item
+        FROM valid_all v JOIN raw_log d USING (topic, "partition", "offset")
+        WHERE v.topic = 'app_page' AND json_extract_string(d.j, '$.page.page_id') = 'good_detail'
+              AND json_extract_string(d.j, '$.page.item') <> ''),
+n AS (SELECT item, count(*) AS n FROM v GROUP BY item),
+b AS (SELECT x.item, y.item AS other_item, count(*) AS devices FROM v x JOIN v y ON x.mid = y.mid AND x.item <> y.item GROUP BY ALL)
+SELECT b.item, CAST(row_number() OVER (PARTITION BY b.item ORDER BY devices / (n.n + o.n - devices) DESC, other_item) AS INT) AS rank,
+       other_item, devices, devices / (n.n + o.n - devices) AS score
+FROM b JOIN n ON n.item = b.item JOIN n o ON o.item = b.other_item QUALIFY rank <= 10
+"""
+)

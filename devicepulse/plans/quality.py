@@ -1,4 +1,4 @@
-"""Feed-quality jobs: rejects, volume, schema drift, arrival lag and late events."""
+"""Quality jobs: rejects, volume, schema drift, arrival lag and late events of the feed, and errors of the app."""
 
 from __future__ import annotations
 
@@ -192,3 +192,32 @@ def arrival_lag_quantiles_job(log: DataFrame, accuracy: int = 10000) -> DataFram
 def arrival_lag_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate 50/90/99/99.9th percentiles of arrival lag per arrival day."""
     return arrival_lag_quantiles_job(_log(spark, tables))
+
+
+def error_rate_by_version_job(log: DataFrame) -> DataFrame:
+    events = valid_events(log, topic=None, keep=("topic", "partition", "offset"), extra={"err": "struct<error_code:string>"})
+    # One row for each device without regard to its messages, and one for each message with an error.
+    error = F.when(F.col("err").isNotNull(), F.struct("topic", "partition", "offset")).alias("error")
+    rows = events.select("dt", "vc", "mid", error).distinct()
+    devices = rows.groupBy("dt", "vc", "mid").agg(F.count("error").alias("errors"))
+    counted = devices.groupBy("dt", "vc").agg(
+        F.count("*").alias("devices"), F.sum("errors").alias("errors"), F.count_if(F.col("errors") > 0).alias("error_devices")
+    )
+    return counted.withColumn("error_free_share", 1 - F.col("error_devices") / F.col("devices"))
+
+
+def error_rate_by_version(spark: SparkSession, tables: str) -> DataFrame:
+    """Errors, and the share of devices without any, per event day and app version, to stop a faulty rollout."""
+    return error_rate_by_version_job(_log(spark, tables))
+
+
+ERROR_RATE_BY_VERSION_SQL = with_events(
+    """
+, m AS (SELECT DISTINCT v.topic, v."partition", v."offset", v.dt, v.vc, v.mid, coalesce(json_type(d.j, '$.err') = 'OBJECT', false) AS bad
+        FROM valid_all v JOIN raw_log d USING (topic, "partition", "offset"))
+SELECT dt, vc, count(DISTINCT mid) AS devices, count(*) FILTER (WHERE bad) AS errors,
+       count(DISTINCT mid) FILTER (WHERE bad) AS error_devices,
+       1 - count(DISTINCT mid) FILTER (WHERE bad) / count(DISTINCT mid) AS error_free_share
+FROM m GROUP BY dt, vc
+"""
+)

@@ -211,6 +211,35 @@ SELECT 'action', topic, "partition", "offset", seq, mid, dt, ts, json_extract_st
 )
 
 
+def page_events_wide(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream page events with their area and user into a table by event day, which needs no joins to query."""
+    base = run_dir(spark, "pages-wide")
+    stream = archived_log(tables).read_stream(spark, "app_page", "earliest")
+    areas, users = read_table(spark, tables, "areas"), read_table(spark, tables, "user_info")
+    streams.page_events_wide(stream, areas, users, base, f"{base}/checkpoint")
+    return read_wide_pages(spark, base)
+
+
+def read_wide_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The wide table of page events under ``path``."""
+    return spark.read.schema(streams.WIDE_SCHEMA).parquet(f"{path}/pages").select(
+        "partition", "offset", "mid", "uid", "dt", "ts", "page_id", "last_page_id", "item",
+        "area_name", "region_name", "gender", "user_level",
+    )
+
+
+PAGE_EVENTS_WIDE_SQL = with_events(
+    """
+, m AS (SELECT DISTINCT v."partition", v."offset", v.mid, v.uid, v.ar, v.dt, v.ts,
+               json_extract_string(d.j, '$.page.page_id') AS page_id,
+               json_extract_string(d.j, '$.page.last_page_id') AS last_page_id, json_extract_string(d.j, '$.page.item') AS item
+        FROM valid_all v JOIN raw_log d USING (topic, "partition", "offset") WHERE v.topic = 'app_page')
+SELECT m."partition", m."offset", mid, uid, dt, ts, page_id, last_page_id, item, a.area_name, a.region_name, u.gender, u.user_level
+FROM m LEFT JOIN areas a ON a.area_code = m.ar LEFT JOIN user_info u ON CAST(u.user_id AS VARCHAR) = m.uid
+"""
+)
+
+
 def stream_first_seen_publish(spark: SparkSession, tables: str) -> DataFrame:
     """Stream each (dt, mid)'s first event to dau_first_seen as a keyed JSON record; read it back."""
     base = run_dir(spark, "first-seen-publish")

@@ -70,6 +70,11 @@ JOBS = [
     ("state", "daily_table_rebuild", "DAILY_TABLE_REBUILD_SQL"),
     ("pipeline", "dau_filed_by_write_date", "DAU_FILED_BY_WRITE_DATE_SQL"),
     ("topics", "event_log_split", "EVENT_LOG_SPLIT_SQL"),
+    ("topics", "page_events_wide", "PAGE_EVENTS_WIDE_SQL"),
+    ("devices", "device_history", "DEVICE_HISTORY_SQL"),
+    ("engagement", "entry_conversion", "ENTRY_CONVERSION_SQL"),
+    ("engagement", "item_recommendations", "ITEM_RECOMMENDATIONS_SQL"),
+    ("quality", "error_rate_by_version", "ERROR_RATE_BY_VERSION_SQL"),
 ]
 
 # Jobs whose reference picks one row among rows tied on the ordering: compared

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from devicepulse.functions.events import valid_events
 from devicepulse.plans import pipeline, topics
+from devicepulse.plans.reference_sql import with_events
 from devicepulse.sources.topics import LOG_COLUMNS, TopicLog
 from devicepulse.streaming import jobs as streams
 from support import as_multiset, assert_same_rows, data_dir, duckdb_rows
@@ -196,6 +197,27 @@ def test_event_split_survives_failures(spark, split_log, tmp_path):
     assert_same_rows(topics.read_split_events(spark, str(tmp_path / "events")), topics.EVENT_LOG_SPLIT_SQL, data_dir("sf0.001"))
 
 
+def test_wide_pages_survive_failures(spark, split_log, tmp_path):
+    failures = [FailOnce("write", 0), FailOnce("commit", 2)]
+    tables = data_dir("sf0.001")
+    areas, users = [spark.read.parquet(os.path.join(tables, f"{name}.parquet")) for name in ("areas", "user_info")]
+    out = str(tmp_path / "wide")
+
+    def start():
+        stream = TopicLog("parquet", split_log).read_stream(spark, "app_page", "earliest", 1)
+        streams.page_events_wide(
+            stream, areas, users, out, str(tmp_path / "checkpoint"), ONE_FILE, lambda *at: [f(*at) for f in failures]
+        )
+
+    _run_with_restarts(start)
+    assert all(f.fired for f in failures)
+    assert_same_rows(topics.read_wide_pages(spark, out), topics.PAGE_EVENTS_WIDE_SQL, tables)
+    rejected = spark.read.parquet(f"{out}/rejects").select("partition", "offset", "reject_reason")
+    expected = """SELECT DISTINCT "partition", "offset", reject_reason FROM decoded_log
+                  WHERE topic = 'app_page' AND reject_reason IS NOT NULL"""
+    assert_same_rows(rejected, with_events(expected), tables)
+
+
 def test_filing_by_write_date_ignores_batch_boundaries(spark):
     tables = data_dir("sf0.001")
     paths = pipeline.new_job_tables(spark, tables, "test-write-date")
