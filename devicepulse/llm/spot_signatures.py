@@ -1,4 +1,4 @@
-"""Fingerprint texts by spot signatures, and compare fingerprints.
+"""Fingerprint texts by spot signatures, compare fingerprints, and find texts with like ones.
 
 A spot is a content word that follows a common word, or that opens the text. With the
 next two content words it forms a chain; a text's fingerprint is the set of its
@@ -11,11 +11,14 @@ A text that has hardly any of them, such as one in a rare language, has a spot a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from devicepulse.session import materialize
+
 #: So many words count as common.
 COMMON_WORDS = 200
 #: A text with less than one common word in so many has a spot at every word.
@@ -133,3 +136,51 @@ def edited_likeness(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
         likeness(F.col("chains"), F.col("edited_chains")).alias("near_edited"),
         likeness(F.col("chains"), F.col("next_chains")).alias("near_next"),
     )
+
+
+def signature_classes(docs: DataFrame, common: list[str] | None = None, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Each row's key, its ``chains`` and ``class_id``, the smallest key of the rows with the same chains.
+
+    A null text counts as empty. ``common`` defaults to the common words of the texts.
+    """
+    texts = docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    common = common_words(texts) if common is None else common
+    signed = materialize(texts.select(key, spot_chains(F.col("text"), common).alias("chains")))
+    # Copies are merged before they are exchanged.
+    classes = signed.groupBy("chains").agg(F.min(key).alias("class_id"))
+    return signed.join(classes, "chains").select(key, "chains", "class_id")
+
+
+def near_classes(classes: DataFrame, least: float = 0.8) -> DataFrame:
+    """All pairs of different classes whose chains have a Jaccard likeness of ``least`` or more.
+
+    ``classes`` is the result of ``signature_classes``; classes without an id are left out. Returns ``class_id``,
+    ``other_id`` (the class with more chains, or of equally many the larger id) and ``likeness``.
+
+    Like sets have like lengths, so lengths are divided into ranges of which only neighbours are compared. Like sets
+    also share one of their rarest chains; where these stand in both bounds what the sets can have in common, and
+    only pairs that can still reach ``least`` have their whole sets compared.
+    """
+    sets = materialize(classes.where("class_id IS NOT NULL").groupBy("class_id").agg(F.first("chains").alias("chains")))
+    size = F.size("chains").alias("size")
+    chains = sets.select("class_id", size, F.explode("chains").alias("chain"))
+    counts = chains.groupBy("chain").agg(F.count("*").alias("n"))
+    rarest = Window.partitionBy("class_id").orderBy("n", "chain")
+    # A little is taken off, so that rounding never makes a needed number larger.
+    needed = lambda x: F.ceil(x - F.lit(1e-9))
+    placed = chains.join(counts, "chain").withColumn("place", F.row_number().over(rarest))
+    placed = placed.where((F.col("place") <= F.col("size") - needed(least * F.col("size")) + 1) & (F.col("n") > 1))
+    range_ = F.floor(F.log(F.col("size")) / F.lit(-math.log(least)) + F.lit(1e-9)) if least < 1 else F.col("size").cast("long")
+    placed = materialize(placed.select("chain", "class_id", "size", "place", range_.alias("range")))
+
+    few = placed.select("chain", F.explode(F.array("range", F.col("range") + 1)).alias("range"), "class_id", "size", "place")
+    many = placed.select("chain", "range", *[F.col(c).alias(f"other_{c}") for c in ("size", "place")], F.col("class_id").alias("other_id"))
+    ordered = F.struct("size", "class_id") < F.struct(F.col("other_size").alias("size"), F.col("other_id").alias("class_id"))
+    reachable = 1 + F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    enough = reachable >= needed((F.col("size") + F.col("other_size")) * F.lit(least / (1 + least)))
+    pairs = few.join(many, ["chain", "range"]).where(ordered & enough).select("class_id", "other_id").distinct()
+
+    others = sets.select(F.col("class_id").alias("other_id"), F.col("chains").alias("other_chains"))
+    compared = pairs.join(sets, "class_id").join(others, "other_id")
+    alike = compared.select("class_id", "other_id", likeness(F.col("chains"), F.col("other_chains")).alias("likeness"))
+    return alike.where(F.col("likeness") >= least)
