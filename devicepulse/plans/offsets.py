@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devicepulse.operators import offsets as ops
-from devicepulse.operators.dedup import dedup_messages
 from devicepulse.session import read_table, run_dir
 
 LOG_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
@@ -93,7 +92,8 @@ FROM n WHERE nxt > "offset" + 1
 
 def redelivery_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """The archived log with re-delivered copies collapsed to one row per message."""
-    return dedup_messages(read_table(spark, tables, "activity_log").select(*LOG_COLUMNS))
+    # Copies are equal in every column; this way they are hashed, not sorted.
+    return read_table(spark, tables, "activity_log").select(*LOG_COLUMNS).distinct()
 
 
 REDELIVERY_DEDUP_SQL = """
