@@ -19,6 +19,8 @@ ARRIVAL_ORDER = ("timestamp", "partition", "offset")
 EVENT_TIME_ORDER = ("ts", "partition", "offset")
 # Bytes of keys that are broadcast.
 SMALL_KEYS = 32 << 20
+# Messages that one task compares as whole rows.
+TASK_MESSAGES = 1 << 20
 
 
 def first_per_key(
@@ -74,9 +76,15 @@ def active_set(
     return pairs.distinct()
 
 
-def dedup_messages(log: DataFrame, keys: Sequence[str] = ("topic", "partition", "offset")) -> DataFrame:
+def dedup_messages(
+    log: DataFrame, keys: Sequence[str] = ("topic", "partition", "offset"), count: int | None = None
+) -> DataFrame:
     """One row per stored message: collapses archived copies, keeps producer retries.
 
-    Copies share every value, so the kept row is exactly the message.
+    Copies share every value, so the kept row is exactly the message. With ``count``, the number of rows of ``log``,
+    more tasks share a larger log, so that none gets much more than ``TASK_MESSAGES``.
     """
+    if count is not None:
+        least = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        log = log.repartition(max(least, -(-count // TASK_MESSAGES)), *keys)
     return log.dropDuplicates(list(keys))

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from devicepulse.functions.events import decode_log, usable
+from devicepulse.operators import dedup
 from devicepulse.operators.dedup import drop_seen
 from devicepulse.operators.pipeline import DailyJobPaths, process_batch
 from devicepulse.operators.seen import Memory
@@ -71,6 +72,19 @@ def test_the_sink_is_checked_on_the_batch_days_only(spark, scratch):
     assert spark.read.parquet(f"{scratch}/sink/arrival_dt=2024-03-02").count() == 2
 
 
+def test_a_large_batch_is_not_cached_and_takes_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(dedup, "TASK_MESSAGES", 3)
+    messages(spark, [(0, offset, 1, "a") for offset in range(120)] * 2).coalesce(1).write.parquet(f"{scratch}/log")
+    cached = lambda: set(spark.sparkContext._jsc.getPersistentRDDs())
+    before, new = cached(), []
+    stream = TopicLog("parquet", f"{scratch}/log").read_stream(spark, "app_start", "earliest")
+    look = lambda step, batch_id: new.append(cached() - before)
+    streams.write_then_commit(stream, f"{scratch}/sink", f"{scratch}/commits", "g", f"{scratch}/checkpoint", {"availableNow": True}, look)
+    assert new == [set(), set()]
+    assert spark.read.parquet(f"{scratch}/sink").count() == 120
+    assert len(glob.glob(f"{scratch}/sink/*/*.parquet")) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_a_day_is_forgotten_whole_and_later_pairs_do_not_extend_it(spark, scratch):
     paths = DailyJobPaths(f"{scratch}/daily", f"{scratch}/rejects", f"{scratch}/commits")
     start = dt.datetime(2024, 3, 1, 12, tzinfo=UTC)
