@@ -1,7 +1,11 @@
 from __future__ import annotations
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 
+from devicepulse.llm import repeated_passages
 from devicepulse.llm.repeated_bytes import remove_repeated_bytes
 from devicepulse.llm.repeated_passages import remove_repeats
 from llm.rows import table, texts
@@ -61,6 +65,19 @@ def test_repeated_bytes_match_brute_force(spark, width):
         assert bytes(r.kept) == bytes(b for b, g in zip(data, gone, strict=True) if not g)
 
 
+def test_naming_windows_takes_little_memory(monkeypatch):
+    monkeypatch.setattr(repeated_passages, "map_slices", lambda docs, work, *args, **more: work)
+    work = repeated_passages.window_blocks(None, 20, 9)
+    # Made-up texts of numbers, 4 MB in all.
+    batch = pa.RecordBatch.from_pydict({"id": list(range(400)), "text": [" ".join(map(str, range(i * 999, i * 999 + 1600))) for i in range(400)]})
+    tracemalloc.start()
+    try:
+        assert work(batch).num_rows
+        assert tracemalloc.get_traced_memory()[1] < 25 * batch.column(1).nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_empty_tables(spark):
     empty = table(spark, [])
     assert remove_repeats(empty).count() == 0
