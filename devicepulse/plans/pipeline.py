@@ -7,8 +7,6 @@ given ``daily_activity`` and ``offset_commits`` tables.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +15,10 @@ from devicepulse.operators.offsets import COMMIT_COLUMNS, COMMIT_SCHEMA, load_of
 from devicepulse.operators.pipeline import DailyJobPaths, file_by_arrival_day, process_batch
 from devicepulse.operators.quarantine import read_if_exists
 from devicepulse.operators.seen import start_from
-from devicepulse.operators.tables import DAILY_COLUMNS, DAILY_SCHEMA, read_daily, upsert, write_daily
+from devicepulse.operators.tables import DAILY_COLUMNS, DAILY_SCHEMA, batch_days, read_daily, upsert, write_daily
 from devicepulse.plans.reference_sql import with_events
 from devicepulse.session import read_log, read_table, run_dir, table_path
-from devicepulse.sources.topics import TopicLog
+from devicepulse.sources.topics import LOG_COLUMNS, LOG_SCHEMA, TopicLog
 from devicepulse.streaming import jobs as streams
 
 
@@ -65,20 +63,19 @@ DAU_BACKFILL_BATCHED_SQL = DAU_BACKFILL_SQL
 def backfill_by_arrival_day(log: DataFrame, paths: DailyJobPaths, group_id: str = "dau_live") -> None:
     """One run per UTC arrival day, in order; each run reads only that day's rows.
 
-    The day list (one value per day) is the only thing collected. Each run
-    deduplicates against what earlier runs appended, so late events land in
+    The log is kept in order of offsets, so any of its files can hold any day. It is first filed by
+    arrival day, in one pass; else each run would read all of it. The day list (one value per day) is the
+    only thing collected. Each run deduplicates against what earlier runs appended, so late events land in
     a later run but never twice, and the end state equals one pass.
     """
-    app = log.where(F.col("topic") == F.lit("app_start"))
-    days = sorted(
-        r[0] for r in app.select(utc_day_of_timestamp(F.col("timestamp")).alias("d")).distinct().collect()
-    )
+    spark = log.sparkSession
+    by_day = run_dir(spark, "log-by-arrival-day")
+    app = log.where(F.col("topic") == F.lit("app_start")).select(*LOG_COLUMNS)
+    app.withColumn("arrival_dt", utc_day_of_timestamp(F.col("timestamp"))).write.partitionBy("arrival_dt").parquet(by_day)
+    filed = spark.read.schema(f"{LOG_SCHEMA}, arrival_dt string").parquet(by_day)
     last_seq = None
-    for day in days:
-        lo = _dt.datetime.fromisoformat(day).replace(tzinfo=_dt.timezone.utc)
-        hi = lo + _dt.timedelta(days=1)
-        # A range on the stored timestamp, which reaches the Parquet scan.
-        run = app.where((F.col("timestamp") >= F.lit(lo)) & (F.col("timestamp") < F.lit(hi)))
+    for day in batch_days(filed, "arrival_dt"):
+        run = spark.read.schema(LOG_SCHEMA).parquet(f"{by_day}/arrival_dt={day}")
         last_seq = process_batch(run, paths, group_id=group_id, last_seq=last_seq)
 
 

@@ -6,6 +6,7 @@ import contextlib
 import datetime as dt
 import glob
 import io
+import itertools
 import json
 
 import pytest
@@ -17,6 +18,7 @@ from devicepulse.operators.dedup import drop_seen
 from devicepulse.operators.pipeline import DailyJobPaths, process_batch
 from devicepulse.operators.seen import Memory
 from devicepulse.operators.tables import DAILY_SCHEMA, read_daily, upsert
+from devicepulse.plans import pipeline
 from devicepulse.plans.engagement import purchase_funnel_job
 from devicepulse.sources.topics import LOG_COLUMNS, LOG_SCHEMA, TopicLog
 from devicepulse.streaming import jobs as streams
@@ -85,6 +87,23 @@ def test_a_large_batch_is_not_cached_and_takes_more_tasks(spark, scratch, monkey
     assert len(glob.glob(f"{scratch}/sink/*/*.parquet")) > int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_daily_runs_do_not_read_the_files_of_other_days(spark, scratch, monkeypatch):
+    paths = DailyJobPaths(f"{scratch}/daily", f"{scratch}/rejects", f"{scratch}/commits")
+    # One file holds all days, as in a log that is kept in order of offsets.
+    messages(spark, [(p, day, day, f"{p}{day % 2}") for p in (0, 1) for day in (1, 2, 3)]).coalesce(1).write.parquet(f"{scratch}/log")
+    read = []
+
+    def process(batch, *args, **more):
+        read.append((set(batch.inputFiles()), {r.offset for r in batch.collect()}))
+        return process_batch(batch, *args, **more)
+
+    monkeypatch.setattr(pipeline, "process_batch", process)
+    pipeline.backfill_by_arrival_day(spark.read.parquet(f"{scratch}/log"), paths)
+    assert [offsets for _, offsets in read] == [{1}, {2}, {3}]
+    assert not any(a & b for (a, _), (b, _) in itertools.combinations(read, 2))
+    assert read_daily(spark, paths.daily).count() == 6
+
+
 def test_a_day_is_forgotten_whole_and_later_pairs_do_not_extend_it(spark, scratch):
     paths = DailyJobPaths(f"{scratch}/daily", f"{scratch}/rejects", f"{scratch}/commits")
     start = dt.datetime(2024, 3, 1, 12, tzinfo=UTC)
