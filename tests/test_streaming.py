@@ -197,6 +197,47 @@ def test_event_split_survives_failures(spark, split_log, tmp_path):
     assert_same_rows(topics.read_split_events(spark, str(tmp_path / "events")), topics.EVENT_LOG_SPLIT_SQL, data_dir("sf0.001"))
 
 
+def odd_messages(spark, folder, topic):
+    """A topic of made-up messages: a copy, a retry at another offset, no offset, null fields, and texts that are not messages."""
+    start = '{"common":{"mid":"m1"},"start":{"entry":"icon"},"ts":1709251200000}'
+    page = (
+        '{"common":{"mid":"m2","uid":null,"ar":"1"},"page":{"page_id":"home","item":null},'
+        '"actions":[{"action_id":"like","item":"7"},null,{"item":""}],"ts":1709251200001}'
+    )
+    values = [(1, start), (1, start), (2, start), (3, page), (None, page), (None, page), (4, None), (5, ""), (6, "{}"), (6, "{}")]
+    rows = [(None, value, topic, 0, offset, 1709251300, 0) for offset, value in values]
+    schema = "key string, value string, topic string, partition int, offset bigint, seconds bigint, timestampType int"
+    log = spark.createDataFrame(rows, schema).withColumn("timestamp", F.timestamp_seconds("seconds"))
+    log.select(*LOG_COLUMNS).coalesce(1).write.parquet(folder)
+    return TopicLog("parquet", folder).read_stream(spark, topic, "earliest")
+
+
+def test_event_tables_share_rows_made_once(spark, tmp_path, monkeypatch):
+    made, kept = [], []
+    event_rows = streams.event_rows
+    monkeypatch.setattr(streams, "event_rows", lambda messages: made.append(event_rows(messages)) or made[-1])
+    out = str(tmp_path / "events")
+    streams.split_events(
+        odd_messages(spark, str(tmp_path / "log"), "t"), out, str(tmp_path / "checkpoint"), ONE_FILE,
+        lambda kind, batch_id: kept.append(made[-1].storageLevel),
+    )
+    assert len(made) == 1
+    assert [(level.useDisk, level.useMemory) for level in kept] == [(True, False)] * 4
+    assert not made[0].storageLevel.useDisk
+    # The messages have one event day.
+    assert [len(spark.read.parquet(f"{out}/{kind}").inputFiles()) for kind in ("start", "page", "action")] == [1, 1, 1]
+    got = topics.read_split_events(spark, out).select("kind", "offset", "seq", "mid", "code", "item").collect()
+    pages = [
+        row for offset in (3, None)
+        for row in (("page", offset, 0, "m2", "home", None), ("action", offset, 0, "m2", "like", "7"), ("action", offset, 2, "m2", None, ""))
+    ]
+    assert as_multiset([tuple(r) for r in got]) == as_multiset(
+        [("start", 1, 0, "m1", "icon", None), ("start", 2, 0, "m1", "icon", None), *pages]
+    )
+    rejects = spark.read.parquet(f"{out}/rejects").select("offset", "reject_reason").collect()
+    assert as_multiset([tuple(r) for r in rejects]) == as_multiset([(4, "bad_json"), (5, "bad_json"), (6, "bad_ts")])
+
+
 def test_wide_pages_survive_failures(spark, split_log, tmp_path):
     failures = [FailOnce("write", 0), FailOnce("commit", 2)]
     tables = data_dir("sf0.001")
